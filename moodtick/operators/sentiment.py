@@ -112,10 +112,6 @@ SPECIAL_PHRASES = {
     "beating heart": 3.1, "broken heart": -2.9,
 }
 
-# Text is cut into runs of ASCII letters, digits and white space (never an
-# emoji) and single other characters, which are the emoji candidates.
-_PIECE_PATTERN = r"(?s)[A-Za-z0-9\s]+|."
-
 SCORE_COLUMNS = ("neg", "neu", "pos", "compound")
 
 
@@ -144,35 +140,53 @@ def distinct_texts(df: DataFrame, text_col: str = "text") -> DataFrame:
     return df.select(F.col(text_col).alias("text")).where(F.col("text").isNotNull()).distinct()
 
 
+def _booster_table(lex: Lexicons) -> DataFrame:
+    """Single-word boosters as a small broadcast table (``b_token, b_value``)."""
+    spark = lex.words.sparkSession
+    rows = [(k, float(v)) for k, v in BOOSTERS.items() if " " not in k]
+    return F.broadcast(spark.createDataFrame(rows, "b_token string, b_value double"))
+
+
+def _guarded_lookup(table: dict[str, float], key: Column) -> Column:
+    """``table[key]`` with a hashed membership test first, so most keys skip the map scan."""
+    return F.when(key.isin(list(table)), _literal_map(table)[key])
+
+
+# A character that is not ASCII: emoji keys are non-ASCII code points.
+_NON_ASCII = r"[^\x00-\x7F]"
+# ASCII runs stay whole; every other code point is its own piece.
+_EMOJI_PIECES = r"(?s)[\x00-\x7F]+|."
+
+
 def replace_emoji(texts: DataFrame, lex: Lexicons) -> DataFrame:
     """Add ``scored_text``: each known emoji becomes its description.
 
     A space goes before a description unless the text starts there or the
     previous character is a space; none goes after it.  Outer white space is
-    then stripped.  The regrouping keys on ``text``, which is how ``texts`` is
-    already partitioned, so it adds no shuffle.
+    then stripped.  Only texts holding a non-ASCII character are cut into
+    pieces; the regrouping keys on ``text``, which is how ``texts`` is already
+    partitioned, so it adds no shuffle.
     """
-    pieces = texts.select(
-        "text",
-        F.posexplode_outer(F.regexp_extract_all("text", F.lit(_PIECE_PATTERN), 0)).alias("pidx", "piece"),
-    )
+    arr = F.when(F.col("text").rlike(_NON_ASCII), F.regexp_extract_all("text", F.lit(_EMOJI_PIECES), 0))
+    pieces = texts.select("text", F.posexplode_outer(arr).alias("pidx", "piece"))
     hits = pieces.join(lex.emoji, pieces["piece"] == lex.emoji["emoji"], "left")
     grouped = hits.groupBy("text").agg(
         F.map_from_entries(
             F.collect_list(F.when(F.col("description").isNotNull(), F.struct("pidx", "description")))
         ).alias("hits")
     )
-    arr = F.regexp_extract_all("text", F.lit(_PIECE_PATTERN), 0)
 
-    def rebuilt_piece(p: Column, i: Column) -> Column:
-        desc = F.element_at(F.col("hits"), i)
-        prev_is_space = F.substring(F.get(arr, i - 1), -1, 1) == " "
-        lead = F.when((i == 0) | prev_is_space, F.lit("")).otherwise(F.lit(" "))
-        return F.when(desc.isNotNull(), F.concat(lead, desc)).otherwise(p)
+    def rebuilt(all_pieces: Column) -> Column:
+        def piece(p: Column, i: Column) -> Column:
+            desc = F.element_at(F.col("hits"), i)
+            prev_is_space = F.substring(F.get(all_pieces, i - 1), -1, 1) == " "
+            lead = F.when((i == 0) | prev_is_space, F.lit("")).otherwise(F.lit(" "))
+            return F.when(desc.isNotNull(), F.concat(lead, desc)).otherwise(p)
+
+        return F.array_join(F.transform(all_pieces, piece), "")
 
     replaced = F.when(F.size("hits") == 0, F.col("text")).otherwise(
-        F.array_join(F.transform(arr, rebuilt_piece), "")
-    )
+        rebuilt(F.regexp_extract_all("text", F.lit(_EMOJI_PIECES), 0)))
     return grouped.select("text", strip_whitespace(replaced).alias("scored_text"))
 
 
@@ -181,10 +195,10 @@ def token_table(texts: DataFrame, lex: Lexicons) -> DataFrame:
 
     Input: distinct ``text`` values.  Output columns: ``text``, ``amp`` (the
     text's punctuation emphasis), ``i`` (0-based position, null for a text
-    with no tokens), ``token`` and ``valence``.
+    with no tokens), ``token``, ``valence`` and ``last_i`` (the text's last
+    position).  Rows stay sorted by ``(text, i)`` within partitions.
     """
-    boosters = _literal_map(BOOSTERS)
-    special = _literal_map(SPECIAL_PHRASES)
+    phrase_boosters = {k: v for k, v in BOOSTERS.items() if " " in k}
     replaced = replace_emoji(texts, lex)
 
     toks = replaced.select(
@@ -192,24 +206,31 @@ def token_table(texts: DataFrame, lex: Lexicons) -> DataFrame:
         _punctuation_amplifier(F.col("scored_text")).alias("amp"),
         F.posexplode_outer(split_whitespace("scored_text")).alias("i", "raw"),
     )
-    toks = toks.withColumn("token", strip_punctuation("raw")).drop("raw")
-    toks = toks.withColumn("lower", F.lower("token")).withColumn("upper", is_upper("token"))
+    toks = toks.select("text", "amp", "i", strip_punctuation("raw").alias("token"))
+    toks = toks.select("*", F.lower("token").alias("lower"), is_upper("token").alias("upper"))
     words = lex.words.select(F.col("token").alias("lex_token"), F.col("valence").alias("lex_valence"))
     t = toks.join(words, toks["lower"] == words["lex_token"], "left").drop("lex_token")
+    boosters = _booster_table(lex)
+    t = t.join(boosters, t["lower"] == boosters["b_token"], "left").drop("b_token")
     t = t.withColumn("in_lex", F.col("lex_valence").isNotNull())
 
-    whole = Window.partitionBy("text")
     ordered = Window.partitionBy("text").orderBy("i")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     n_upper = F.sum(F.col("upper").cast("int")).over(whole)
-    t = t.withColumn("cap_diff", (n_upper > 0) & (n_upper < F.count("token").over(whole)))
-    t = t.withColumn("first_but", F.min(F.when(F.col("lower") == "but", F.col("i"))).over(whole))
+    neighbours = {
+        "cap_diff": (n_upper > 0) & (n_upper < F.count("token").over(whole)),
+        "first_but": F.min(F.when(F.col("lower") == "but", F.col("i"))).over(whole),
+        "last_i": F.max("i").over(whole),
+        "w1": F.lead("lower", 1).over(ordered),
+        "w2": F.lead("lower", 2).over(ordered),
+        "lex1": F.lead("in_lex", 1).over(ordered),
+    }
     for d in (1, 2, 3):
-        t = t.withColumn(f"w_{d}", F.lag("lower", d).over(ordered))
-        t = t.withColumn(f"lex_{d}", F.lag("in_lex", d).over(ordered))
-        t = t.withColumn(f"up_{d}", F.lag("upper", d).over(ordered))
-    t = t.withColumn("w1", F.lead("lower", 1).over(ordered))
-    t = t.withColumn("w2", F.lead("lower", 2).over(ordered))
-    t = t.withColumn("lex1", F.lead("in_lex", 1).over(ordered))
+        neighbours[f"w_{d}"] = F.lag("lower", d).over(ordered)
+        neighbours[f"lex_{d}"] = F.lag("in_lex", d).over(ordered)
+        neighbours[f"up_{d}"] = F.lag("upper", d).over(ordered)
+        neighbours[f"b_{d}"] = F.lag("b_value", d).over(ordered)
+    t = t.withColumns(neighbours)
 
     w0, w_1, w_2, w_3 = F.col("lower"), F.col("w_1"), F.col("w_2"), F.col("w_3")
     w1, w2 = F.col("w1"), F.col("w2")
@@ -220,7 +241,7 @@ def token_table(texts: DataFrame, lex: Lexicons) -> DataFrame:
 
     active = (
         F.col("in_lex")
-        & boosters[w0].isNull()
+        & F.col("b_value").isNull()
         & ~F.coalesce((w0 == "kind") & (w1 == "of"), F.lit(False))
     )
     # Lookup; "no" before a lexicon word gives its own valence up.
@@ -235,9 +256,8 @@ def token_table(texts: DataFrame, lex: Lexicons) -> DataFrame:
                                  F.when(v > 0, v + c_incr).otherwise(v - c_incr)).otherwise(v))
     # Boosters and negations up to three tokens back, phrases at the third.
     for d in (1, 2, 3):
-        prev, prev_in_lex, prev_up = F.col(f"w_{d}"), F.col(f"lex_{d}"), F.col(f"up_{d}")
-        gate = prev.isNotNull() & ~prev_in_lex
-        b = boosters[prev]
+        prev_in_lex, prev_up, b = F.col(f"lex_{d}"), F.col(f"up_{d}"), F.col(f"b_{d}")
+        gate = F.col(f"w_{d}").isNotNull() & ~prev_in_lex
         s = F.when(b.isNull(), F.lit(0.0)).otherwise(
             F.when(v < 0, -b).otherwise(b)
             + F.when(prev_up & cap_diff, F.when(v > 0, c_incr).otherwise(-c_incr)).otherwise(F.lit(0.0))
@@ -259,24 +279,30 @@ def token_table(texts: DataFrame, lex: Lexicons) -> DataFrame:
                        .when(_is_negator(w_3), v * n_scalar).otherwise(v))
         t = t.withColumn("v", F.when(gate, negated).otherwise(v))
         if d == 3:
-            one_zero = F.concat_ws(" ", w_1, w0)
-            two_one_zero = F.concat_ws(" ", w_2, w_1, w0)
             two_one = F.concat_ws(" ", w_2, w_1)
             three_two_one = F.concat_ws(" ", w_3, w_2, w_1)
             three_two = F.concat_ws(" ", w_3, w_2)
-            phrase_before = F.coalesce(special[one_zero], special[two_one_zero], special[two_one],
-                                       special[three_two_one], special[three_two])
-            t = t.withColumn("v", F.when(gate, F.coalesce(phrase_before, v)).otherwise(v))
-            after1 = F.when(w1.isNotNull(), special[F.concat_ws(" ", w0, w1)])
-            t = t.withColumn("v", F.when(gate, F.coalesce(after1, v)).otherwise(v))
-            after2 = F.when(w2.isNotNull(), special[F.concat_ws(" ", w0, w1, w2)])
-            t = t.withColumn("v", F.when(gate, F.coalesce(after2, v)).otherwise(v))
+            t = t.withColumns({
+                "g3": gate,
+                "phrase_before": F.coalesce(
+                    _guarded_lookup(SPECIAL_PHRASES, F.concat_ws(" ", w_1, w0)),
+                    _guarded_lookup(SPECIAL_PHRASES, F.concat_ws(" ", w_2, w_1, w0)),
+                    _guarded_lookup(SPECIAL_PHRASES, two_one),
+                    _guarded_lookup(SPECIAL_PHRASES, three_two_one),
+                    _guarded_lookup(SPECIAL_PHRASES, three_two)),
+                "phrase_after1": F.when(w1.isNotNull(),
+                                        _guarded_lookup(SPECIAL_PHRASES, F.concat_ws(" ", w0, w1))),
+                "phrase_after2": F.when(w2.isNotNull(),
+                                        _guarded_lookup(SPECIAL_PHRASES, F.concat_ws(" ", w0, w1, w2))),
+                "ngram_a": F.coalesce(_guarded_lookup(phrase_boosters, three_two_one), F.lit(0.0)),
+                "ngram_b": F.coalesce(_guarded_lookup(phrase_boosters, three_two), F.lit(0.0)),
+                "ngram_c": F.coalesce(_guarded_lookup(phrase_boosters, two_one), F.lit(0.0)),
+            })
+            g3 = F.col("g3")
+            t = t.withColumn("v", F.when(g3, F.coalesce(
+                F.col("phrase_after2"), F.col("phrase_after1"), F.col("phrase_before"), v)).otherwise(v))
             t = t.withColumn("v", F.when(
-                gate,
-                ((v + F.coalesce(boosters[three_two_one], F.lit(0.0)))
-                 + F.coalesce(boosters[three_two], F.lit(0.0)))
-                + F.coalesce(boosters[two_one], F.lit(0.0)),
-            ).otherwise(v))
+                g3, ((v + F.col("ngram_a")) + F.col("ngram_b")) + F.col("ngram_c")).otherwise(v))
     # "least" one back negates, unless it reads "at least" or "very least".
     least = F.coalesce((w_1 == "least") & ~F.col("lex_1"), F.lit(False))
     keep = F.coalesce(w_2.isin("at", "very"), F.lit(False))
@@ -286,35 +312,39 @@ def token_table(texts: DataFrame, lex: Lexicons) -> DataFrame:
     fb = F.col("first_but")
     t = t.withColumn("valence", F.when(fb.isNotNull() & (F.col("i") < fb), v * F.lit(0.5))
                      .when(fb.isNotNull() & (F.col("i") > fb), v * F.lit(1.5)).otherwise(v))
-    return t.select("text", "amp", "i", "token", "valence")
+    return t.select("text", "amp", "i", "token", "valence", "last_i")
 
 
 def scores_from_tokens(tokens: DataFrame) -> DataFrame:
-    """Fold valences in token order into ``neg, neu, pos, compound`` per text."""
-    grouped = tokens.groupBy("text", "amp").agg(
-        F.array_sort(F.collect_list(F.when(F.col("i").isNotNull(), F.struct("i", "valence")))).alias("vals")
-    )
-    vals = F.col("vals")
+    """Fold valences in token order into ``neg, neu, pos, compound`` per text.
+
+    Running sums over a ROWS frame add one token at a time in position
+    order, so the totals equal a left fold over the text; the window shares
+    the token table's partitioning and ordering, so it adds no shuffle or
+    sort.  The last token of each text carries the totals.
+    """
+    ordered = Window.partitionBy("text").orderBy("i")
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    val = F.col("valence")
+    sums = tokens.withColumns({
+        "s": F.sum(val).over(running),
+        "p": F.sum(F.when(val > 0, val + 1).otherwise(F.lit(0.0))).over(running),
+        "q": F.sum(F.when(val < 0, val - 1).otherwise(F.lit(0.0))).over(running),
+        "z": F.sum(F.when(val == 0, 1).otherwise(0)).over(running),
+    })
+    s = sums.where(F.col("i").isNull() | (F.col("i") == F.col("last_i")))
+    s = s.withColumn("n", F.when(F.col("i").isNull(), F.lit(0)).otherwise(F.col("i") + 1))
     amp = F.col("amp")
-    total_sum = F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + x["valence"])
-    pos_sum = F.aggregate(vals, F.lit(0.0),
-                          lambda acc, x: acc + F.when(x["valence"] > 0, x["valence"] + 1).otherwise(F.lit(0.0)))
-    neg_sum = F.aggregate(vals, F.lit(0.0),
-                          lambda acc, x: acc + F.when(x["valence"] < 0, x["valence"] - 1).otherwise(F.lit(0.0)))
-    neu_count = F.size(F.filter(vals, lambda x: x["valence"] == 0))
-    s = grouped.select(
-        "text", "amp",
-        F.size(vals).alias("n"),
-        total_sum.alias("s"), pos_sum.alias("p"), neg_sum.alias("q"), neu_count.alias("z"),
-    )
     sv = F.col("s")
     s = s.withColumn("s2", F.when(sv > 0, sv + amp).when(sv < 0, sv - amp).otherwise(sv))
     s2 = F.col("s2")
     raw_compound = s2 / F.sqrt(s2 * s2 + F.lit(NORMALIZATION_ALPHA))
-    s = s.withColumn("c", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw_compound)))
     p, q = F.col("p"), F.col("q")
-    s = s.withColumn("p2", F.when(p > F.abs(q), p + amp).otherwise(p))
-    s = s.withColumn("q2", F.when(p < F.abs(q), q - amp).otherwise(q))
+    s = s.withColumns({
+        "c": F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw_compound)),
+        "p2": F.when(p > F.abs(q), p + amp).otherwise(p),
+        "q2": F.when(p < F.abs(q), q - amp).otherwise(q),
+    })
     s = s.withColumn("tot", F.col("p2") + F.abs(F.col("q2")) + F.col("z").cast("double"))
     has = F.col("n") > 0
     return s.select(
