@@ -1,0 +1,60 @@
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
+from moodtick.operators import sentiment
+from moodtick.sources import tables
+from moodtick.sources.lexicons import Lexicons, read_emoji_lexicon, read_word_lexicon
+
+from .brute_force_scorer import scores, valences
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def corpus(request, spark, data_dir):
+    root = os.path.join(data_dir, request.param)
+    words_df = read_word_lexicon(spark, root)
+    emoji_df = read_emoji_lexicon(spark, root)
+    words = {r["token"]: r["valence"] for r in words_df.collect()}
+    emoji = {r["emoji"]: r["description"] for r in emoji_df.where(F.col("code_points") == 1).collect()}
+    lex = Lexicons.from_tables(words_df, emoji_df)
+    texts = tables.tweets(spark, root).select("text").union(tables.forum_posts(spark, root).select("title"))
+    return texts, lex, words, emoji
+
+
+def test_scores_equal_direct_implementation(corpus):
+    texts, lex, words, emoji = corpus
+    got = sentiment.score_texts(texts, lex).collect()
+    assert got
+    bad = []
+    for r in got:
+        neg, neu, pos, compound = scores(r["text"], words, emoji)
+        expected = (round(neg, 3), round(neu, 3), round(pos, 3), round(compound, 4))
+        actual = (r["neg"], r["neu"], r["pos"], r["compound"])
+        # One unit in the last place may differ where a value sits on a rounding tie.
+        if any(abs(a - e) > tol for a, e, tol in zip(actual, expected, (1.1e-3,) * 3 + (1.1e-4,))):
+            bad.append((r["text"], actual, expected))
+    assert not bad, bad[:5]
+
+
+def test_token_valences_equal_direct_implementation(corpus):
+    texts, lex, words, emoji = corpus
+    rows = sentiment.token_valences(texts, lex).collect()
+    by_text: dict[str, dict[int, float]] = {}
+    for r in rows:
+        by_text.setdefault(r["text"], {})[r["position"]] = r["valence"]
+    bad = []
+    for text, got in list(by_text.items())[:3000]:
+        expected = valences(text, words, emoji)
+        if [got[k] for k in sorted(got)] != pytest.approx(expected, abs=1e-12):
+            bad.append(text)
+    assert not bad, bad[:5]
+
+
+def test_sum_of_valences_has_sign_of_compound(corpus):
+    texts, lex, _, _ = corpus
+    tv = sentiment.token_valences(texts, lex).groupBy("text").agg(F.sum("valence").alias("s"))
+    sc = sentiment.score_texts(texts, lex)
+    j = tv.join(sc, "text").where(
+        ((F.col("s") > 1e-9) & (F.col("compound") < 0)) | ((F.col("s") < -1e-9) & (F.col("compound") > 0)))
+    assert j.count() == 0
