@@ -115,15 +115,22 @@ SPECIAL_PHRASES = {
 SCORE_COLUMNS = ("neg", "neu", "pos", "compound")
 
 
-def _literal_map(d: dict[str, float]) -> Column:
-    items: list[Column] = []
-    for k, v in d.items():
-        items += [F.lit(k), F.lit(float(v))]
-    return F.create_map(*items)
+def _sql_string(s: str) -> str:
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _is_negator(word: Column) -> Column:
-    return word.isin(NEGATORS) | word.contains("n't")
+def _sql_list(words) -> str:
+    return ", ".join(_sql_string(w) for w in words)
+
+
+def _sql_map(d: dict[str, float]) -> str:
+    return "map(" + ", ".join(f"{_sql_string(k)}, CAST({float(v)!r} AS DOUBLE)" for k, v in d.items()) + ")"
+
+
+def _is_negator(name: str) -> Column:
+    """``name`` (a lower-cased token column) is a negation word or contains "n't"."""
+    contraction = _sql_string("n't")
+    return F.expr(f"({name} IN ({_sql_list(NEGATORS)}) OR contains({name}, {contraction}))")
 
 
 def _punctuation_amplifier(text: Column) -> Column:
@@ -147,9 +154,9 @@ def _booster_table(lex: Lexicons) -> DataFrame:
     return F.broadcast(spark.createDataFrame(rows, "b_token string, b_value double"))
 
 
-def _guarded_lookup(table: dict[str, float], key: Column) -> Column:
+def _guarded_lookup(table: dict[str, float], key_sql: str) -> Column:
     """``table[key]`` with a hashed membership test first, so most keys skip the map scan."""
-    return F.when(key.isin(list(table)), _literal_map(table)[key])
+    return F.expr(f"CASE WHEN ({key_sql}) IN ({_sql_list(table)}) THEN {_sql_map(table)}[{key_sql}] END")
 
 
 # A character that is not ASCII: emoji keys are non-ASCII code points.
@@ -268,32 +275,32 @@ def token_table(texts: DataFrame, lex: Lexicons) -> DataFrame:
             s = F.when(s != 0, s * F.lit(0.9)).otherwise(s)
         t = t.withColumn("v", F.when(gate, v + s).otherwise(v))
         if d == 1:
-            negated = F.when(_is_negator(w_1), v * n_scalar).otherwise(v)
+            negated = F.when(_is_negator("w_1"), v * n_scalar).otherwise(v)
         elif d == 2:
             negated = (F.when((w_2 == "never") & w_1.isin("so", "this"), v * F.lit(1.25))
                        .when((w_2 == "without") & (w_1 == "doubt"), v)
-                       .when(_is_negator(w_2), v * n_scalar).otherwise(v))
+                       .when(_is_negator("w_2"), v * n_scalar).otherwise(v))
         else:
             negated = (F.when(((w_3 == "never") & w_2.isin("so", "this")) | w_1.isin("so", "this"), v * F.lit(1.25))
                        .when((w_3 == "without") & ((w_2 == "doubt") | (w_1 == "doubt")), v)
-                       .when(_is_negator(w_3), v * n_scalar).otherwise(v))
+                       .when(_is_negator("w_3"), v * n_scalar).otherwise(v))
         t = t.withColumn("v", F.when(gate, negated).otherwise(v))
         if d == 3:
-            two_one = F.concat_ws(" ", w_2, w_1)
-            three_two_one = F.concat_ws(" ", w_3, w_2, w_1)
-            three_two = F.concat_ws(" ", w_3, w_2)
+            two_one = "concat_ws(' ', w_2, w_1)"
+            three_two_one = "concat_ws(' ', w_3, w_2, w_1)"
+            three_two = "concat_ws(' ', w_3, w_2)"
             t = t.withColumns({
                 "g3": gate,
                 "phrase_before": F.coalesce(
-                    _guarded_lookup(SPECIAL_PHRASES, F.concat_ws(" ", w_1, w0)),
-                    _guarded_lookup(SPECIAL_PHRASES, F.concat_ws(" ", w_2, w_1, w0)),
+                    _guarded_lookup(SPECIAL_PHRASES, "concat_ws(' ', w_1, lower)"),
+                    _guarded_lookup(SPECIAL_PHRASES, "concat_ws(' ', w_2, w_1, lower)"),
                     _guarded_lookup(SPECIAL_PHRASES, two_one),
                     _guarded_lookup(SPECIAL_PHRASES, three_two_one),
                     _guarded_lookup(SPECIAL_PHRASES, three_two)),
                 "phrase_after1": F.when(w1.isNotNull(),
-                                        _guarded_lookup(SPECIAL_PHRASES, F.concat_ws(" ", w0, w1))),
+                                        _guarded_lookup(SPECIAL_PHRASES, "concat_ws(' ', lower, w1)")),
                 "phrase_after2": F.when(w2.isNotNull(),
-                                        _guarded_lookup(SPECIAL_PHRASES, F.concat_ws(" ", w0, w1, w2))),
+                                        _guarded_lookup(SPECIAL_PHRASES, "concat_ws(' ', lower, w1, w2)")),
                 "ngram_a": F.coalesce(_guarded_lookup(phrase_boosters, three_two_one), F.lit(0.0)),
                 "ngram_b": F.coalesce(_guarded_lookup(phrase_boosters, three_two), F.lit(0.0)),
                 "ngram_c": F.coalesce(_guarded_lookup(phrase_boosters, two_one), F.lit(0.0)),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtick.functions.text import strip_whitespace
-from moodtick.operators.broadcast import broadcast_if_small
+from moodtick.operators.broadcast import is_small
 from moodtick.sources.tables import read_table
 
 
@@ -67,6 +67,10 @@ def read_emoji_lexicon(spark: SparkSession, root: str) -> DataFrame:
     return parse_emoji_lexicon(read_table(spark, root, "lexicon_emoji"))
 
 
+def _small_cached(df: DataFrame) -> DataFrame:
+    return F.broadcast(df.cache()) if is_small(df) else df
+
+
 @dataclass(frozen=True)
 class Lexicons:
     """The two lookup tables the scorer joins against.
@@ -82,7 +86,9 @@ class Lexicons:
     def from_tables(words: DataFrame, emoji: DataFrame) -> "Lexicons":
         w = words.select("token", "valence")
         e = emoji.where(F.col("code_points") == 1).select("emoji", "description")
-        return Lexicons(broadcast_if_small(w), broadcast_if_small(e))
+        # Once checked small, the parsed tables are cached and broadcast, so
+        # every job over the same lexicon files parses them once per session.
+        return Lexicons(_small_cached(w), _small_cached(e))
 
     @staticmethod
     def load(spark: SparkSession, root: str) -> "Lexicons":
