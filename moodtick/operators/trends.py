@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodtick.functions.text import strip_whitespace
 from moodtick.functions.time import hour_start
 from moodtick.operators.broadcast import broadcast_if_small
 
@@ -45,7 +46,7 @@ def hashtag_symbols(hashtags: DataFrame, market: DataFrame) -> DataFrame:
     """
     tags = hashtags.select("hashtag").where(F.col("hashtag").isNotNull()).distinct()
     aliases = broadcast_if_small(coin_aliases(market))
-    matched = tags.join(aliases, F.lower(F.trim(tags["hashtag"])) == aliases["alias"])
+    matched = tags.join(aliases, F.lower(strip_whitespace(tags["hashtag"])) == aliases["alias"])
     order = F.struct(F.col("rank").isNull(), F.col("rank"), F.col("symbol"))
     best = matched.groupBy("hashtag").agg(F.min_by(F.struct("symbol", "rank"), order).alias("b"))
     return best.select("hashtag", "b.symbol", "b.rank")

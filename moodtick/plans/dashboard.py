@@ -109,7 +109,9 @@ def sentiment_price_correlation(spark: SparkSession, root: str, symbol: str = "B
     def pearson(x: str, y: str):
         ok = F.col(x).isNotNull() & F.col(y).isNotNull()
         n = F.count(F.when(ok, 1))
-        return F.when(n >= 2, F.corr(F.when(ok, F.col(x)), F.when(ok, F.col(y))))
+        r = F.corr(F.when(ok, F.col(x)), F.when(ok, F.col(y)))
+        # Zero variance gives NaN in Pearson's formula; it is reported as no correlation.
+        return F.when((n >= 2) & ~F.isnan(r), r)
 
     out = paired.agg(
         F.count(F.lit(1)).alias("hours"),
