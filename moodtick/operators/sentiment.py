@@ -147,6 +147,31 @@ def distinct_texts(df: DataFrame, text_col: str = "text") -> DataFrame:
     return df.select(F.col(text_col).alias("text")).where(F.col("text").isNotNull()).distinct()
 
 
+# Every distinct text is identified by a 128-bit key, two independent 64-bit
+# hashes, so token rows carry 16 bytes instead of the whole text.
+TEXT_KEY = ("tk1", "tk2")
+_KEY_SALT = "moodtick-text-key"
+
+
+def text_key(text: Column) -> list[Column]:
+    """The two key columns of a text (null for null text)."""
+    return [
+        F.when(text.isNotNull(), F.xxhash64(text)).alias("tk1"),
+        F.when(text.isNotNull(), F.xxhash64(text, F.lit(_KEY_SALT))).alias("tk2"),
+    ]
+
+
+def keyed_texts(df: DataFrame, text_col: str = "text") -> DataFrame:
+    """Distinct non-null texts with their key, hash-partitioned by the key.
+
+    The distinct combines repeats map-side first; the repartition then moves
+    one row per distinct text, and every later per-text step (emoji
+    regrouping, token windows, the fold) runs on this partitioning.
+    """
+    texts = distinct_texts(df, text_col)
+    return texts.select("text", *text_key(F.col("text"))).repartition(*TEXT_KEY)
+
+
 def _booster_table(lex: Lexicons) -> DataFrame:
     """Single-word boosters as a small broadcast table (``b_token, b_value``)."""
     spark = lex.words.sparkSession
@@ -166,21 +191,28 @@ _EMOJI_PIECES = r"(?s)[\x00-\x7F]+|."
 
 
 def replace_emoji(texts: DataFrame, lex: Lexicons) -> DataFrame:
-    """Add ``scored_text``: each known emoji becomes its description.
-
-    A space goes before a description unless the text starts there or the
-    previous character is a space; none goes after it.  Outer white space is
-    then stripped.  Only texts holding a non-ASCII character are cut into
-    pieces; the regrouping keys on ``text``, which is how ``texts`` is already
-    partitioned, so it adds no shuffle.
+    """``tk1, tk2, text, scored_text``: each known emoji replaced by its description.
+
+    Input: ``keyed_texts``.  A space goes before a description unless the
+    text starts there or the previous character is a space; none goes after
+    it.  Outer white space is then stripped.  Only texts holding a non-ASCII
+    character are cut into pieces, and piece rows carry the key, not the
+    text; the regrouping keys on the text key, which is how ``texts`` is
+    already partitioned, so it adds no shuffle.
     """
     arr = F.when(F.col("text").rlike(_NON_ASCII), F.regexp_extract_all("text", F.lit(_EMOJI_PIECES), 0))
-    pieces = texts.select("text", F.posexplode_outer(arr).alias("pidx", "piece"))
+    exploded = texts.select(*TEXT_KEY, "text", F.posexplode_outer(arr).alias("pidx", "piece"))
+    pieces = exploded.select(
+        *TEXT_KEY,
+        F.when(F.col("pidx").isNull() | (F.col("pidx") == 0), F.col("text")).alias("first_text"),
+        "pidx", "piece",
+    )
     hits = pieces.join(lex.emoji, pieces["piece"] == lex.emoji["emoji"], "left")
-    grouped = hits.groupBy("text").agg(
+    grouped = hits.groupBy(*TEXT_KEY).agg(
+        F.get(F.collect_list("first_text"), 0).alias("text"),
         F.map_from_entries(
             F.collect_list(F.when(F.col("description").isNotNull(), F.struct("pidx", "description")))
-        ).alias("hits")
+        ).alias("hits"),
     )
 
     def rebuilt(all_pieces: Column) -> Column:
@@ -194,26 +226,27 @@ def replace_emoji(texts: DataFrame, lex: Lexicons) -> DataFrame:
 
     replaced = F.when(F.size("hits") == 0, F.col("text")).otherwise(
         rebuilt(F.regexp_extract_all("text", F.lit(_EMOJI_PIECES), 0)))
-    return grouped.select("text", strip_whitespace(replaced).alias("scored_text"))
+    return grouped.select(*TEXT_KEY, "text", strip_whitespace(replaced).alias("scored_text"))
 
 
 def token_table(texts: DataFrame, lex: Lexicons) -> DataFrame:
     """One row per token of each distinct text with its valence in context.
 
-    Input: distinct ``text`` values.  Output columns: ``text``, ``amp`` (the
-    text's punctuation emphasis), ``i`` (0-based position, null for a text
-    with no tokens), ``token``, ``valence`` and ``last_i`` (the text's last
-    position).  Rows stay sorted by ``(text, i)`` within partitions.
+    Input: ``keyed_texts``.  Output columns: the text key ``tk1, tk2``,
+    ``amp`` (the text's punctuation emphasis), ``i`` (0-based position, null
+    for a text with no tokens), ``token``, ``valence`` and ``last_i`` (the
+    text's last position).  Rows stay sorted by key and position within
+    partitions.
     """
     phrase_boosters = {k: v for k, v in BOOSTERS.items() if " " in k}
     replaced = replace_emoji(texts, lex)
 
     toks = replaced.select(
-        "text",
+        *TEXT_KEY,
         _punctuation_amplifier(F.col("scored_text")).alias("amp"),
         F.posexplode_outer(split_whitespace("scored_text")).alias("i", "raw"),
     )
-    toks = toks.select("text", "amp", "i", strip_punctuation("raw").alias("token"))
+    toks = toks.select(*TEXT_KEY, "amp", "i", strip_punctuation("raw").alias("token"))
     toks = toks.select("*", F.lower("token").alias("lower"), is_upper("token").alias("upper"))
     words = lex.words.select(F.col("token").alias("lex_token"), F.col("valence").alias("lex_valence"))
     t = toks.join(words, toks["lower"] == words["lex_token"], "left").drop("lex_token")
@@ -221,7 +254,7 @@ def token_table(texts: DataFrame, lex: Lexicons) -> DataFrame:
     t = t.join(boosters, t["lower"] == boosters["b_token"], "left").drop("b_token")
     t = t.withColumn("in_lex", F.col("lex_valence").isNotNull())
 
-    ordered = Window.partitionBy("text").orderBy("i")
+    ordered = Window.partitionBy(*TEXT_KEY).orderBy("i")
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     n_upper = F.sum(F.col("upper").cast("int")).over(whole)
     neighbours = {
@@ -319,7 +352,7 @@ def token_table(texts: DataFrame, lex: Lexicons) -> DataFrame:
     fb = F.col("first_but")
     t = t.withColumn("valence", F.when(fb.isNotNull() & (F.col("i") < fb), v * F.lit(0.5))
                      .when(fb.isNotNull() & (F.col("i") > fb), v * F.lit(1.5)).otherwise(v))
-    return t.select("text", "amp", "i", "token", "valence", "last_i")
+    return t.select(*TEXT_KEY, "amp", "i", "token", "valence", "last_i")
 
 
 def scores_from_tokens(tokens: DataFrame) -> DataFrame:
@@ -330,7 +363,7 @@ def scores_from_tokens(tokens: DataFrame) -> DataFrame:
     the token table's partitioning and ordering, so it adds no shuffle or
     sort.  The last token of each text carries the totals.
     """
-    ordered = Window.partitionBy("text").orderBy("i")
+    ordered = Window.partitionBy(*TEXT_KEY).orderBy("i")
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     val = F.col("valence")
     sums = tokens.withColumns({
@@ -355,7 +388,7 @@ def scores_from_tokens(tokens: DataFrame) -> DataFrame:
     s = s.withColumn("tot", F.col("p2") + F.abs(F.col("q2")) + F.col("z").cast("double"))
     has = F.col("n") > 0
     return s.select(
-        "text",
+        *TEXT_KEY,
         F.when(has, F.round(F.abs(F.col("q2") / F.col("tot")), 3)).otherwise(F.lit(0.0)).alias("neg"),
         F.when(has, F.round(F.abs(F.col("z") / F.col("tot")), 3)).otherwise(F.lit(0.0)).alias("neu"),
         F.when(has, F.round(F.abs(F.col("p2") / F.col("tot")), 3)).otherwise(F.lit(0.0)).alias("pos"),
@@ -363,29 +396,36 @@ def scores_from_tokens(tokens: DataFrame) -> DataFrame:
     )
 
 
+def _scores_by_key(keyed: DataFrame, lex: Lexicons) -> DataFrame:
+    return scores_from_tokens(token_table(keyed, lex))
+
+
 def score_texts(df: DataFrame, lex: Lexicons, text_col: str = "text") -> DataFrame:
     """``text, neg, neu, pos, compound`` for every distinct non-null text of ``df``."""
-    return scores_from_tokens(token_table(distinct_texts(df, text_col), lex))
+    keyed = keyed_texts(df, text_col)
+    scores = _scores_by_key(keyed, lex)
+    return keyed.select(*TEXT_KEY, "text").join(scores, list(TEXT_KEY)).select("text", *SCORE_COLUMNS)
 
 
 def token_valences(df: DataFrame, lex: Lexicons, text_col: str = "text") -> DataFrame:
     """``text, position, token, valence``: the token table behind the scores (1-based positions)."""
-    t = token_table(distinct_texts(df, text_col), lex).where(F.col("i").isNotNull())
+    keyed = keyed_texts(df, text_col)
+    t = token_table(keyed, lex).where(F.col("i").isNotNull())
+    t = keyed.select(*TEXT_KEY, "text").join(t, list(TEXT_KEY))
     return t.select("text", (F.col("i") + 1).cast("int").alias("position"), "token", "valence")
 
 
 def with_scores(df: DataFrame, text_col: str, lex: Lexicons, names: dict[str, str] | None = None) -> DataFrame:
     """Append the four scores of ``text_col`` to every row of ``df`` (null text: null scores).
 
-    ``names`` renames the score columns, e.g. ``{"neu": "neutral_score"}``.
+    Scores are computed once per distinct text and joined back on the text
+    key; ``names`` renames the score columns, e.g. ``{"neu": "neutral_score"}``.
     """
     names = names or {}
-    scores = score_texts(df, lex, text_col).select(
-        F.col("text").alias("__scored_text"),
-        *[F.col(c).alias(names.get(c, c)) for c in SCORE_COLUMNS],
-    )
-    joined = df.join(scores, df[text_col] == scores["__scored_text"], "left")
-    return joined.drop("__scored_text")
+    scores = _scores_by_key(keyed_texts(df, text_col), lex).select(
+        *TEXT_KEY, *[F.col(c).alias(names.get(c, c)) for c in SCORE_COLUMNS])
+    keyed_rows = df.select("*", *text_key(F.col(text_col)))
+    return keyed_rows.join(scores, list(TEXT_KEY), "left").drop(*TEXT_KEY)
 
 
 # A sentence ends after a run of ".", "!" or "?" followed by white space or
