@@ -16,11 +16,6 @@ class QualityError(RuntimeError):
     """A check that gates a load failed."""
 
 
-def _unpivot(agg_row: DataFrame, names: list[str], name_col: str, value_col: str) -> DataFrame:
-    pairs = ", ".join(f"'{n}', `{n}`" for n in names)
-    return agg_row.selectExpr(f"stack({len(names)}, {pairs}) as ({name_col}, {value_col})")
-
-
 def row_counts_by_run(df: DataFrame, source: str, ts: str = "fetched_at", weight: Column | None = None) -> DataFrame:
     """``source, run_hour, rows, passed`` per distinct hour of ``ts``; ``weight`` counts items per row."""
     w = weight if weight is not None else F.lit(1)

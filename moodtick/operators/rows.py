@@ -29,8 +29,3 @@ def descending_long(c: Column | str) -> Column:
 def descending_time(c: Column | str) -> Column:
     """Sort key ordering a timestamp descending inside ``first_by``; nulls last."""
     return F.coalesce(-F.unix_micros(_col(c)), F.lit(2**63 - 1))
-
-
-def nulls_last(c: Column | str, high_value) -> Column:
-    """Sort key ordering ascending with nulls after every value."""
-    return F.struct(_col(c).isNull().alias("is_null"), _col(c).alias("value"))
