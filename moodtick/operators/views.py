@@ -100,11 +100,16 @@ def distinct_mentions(tweets: DataFrame, hashtags: DataFrame) -> DataFrame:
 def hashtags_last_hour(tweets: DataFrame, hashtags: DataFrame, as_of: Column) -> DataFrame:
     """Distinct posting times per hashtag in the last hour, counted cumulatively by UTC day.
 
-    All pairs of one hashtag and day share one count (a range frame over the day).
+    All pairs of one hashtag and day share one count.  Pairs are counted per
+    (hashtag, day) with a map-side combinable aggregate; the running total
+    runs over that small (hashtag, day) table and joins back to the pairs, so
+    a hashtag holding most of the hour never sits whole in one task.
     """
     recent = filter_last_hour(tweets.select("tweet_id", "created_at"), "created_at", as_of)
     pairs = recent.join(hashtags.select("tweet_id", "hashtag"), "tweet_id").select(
-        "created_at", "hashtag").distinct()
-    w = Window.partitionBy("hashtag").orderBy(F.to_date("created_at"))
-    return pairs.select(
-        F.col("created_at").alias("date_created"), "hashtag", F.count("hashtag").over(w).alias("count"))
+        "created_at", "hashtag").distinct().withColumn("day", F.to_date("created_at"))
+    per_day = pairs.groupBy("hashtag", "day").agg(F.count(F.lit(1)).alias("n"))
+    running = Window.partitionBy("hashtag").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cumulative = per_day.select("hashtag", "day", F.sum("n").over(running).alias("count"))
+    return pairs.join(cumulative, ["hashtag", "day"]).select(
+        F.col("created_at").alias("date_created"), "hashtag", "count")
