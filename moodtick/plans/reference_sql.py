@@ -13,7 +13,7 @@ import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "sql"
-_INCLUDE = re.compile(r"\{(_?[a-z0-9_]+)\}")
+_INCLUDE = re.compile(r"\{(_?[a-z][a-z0-9_]*)\}")
 
 
 def _strip_comments(sql: str) -> str:
