@@ -57,17 +57,26 @@ def clean_text(c: Column | str) -> Column:
     return F.trim(F.regexp_replace(blanked, r"[ \t]+", " "))
 
 
+# The same punctuation as single characters, for cheap membership tests.
+PUNCTUATION_CHARS = list("!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")
+
+
 def strip_punctuation(token: Column | str) -> Column:
-    """Strip outer ASCII punctuation unless two characters or fewer would remain."""
+    """Strip outer ASCII punctuation unless two characters or fewer would remain.
+
+    The regular expression only runs on tokens that start or end with
+    punctuation; most tokens are returned as they are after two set lookups.
+    """
     t = _col(token)
+    edged = F.substring(t, 1, 1).isin(PUNCTUATION_CHARS) | F.substring(t, -1, 1).isin(PUNCTUATION_CHARS)
     stripped = F.regexp_replace(t, f"^{PUNCTUATION_CLASS}+|{PUNCTUATION_CLASS}+$", "")
-    return F.when(F.char_length(stripped) <= 2, t).otherwise(stripped)
+    return F.when(~edged, t).when(F.char_length(stripped) <= 2, t).otherwise(stripped)
 
 
-def is_upper(token: Column | str) -> Column:
+def is_upper(token: Column | str, lowered: Column | None = None) -> Column:
     """True when the token has a cased letter and no lower-case one."""
     t = _col(token)
-    return (t == F.upper(t)) & (t != F.lower(t))
+    return (t == F.upper(t)) & (t != (lowered if lowered is not None else F.lower(t)))
 
 
 def count_char(c: Column | str, ch: str) -> Column:

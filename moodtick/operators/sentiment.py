@@ -247,7 +247,8 @@ def token_table(texts: DataFrame, lex: Lexicons) -> DataFrame:
         F.posexplode_outer(split_whitespace("scored_text")).alias("i", "raw"),
     )
     toks = toks.select(*TEXT_KEY, "amp", "i", strip_punctuation("raw").alias("token"))
-    toks = toks.select("*", F.lower("token").alias("lower"), is_upper("token").alias("upper"))
+    toks = toks.select("*", F.lower("token").alias("lower"))
+    toks = toks.select("*", is_upper("token", F.col("lower")).alias("upper"))
     words = lex.words.select(F.col("token").alias("lex_token"), F.col("valence").alias("lex_valence"))
     t = toks.join(words, toks["lower"] == words["lex_token"], "left").drop("lex_token")
     boosters = _booster_table(lex)
