@@ -92,14 +92,27 @@ def valid_tweet(df: DataFrame) -> Column:
         "public_metrics").isNotNull() & F.col("created_at").isNotNull()
 
 
-def first_landed_tweets(raw: DataFrame) -> DataFrame:
-    """Each valid tweet id's first-landed row: earliest fetch, then smallest text and retweet count."""
+# Raw columns the final tweets table is built from.
+FINAL_SOURCE_COLUMNS = ("id", "text", "created_at", "source", "lang", "public_metrics", "geo", "fetched_at")
+
+
+def first_landed_tweets(raw: DataFrame, columns: tuple[str, ...] = FINAL_SOURCE_COLUMNS) -> DataFrame:
+    """Each valid tweet id's first-landed row: earliest fetch, then smallest text and retweet count.
+
+    Only ``columns`` (plus the id) are carried through the aggregate.
+    """
     valid = raw.where(valid_tweet(raw))
-    return first_by(valid, "id", [F.col("fetched_at"), F.col("text"), F.col("public_metrics.retweet_count")])
+    order = [F.col("fetched_at"), F.col("text"), F.col("public_metrics.retweet_count")]
+    keep = list(dict.fromkeys(["id", *columns]))
+    slim = valid.select(*keep, *[o.alias(f"__order{k}") for k, o in enumerate(order)])
+    first = first_by(slim, "id", [F.col(f"__order{k}") for k in range(len(order))])
+    return first.select(*keep)
 
 
 def final_tweets_from_rows(rows: DataFrame, lex: Lexicons) -> DataFrame:
     """Final tweet shape of already selected rows: clean text, metrics, scores and geo."""
+    if "entities" not in rows.columns:
+        rows = rows.withColumn("entities", F.lit(None).cast("struct<hashtags:array<struct<tag:string>>>"))
     staged = with_scores(rows.select(*_tweet_fields(rows)), "text", lex)
     return staged.withColumn("text", F.col("clean_text")).select(*FINAL_TWEET_COLUMNS)
 

@@ -70,7 +70,7 @@ def contract_violations(spark: SparkSession, root: str) -> DataFrame:
 def key_report(spark: SparkSession, root: str) -> DataFrame:
     """Duplicate counts of declared keys and orphan counts of declared foreign keys."""
     raw = tables.tweets(spark, root)
-    loaded = social.first_landed_tweets(raw).select(F.col("id").alias("tweet_id"))
+    loaded = social.first_landed_tweets(raw, ()).select(F.col("id").alias("tweet_id"))
     market = wh.final_market(spark, root)
     none = F.lit(None).cast("bigint")
 

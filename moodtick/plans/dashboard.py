@@ -48,7 +48,7 @@ def _tweet_keys(spark: SparkSession, root: str) -> DataFrame:
     from moodtick.operators.social import first_landed_tweets
     from moodtick.sources import tables
 
-    rows = first_landed_tweets(tables.tweets(spark, root))
+    rows = first_landed_tweets(tables.tweets(spark, root), ("created_at",))
     return rows.select(F.col("id").alias("tweet_id"), "created_at")
 
 

@@ -32,7 +32,7 @@ def filter_min_score(spark: SparkSession, root: str, n: int = 2) -> DataFrame:
 
 def filter_last_hour(spark: SparkSession, root: str) -> DataFrame:
     """Loaded tweets posted at or after one hour before the newest loaded tweet."""
-    loaded = social.first_landed_tweets(tables.tweets(spark, root)).select(
+    loaded = social.first_landed_tweets(tables.tweets(spark, root), ("created_at",)).select(
         F.col("id").alias("tweet_id"), "created_at")
     as_of = F.lit(loaded.agg(F.max("created_at")).first()[0])
     return social.filter_last_hour(loaded, "created_at", as_of)
@@ -87,7 +87,7 @@ def new_tweet_rows(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the latest run whose id no earlier run loaded (a key difference; repeats kept)."""
     raw = tables.tweets(spark, root)
     run = F.lit(_latest_run(raw))
-    earlier = social.first_landed_tweets(raw.where(hour_start("fetched_at") < run)).select("id")
+    earlier = social.first_landed_tweets(raw.where(hour_start("fetched_at") < run), ()).select("id")
     staged = raw.where(hour_start("fetched_at") == run)
     fresh = incremental.new_rows(staged, earlier, "id")
     return fresh.select(F.col("id").alias("tweet_id"), "text", "fetched_at",
@@ -110,7 +110,7 @@ def hashtag_symbols(spark: SparkSession, root: str) -> DataFrame:
 
 def top_hashtags_per_day(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` hashtags carried by the most loaded tweets each UTC day."""
-    loaded = social.first_landed_tweets(tables.tweets(spark, root)).select(
+    loaded = social.first_landed_tweets(tables.tweets(spark, root), ("created_at",)).select(
         F.col("id").alias("tweet_id"), "created_at")
     return trends.top_hashtags_per_day(loaded, wh.all_hashtags(spark, root), k)
 
