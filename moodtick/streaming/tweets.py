@@ -60,6 +60,17 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
     )
 
 
+def dedup_within_watermark(messages: DataFrame, delay: str = "26 hours") -> DataFrame:
+    """Valid tweets with repeats dropped while they arrive within ``delay`` of each other.
+
+    A bounded-state alternative to ``first_deliveries`` for long-running
+    streams: state for an id expires once the watermark passes.  The default
+    delay covers a 24-hour fetch lookback plus slack.
+    """
+    valid = valid_tweets(messages)
+    return valid.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["tweet_id"])
+
+
 def ingest_batch(batch: DataFrame, batch_id: int, out: str, lex: Lexicons) -> None:
     """Load one micro-batch: quarantine invalid messages, append new tweets, update hourly counts."""
     spark = batch.sparkSession

@@ -104,3 +104,14 @@ def test_invalid_reasons(spark):
         ["  \r\n", "{oops", "[1, 2]", '{"data": {"id": ""}}', '{"data": {"id": 7}}', '{"data": {"id": "9"}}'])]
     got = [r["reason"] for r in invalid_messages(spark.createDataFrame(rows, SCHEMA)).orderBy("kafka_offset").collect()]
     assert got == ["empty", "malformed", "no_id", "no_id", "no_id"]
+
+
+def test_dedup_within_watermark_passes_each_id_once(spark, topic):
+    land, stream = topic
+    work = tempfile.mkdtemp(prefix="moodtick-stream-", dir="/tmp")
+    query = tweet_streams.dedup_within_watermark(stream())
+    for k in range(3):
+        land(k)
+        changelog.run_available(query, f"{work}/ck", path=f"{work}/sink")
+    ids = [r["tweet_id"] for r in spark.read.parquet(f"{work}/sink").collect()]
+    assert sorted(ids) == ["a", "b", "late"]
