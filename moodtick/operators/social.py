@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtick.functions.text import clean_text
+from moodtick.functions.time import epoch_seconds_to_ts
 from moodtick.operators.rows import first_by
 from moodtick.operators.sentiment import with_scores
 from moodtick.sources.lexicons import Lexicons
@@ -166,7 +167,7 @@ def stage_posts(raw: DataFrame, lex: Lexicons) -> DataFrame:
     """Staging shape of every landed post row, bound by name; title scores appended."""
     rows = raw.select(
         F.col("id").alias("reddit_post_id"),
-        F.timestamp_seconds("created_utc").alias("created_utc"),
+        epoch_seconds_to_ts("created_utc").alias("created_utc"),
         "author", "title", "fetched_at",
     )
     return with_scores(rows, "title", lex).select(*STAGED_POST_COLUMNS, "fetched_at")
@@ -185,7 +186,7 @@ def first_landed_posts(raw: DataFrame) -> DataFrame:
 def final_posts_from_rows(rows: DataFrame, lex: Lexicons) -> DataFrame:
     staged = rows.select(
         F.col("id").alias("reddit_post_id"),
-        F.timestamp_seconds("created_utc").alias("created_utc"),
+        epoch_seconds_to_ts("created_utc").alias("created_utc"),
         F.col("author").alias("post_author"),
         "title",
     )

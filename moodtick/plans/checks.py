@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtick.functions.text import clean_text
+from moodtick.functions.time import epoch_seconds_to_ts
 from moodtick.operators import quality, social
 from moodtick.plans import warehouse as wh
 from moodtick.sources import candles as candle_source
@@ -54,7 +55,7 @@ def _staged_post_columns(raw: DataFrame) -> DataFrame:
     # checked on the title without scoring every row.
     title = F.col("title")
     return raw.select(
-        F.col("id").alias("reddit_post_id"), F.timestamp_seconds("created_utc").alias("created_utc"),
+        F.col("id").alias("reddit_post_id"), epoch_seconds_to_ts("created_utc").alias("created_utc"),
         "author", "title", *[title.alias(c) for c in ("neu", "pos", "neg", "compound")])
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodtick.functions.time import epoch_millis_to_ts
+
 # Names of the twelve positions of a candle array, in order.
 CANDLE_FIELDS = (
     "open_time", "open", "high", "low", "close", "volume", "close_time",
@@ -39,8 +41,8 @@ def read_candles(raw: DataFrame) -> DataFrame:
     def num(i: int):
         return F.get(c, i).try_cast("double")
 
-    open_time = F.timestamp_millis(F.get(c, 0).try_cast("bigint"))
-    close_time = F.timestamp_millis(F.get(c, 6).try_cast("bigint"))
+    open_time = epoch_millis_to_ts(F.get(c, 0).try_cast("bigint"))
+    close_time = epoch_millis_to_ts(F.get(c, 6).try_cast("bigint"))
     return exploded.select(
         "response_id", "symbol", "fetched_at",
         (F.col("p") + 1).cast("int").alias("position"),

@@ -37,3 +37,13 @@ def test_sentences_split_after_marks_and_line_breaks(spark):
     text = "Good day! Bad night?? ok...fine\nnext line.  "
     got = spark.createDataFrame([(text,)], "t string").select(split_sentences("t")).first()[0]
     assert [s.strip() for s in got] == ["Good day!", "Bad night??", "ok...fine", "next line."]
+
+
+def test_lake_key_and_epochs(spark):
+    from moodtick.functions.time import epoch_millis_to_ts, epoch_seconds_to_ts, lake_key
+
+    row = spark.createDataFrame([(1704171600, 1704171600123)], "s long, ms long").select(
+        lake_key("tweets", epoch_seconds_to_ts("s"), "csv").alias("key"),
+        epoch_millis_to_ts("ms").alias("ts")).first()
+    assert row["key"] == "tweets/2024/1/2/5.csv"
+    assert row["ts"].microsecond == 123000
