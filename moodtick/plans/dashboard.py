@@ -60,7 +60,7 @@ def distinct_mentions(spark: SparkSession, root: str) -> DataFrame:
 def hashtags_last_hour(spark: SparkSession, root: str) -> DataFrame:
     """Distinct posting times per first hashtag in the hour before the newest tweet, cumulative by day."""
     tweets = _tweet_keys(spark, root)
-    as_of = F.lit(tweets.agg(F.max("created_at")).first()[0])
+    as_of = tweets.agg(F.max("created_at")).scalar()
     return views.hashtags_last_hour(tweets, wh.first_hashtags(spark, root), as_of)
 
 

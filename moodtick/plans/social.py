@@ -20,8 +20,7 @@ def filter_topic(spark: SparkSession, root: str, currency: str = "bitcoin", symb
 def filter_forum(spark: SparkSession, root: str, forum: str = "CoinChatter", hours: int = 24) -> DataFrame:
     """Post rows of one forum created in the lookback before the newest post."""
     posts = tables.forum_posts(spark, root)
-    as_of = posts.agg(F.max("created_utc")).first()[0]
-    after = F.lit((as_of or 0) - hours * 3600)
+    after = posts.agg(F.max("created_utc") - hours * 3600).scalar()
     return social.filter_forum(posts, forum, after).select("id", "subreddit", "created_utc", "fetched_at")
 
 
@@ -34,7 +33,7 @@ def filter_last_hour(spark: SparkSession, root: str) -> DataFrame:
     """Loaded tweets posted at or after one hour before the newest loaded tweet."""
     loaded = social.first_landed_tweets(tables.tweets(spark, root), ("created_at",)).select(
         F.col("id").alias("tweet_id"), "created_at")
-    as_of = F.lit(loaded.agg(F.max("created_at")).first()[0])
+    as_of = loaded.agg(F.max("created_at")).scalar()
     return social.filter_last_hour(loaded, "created_at", as_of)
 
 
@@ -70,8 +69,7 @@ def latest_posts(spark: SparkSession, root: str, forum: str = "CoinChatter", n:
                  hours: int = 24) -> DataFrame:
     """The ``n`` newest distinct posts of one forum in the lookback, each from its latest fetch."""
     posts = tables.forum_posts(spark, root)
-    as_of = posts.agg(F.max("created_utc")).first()[0]
-    after = F.lit((as_of or 0) - hours * 3600)
+    after = posts.agg(F.max("created_utc") - hours * 3600).scalar()
     candidates = social.filter_forum(posts, forum, after)
     latest = first_by(candidates, "id", [descending_time("fetched_at"), descending_long("score")])
     return latest.orderBy(F.col("created_utc").desc(), F.col("id").asc()).limit(n).select(
@@ -80,13 +78,14 @@ def latest_posts(spark: SparkSession, root: str, forum: str = "CoinChatter", n:
 
 
 def _latest_run(raw: DataFrame):
-    return raw.agg(F.max(hour_start("fetched_at"))).first()[0]
+    """The latest run hour, as a scalar subquery evaluated inside the plan."""
+    return raw.agg(F.max(hour_start("fetched_at"))).scalar()
 
 
 def new_tweet_rows(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the latest run whose id no earlier run loaded (a key difference; repeats kept)."""
     raw = tables.tweets(spark, root)
-    run = F.lit(_latest_run(raw))
+    run = _latest_run(raw)
     earlier = social.first_landed_tweets(raw.where(hour_start("fetched_at") < run), ()).select("id")
     staged = raw.where(hour_start("fetched_at") == run)
     fresh = incremental.new_rows(staged, earlier, "id")
@@ -97,7 +96,7 @@ def new_tweet_rows(spark: SparkSession, root: str) -> DataFrame:
 def new_hashtags(spark: SparkSession, root: str) -> DataFrame:
     """Hashtag rows of the latest run whose tweet id has no earlier hashtag row."""
     raw = tables.tweets(spark, root)
-    run = F.lit(_latest_run(raw))
+    run = _latest_run(raw)
     earlier = social.tweet_hashtags(raw.where(hour_start("fetched_at") < run))
     staged = social.row_hashtags(raw.where(hour_start("fetched_at") == run))
     return incremental.new_rows(staged, earlier, "tweet_id").select("tweet_id", "hashtag")
