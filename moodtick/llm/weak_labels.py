@@ -26,6 +26,8 @@ BUCKETS = 1 << 16
 SLOTS = BUCKETS + 11 + 64
 ROUNDS = 100
 LEARNING_RATE = 0.5
+#: A fault is so many times as frequent among bad documents at least; without such a bound the classes may swap.
+FAULT_RATIO = 100
 NONE, BAD, GOOD = 0, 1, 2
 
 
@@ -48,7 +50,6 @@ def votes(text: Column) -> Column:
         fault(count("!?") / words, 0.4),
         fault(capitals / length, 0.4),
         fault(repeated, 0.8),
-        fault(-words, -9),
         prose(count(".,") / words, 0.02, 0.4),
         prose(F.length(text) / words, 4.0, 10.0))
 
@@ -62,12 +63,12 @@ def fit_rules(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """
     belief = np.where((patterns == BAD).any(axis=1), 0.1, np.where((patterns == GOOD).any(axis=1), 0.9, 0.5))
     for _ in range(ROUNDS):
-        odds = np.zeros(len(patterns))
-        for sign, weight in ((1, belief * counts), (-1, (1 - belief) * counts)):
-            odds += sign * np.log(weight.sum() + 1)
-            for rule in patterns.T:
-                share = np.bincount(rule, weight, minlength=3) + 1
-                odds += sign * np.log(share / share.sum())[rule]
+        weights = belief * counts, (1 - belief) * counts
+        odds = np.full(len(patterns), np.log((weights[0].sum() + 1) / (weights[1].sum() + 1)))
+        for rule in patterns.T:
+            good, bad = ((n := np.bincount(rule, w, minlength=3) + 1) / n.sum() for w in weights)
+            good[BAD] = min(good[BAD], bad[BAD] / FAULT_RATIO)
+            odds += np.log(good / bad)[rule]
         belief = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return belief
 
