@@ -23,13 +23,14 @@ THRESHOLD = -0.25
 FEWEST_WORDS = 10
 REPEATED_PERCENT = 20
 WINDOW = 5
-SYMBOLS = "#*$%&|<>"
-WHITE = "\t\n\x0b\f\r"
+SYMBOL = r"[#*$%&|<>]"
+WHITE = r"[\x20\x09-\x0D]+"
+IN_WORD = r"[^\x20\x09-\x0D]"
 
 
 def words(text: Column) -> Column:
     """Words of a text, parted by ASCII white space; null has none."""
-    return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), WHITE, " " * len(WHITE)), " "), "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), WHITE), "")
 
 
 def _buckets(hashes: str) -> Column:
@@ -79,13 +80,13 @@ def _judged(df: DataFrame, ratios: list[float], text: str) -> DataFrame:
     rows = _hashed(df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("_row"), text_.alias("_text")), "_text")
     windows = F.transform(F.sequence(F.lit(0), F.size("_hashes") - WINDOW),
                           lambda i: F.xxhash64(*[F.col("_hashes")[i + k] for k in range(WINDOW)]))
-    lines = F.filter(F.split("_text", "\n"), lambda line: F.length(F.translate(line, " " + WHITE, "")) > 0)
+    lines = F.filter(F.split("_text", "\n"), lambda line: line.rlike(IN_WORD))
     table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
     total = F.aggregate(_buckets("_hashes"), F.lit(0.0), lambda sum_, bucket: sum_ + F.get(table, bucket))
     rows = rows.select(
         "_row", F.size("_hashes").cast("long").alias("n_words"),
-        F.length(F.translate("_text", " " + WHITE, "")).cast("long").alias("word_chars"),
-        (F.length("_text") - F.length(F.translate("_text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
+        F.regexp_count("_text", F.lit(SYMBOL)).cast("long").alias("n_symbols"),
         lines.alias("_lines"), F.when(F.size("_hashes") >= WINDOW, windows).alias("_windows"),
         (total / F.greatest(F.lit(1), 2 * F.size("_hashes") - 1)).alias("score"))
     rows = rows.withColumn("_repeats", F.size("_windows") > F.size(F.array_distinct("_windows")))

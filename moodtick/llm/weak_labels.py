@@ -14,7 +14,8 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodtick.llm.ngram_scores import hashed_words
@@ -31,27 +32,33 @@ FAULT_RATIO = 100
 NONE, BAD, GOOD = 0, 1, 2
 
 
-def votes(text: Column) -> Column:
-    """One vote a rule, as an array."""
-    text = F.coalesce(text.cast("string"), F.lit(""))
-    count = lambda chars: F.length(text) - F.length(F.translate(text, chars, ""))
-    length = F.greatest(F.lit(1), F.length(text))
-    words = F.greatest(F.lit(1), count(" \n"))
-    split = F.split(F.translate(text, "\n", " "), " ")
-    capitals = F.length(F.regexp_replace(text, r"[^\p{Lu}]+", ""))
-
-    # Most rules know one fault each and say nothing of other documents; the last two know ordinary prose.
-    fault = lambda share, bad: F.when(share >= bad, BAD).otherwise(NONE)
-    prose = lambda share, low, high: F.when(share.between(low, high), GOOD).otherwise(NONE)
-    repeated = 1 - F.size(F.array_distinct(split)) / F.size(split)
-    return F.array(
-        fault(count("#*$%&") / words, 0.3),
-        fault(count("|<>{}[]") / words, 0.2),
-        fault(count("!?") / words, 0.4),
-        fault(capitals / length, 0.4),
-        fault(repeated, 0.8),
-        prose(count(".,") / words, 0.02, 0.4),
-        prose(F.length(text) / words, 4.0, 10.0))
+def votes(texts: pa.Array, ends: np.ndarray, repeated: np.ndarray) -> np.ndarray:
+    """One vote a rule for each text, from its characters, its words and its share of repeated words.
+
+    Most rules know one fault each and say nothing of other texts; the last two know ordinary prose.
+    """
+    data = pc.fill_null(texts, "").cast(pa.large_binary())
+    sizes = pc.binary_length(data).to_numpy(zero_copy_only=False)
+    joined = np.frombuffer(b"".join(data.to_pylist()) + b" ", np.uint8)
+    begins = np.cumsum(sizes) - sizes
+    words = np.maximum(1, np.diff(ends, prepend=0) - 1)
+
+    def count(chars: bytes) -> np.ndarray:
+        wanted = np.zeros(256, np.uint8)
+        wanted[list(chars)] = 1
+        return np.where(sizes > 0, np.add.reduceat(wanted[joined], begins, dtype=np.int64), 0)
+
+    def prose(share: np.ndarray, low: float, high: float) -> np.ndarray:
+        return np.where((share >= low) & (share <= high), GOOD, NONE)
+
+    return np.stack([
+        np.where(count(b"#*$%&") >= 0.3 * words, BAD, NONE),
+        np.where(count(b"|<>{}[]") >= 0.2 * words, BAD, NONE),
+        np.where(count(b"!?") >= 0.4 * words, BAD, NONE),
+        np.where(count(bytes(range(65, 91))) >= 0.4 * np.maximum(1, sizes), BAD, NONE),
+        np.where(repeated >= 0.8, BAD, NONE),
+        prose(count(b".,") / words, 0.02, 0.4),
+        prose(sizes / words, 4.0, 12.0)], axis=1)
 
 
 def fit_rules(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -88,12 +95,17 @@ def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.stack([raw % np.uint64(BUCKETS), shape % np.uint64(BUCKETS)], axis=1).astype(np.int64), codes, ends
 
 
-def document_features(codes: np.ndarray, ends: np.ndarray, kinds: int) -> np.ndarray:
-    """Two buckets for each text: its share of distinct words in tenths, and the bit length of its word count."""
+def repeated_share(codes: np.ndarray, ends: np.ndarray, kinds: int) -> np.ndarray:
+    """Share of each text's words that it had before."""
     lengths = np.diff(ends, prepend=0)
     row = np.repeat(np.arange(len(ends)), lengths)
     distinct = np.bincount(np.unique(row * kinds + codes) // kinds, minlength=len(ends))
-    return np.stack([BUCKETS + 10 * distinct // lengths, BUCKETS + 11 + np.log2(lengths).astype(int)], axis=1)
+    return 1 - distinct / lengths
+
+
+def document_features(repeated: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Two buckets for each text: its share of repeated words in tenths, and the bit length of its word count."""
+    return np.stack([BUCKETS + np.round(10 * repeated), BUCKETS + 11 + np.log2(np.diff(ends, prepend=0))], axis=1).astype(int)
 
 
 SHAPES = bytes(65 if 65 <= c <= 90 else 97 if 97 <= c <= 122 or c >= 128 else 48 if 48 <= c <= 57 else c for c in range(256))
@@ -107,23 +119,31 @@ def judge_quality(df: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     number of documents.  A null text counts as empty.  Null and repeated keys
     each keep their row.  Other columns are ignored.
     """
-    rows = df.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"), votes(F.col(text)).alias("votes"))
+    rows = df.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    found = rows.groupBy("votes").count().collect()  # at most three to the number of rules
-    belief = fit_rules(np.array([r.votes for r in found]).reshape(len(found), -1), np.array([r["count"] for r in found])) if found else []
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, own in slices(batch.column("text")):
+                hashes, codes, ends = hashed_words(own, lower=False)
+                patterns, counts = np.unique(votes(own, ends, repeated_share(codes, ends, len(hashes))), axis=0, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(patterns.tolist(), pa.list_(pa.int64())), pa.array(counts)], ["votes", "n"])
+
+    # At most three to the number of rules come back, whatever the number of documents.
+    found = rows.mapInArrow(vote, "votes array<long>, n long").groupBy("votes").agg(F.sum("n").alias("n")).collect()
+    belief = fit_rules(np.array([r.votes for r in found]), np.array([r.n for r in found])) if found else []
     chances = {tuple(r.votes): float(b) for r, b in zip(found, belief)}
 
-    def beliefs(batch: pa.RecordBatch) -> np.ndarray:
-        return np.array([chances[tuple(v)] for v in batch.column("votes").to_pylist()])
+    def beliefs(texts: pa.Array, ends: np.ndarray, repeated: np.ndarray) -> np.ndarray:
+        return np.array([chances[tuple(v)] for v in votes(texts, ends, repeated).tolist()])
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, squares, documents = np.zeros(SLOTS), np.full(SLOTS, 1e-6), 0
         for batch in batches:
-            target = beliefs(batch)
-            for start, stop, own in slices(batch.column("text")):
+            for _, _, own in slices(batch.column("text")):
                 buckets, codes, ends = word_features(own)
-                begin = 0
-                for goal, end, whole in zip(target[start:stop], ends.tolist(), document_features(codes, ends, len(buckets))):
+                repeated, begin = repeated_share(codes, ends, len(buckets)), 0
+                for goal, end, whole in zip(beliefs(own, ends, repeated), ends.tolist(), document_features(repeated, ends)):
                     at, times = np.unique(buckets[codes[begin:end]], return_counts=True)
                     share = np.append(times / times.sum(), [1.0, 1.0])
                     at = np.append(at, whole)
@@ -140,18 +160,17 @@ def judge_quality(df: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     weights = np.zeros(SLOTS)
     for r in learned.collect():  # one number a bucket
         weights[r.bucket] = r.weight
-    weights /= max(1, sum(r["count"] for r in found))
+    weights /= max(1, sum(r.n for r in found))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums = [np.zeros(0)]
-            for _, _, own in slices(batch.column("text")):
+            for start, stop, own in slices(batch.column("text")):
                 buckets, codes, ends = word_features(own)
-                lengths = np.diff(ends, prepend=0)
-                whole = weights[document_features(codes, ends, len(buckets))].sum(axis=1)
-                sums.append(whole + np.add.reduceat(weights[buckets].mean(axis=1)[codes], ends - lengths) / lengths)
-            score = 1 / (1 + np.exp(-np.concatenate(sums)))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(beliefs(batch)), pa.array(score), pa.array(score >= 0.5)],
-                                             ["id", "rule_score", "score", "kept"])
+                lengths, repeated = np.diff(ends, prepend=0), repeated_share(codes, ends, len(buckets))
+                total = np.add.reduceat(weights[buckets].mean(axis=1)[codes], ends - lengths) / lengths
+                score = 1 / (1 + np.exp(-(total + weights[document_features(repeated, ends)].sum(axis=1))))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").slice(start, stop - start), pa.array(beliefs(own, ends, repeated)), pa.array(score), pa.array(score >= 0.5)],
+                    ["id", "rule_score", "score", "kept"])
 
     return rows.mapInArrow(judge, f"id {kind}, rule_score double, score double, kept boolean").withColumnRenamed("id", key)
