@@ -27,6 +27,8 @@ BUCKETS = 1 << 16
 SLOTS = BUCKETS + 11 + 64
 ROUNDS = 100
 LEARNING_RATE = 0.5
+#: Times the scorer goes over each slice of a task's documents.
+PASSES = 5
 #: A fault is so many times as frequent among bad documents at least; without such a bound the classes may swap.
 FAULT_RATIO = 100
 NONE, BAD, GOOD = 0, 1, 2
@@ -115,7 +117,7 @@ def judge_quality(df: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     """``key, rule_score, score, kept``: chance of being good by the rules' votes and by the scorer, and the verdict.
 
     Every document counts in the estimates and trains the scorer: each task
-    passes over its documents once, and the tasks' weights are averaged by their
+    learns from its own documents, and the tasks' weights are averaged by their
     number of documents.  A null text counts as empty.  Null and repeated keys
     each keep their row.  Other columns are ignored.
     """
@@ -142,15 +144,15 @@ def judge_quality(df: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
         for batch in batches:
             for _, _, own in slices(batch.column("text")):
                 buckets, codes, ends = word_features(own)
-                repeated, begin = repeated_share(codes, ends, len(buckets)), 0
+                repeated, begin, examples = repeated_share(codes, ends, len(buckets)), 0, []
                 for goal, end, whole in zip(beliefs(own, ends, repeated), ends.tolist(), document_features(repeated, ends)):
                     at, times = np.unique(buckets[codes[begin:end]], return_counts=True)
-                    share = np.append(times / times.sum(), [1.0, 1.0])
-                    at = np.append(at, whole)
+                    examples.append((np.append(at, whole), np.append(times / times.sum(), [1.0, 1.0]), goal))
+                    begin = end
+                for at, share, goal in examples * PASSES:
                     slope = share * (1 / (1 + np.exp(-np.clip(weights[at] @ share, -30, 30))) - goal)
                     squares[at] += slope * slope
                     weights[at] -= LEARNING_RATE * slope / np.sqrt(squares[at])
-                    begin = end
             documents += len(batch)
         used = np.flatnonzero(weights)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(weights[used] * documents)], ["bucket", "weight"])
