@@ -13,3 +13,13 @@ def json_field(value: Column | str, path: str, type_name: str) -> Column:
     """
     v = F.col(value) if isinstance(value, str) else value
     return F.try_variant_get(v, path, type_name)
+
+
+def exact_json(text: Column) -> Column:
+    """The text as a variant; null unless it is exactly one JSON value, with no text behind it.
+
+    The parser ignores what follows a value.  As the only element of an array, a
+    value with text behind it is an error, or becomes several elements.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))

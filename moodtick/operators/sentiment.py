@@ -148,7 +148,7 @@ def distinct_texts(df: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 # Every distinct text is identified by a 128-bit key, two independent 64-bit
-# hashes, so token rows carry 16 bytes instead of the whole text.
+# hashes (the salt comes first, as each value's hash seeds the next), so token rows carry 16 bytes instead of the whole text.
 TEXT_KEY = ("tk1", "tk2")
 _KEY_SALT = "moodtick-text-key"
 
@@ -157,7 +157,7 @@ def text_key(text: Column) -> list[Column]:
     """The two key columns of a text (null for null text)."""
     return [
         F.when(text.isNotNull(), F.xxhash64(text)).alias("tk1"),
-        F.when(text.isNotNull(), F.xxhash64(text, F.lit(_KEY_SALT))).alias("tk2"),
+        F.when(text.isNotNull(), F.xxhash64(F.lit(_KEY_SALT), text)).alias("tk2"),
     ]
 
 
@@ -420,13 +420,15 @@ def with_scores(df: DataFrame, text_col: str, lex: Lexicons, names: dict[str, st
     """Append the four scores of ``text_col`` to every row of ``df`` (null text: null scores).
 
     Scores are computed once per distinct text and joined back on the text
-    key; ``names`` renames the score columns, e.g. ``{"neu": "neutral_score"}``.
+    key.  The join key is a struct, by which the scores are not partitioned yet:
+    Spark then shuffles both sides for the join and can split a hot text.  ``names`` renames the score columns, e.g. ``{"neu": "neutral_score"}``.
     """
     names = names or {}
     scores = _scores_by_key(keyed_texts(df, text_col), lex).select(
         *TEXT_KEY, *[F.col(c).alias(names.get(c, c)) for c in SCORE_COLUMNS])
-    keyed_rows = df.select("*", *text_key(F.col(text_col)))
-    return keyed_rows.join(scores, list(TEXT_KEY), "left").drop(*TEXT_KEY)
+    scores = scores.withColumn("text_key", F.struct(*TEXT_KEY)).drop(*TEXT_KEY)
+    keyed_rows = df.select("*", F.struct(*text_key(F.col(text_col))).alias("text_key"))
+    return keyed_rows.join(scores, "text_key", "left").drop("text_key")
 
 
 # A sentence ends after a run of ".", "!" or "?" followed by white space or

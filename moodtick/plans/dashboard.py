@@ -76,7 +76,7 @@ def sentiment_vs_candles(spark: SparkSession, root: str, pair: str = "BTCUSDT")
     joined = hourly.join(candles, "hour_start")
     return joined.select(
         "hour_start", "tweets", *views.MEAN_NAMES.values(), "open", "close", "volume_1h",
-        (F.col("close") / F.col("open") - 1).alias("candle_return"),
+        (F.try_divide(F.col("close"), F.col("open")) - 1).alias("candle_return"),
     )
 
 
@@ -104,14 +104,14 @@ def sentiment_price_correlation(spark: SparkSession, root: str, symbol: str = "B
         "average_compound_score", "price")
     nxt = hours.select((F.col("h") - F.expr("INTERVAL 1 HOUR")).alias("h"), F.col("price").alias("next_price"))
     paired = hours.join(nxt, "h", "left").withColumn(
-        "change", F.col("next_price") / F.col("price") - 1)
+        "change", F.try_divide(F.col("next_price"), F.col("price")) - 1)
 
     def pearson(x: str, y: str):
         ok = F.col(x).isNotNull() & F.col(y).isNotNull()
         n = F.count(F.when(ok, 1))
-        r = F.corr(F.when(ok, F.col(x)), F.when(ok, F.col(y)))
-        # Zero variance gives NaN in Pearson's formula; it is reported as no correlation.
-        return F.when((n >= 2) & ~F.isnan(r), r)
+        a, b = F.when(ok, F.col(x)), F.when(ok, F.col(y))
+        # Without variance there is no correlation, and the division gives null.
+        return F.when(n >= 2, F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b)))
 
     out = paired.agg(
         F.count(F.lit(1)).alias("hours"),

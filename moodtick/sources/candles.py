@@ -26,8 +26,12 @@ CANDLE_COLUMNS = (
 
 
 def candle_arrays(raw: DataFrame) -> DataFrame:
-    """Payload as ``array<array<string>>`` (null for error objects and bad JSON)."""
-    return raw.withColumn("candles", F.from_json("payload", "array<array<string>>"))
+    """Payload as ``array<array<string>>`` (null for error objects and bad JSON).
+
+    The parser ignores text behind a value, so the payload is read as the only element of an array.
+    """
+    listed = F.from_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")), "array<array<array<string>>>")
+    return raw.withColumn("candles", F.when(F.size(listed) == 1, F.get(listed, 0)))
 
 
 def read_candles(raw: DataFrame) -> DataFrame:
