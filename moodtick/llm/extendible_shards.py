@@ -7,8 +7,6 @@ deep as the data need at each place.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,14 +51,18 @@ def assign_shards(df: DataFrame, key: str = "doc_id", text: str = "text", limit_
         own = own.groupBy("prefix").agg(F.min(F.struct("depth", "shard", "shard_bytes")).alias("own")).select("prefix", "own.*")
         own = settle(own, f"{folder}/{last}-prefixes")
         cut = F.substring("bits", 1, last)
-        found.append(left.join(own, cut == own.prefix).select("bits", "shard", "shard_bytes"))
+        found.append((last, own))
         left = settle(left.join(own, cut == own.prefix, "left_anti"), f"{folder}/{last}-left")
         if last == BITS or left.isEmpty():
             break
         depth, step = last, 2 * STEP
-    directory = settle(reduce(DataFrame.union, found), f"{folder}/directory").withColumnRenamed("bits", "_directory_bits")
-    rows = df.drop("shard", "shard_bytes").withColumn("_bits", name)
-    return rows.join(directory, F.col("_bits") == F.col("_directory_bits")).drop("_bits", "_directory_bits")
+    # The directory has a few entries for each shard, so that texts mostly stay where they are for this join.
+    rows = df.drop("shard", "shard_bytes").withColumn("_bits", name).withColumn("_own", F.lit(None).cast("struct<shard:string,shard_bytes:long>"))
+    for last, own in found:
+        entries = own.select(F.col("prefix").alias("_prefix"), F.struct("shard", "shard_bytes").alias("_found"))
+        rows = rows.join(entries, F.substring("_bits", 1, last) == F.col("_prefix"), "left")
+        rows = rows.withColumn("_own", F.coalesce("_own", "_found")).drop("_prefix", "_found")
+    return rows.select("*", "_own.shard", "_own.shard_bytes").drop("_bits", "_own")
 
 
 def write_shards(df: DataFrame, folder: str, key: str = "doc_id", text: str = "text", limit_bytes: int = LIMIT_BYTES) -> DataFrame:
