@@ -1,32 +1,35 @@
 """Hourly incremental loads into the warehouse, safe to replay and to restart.
 
-A *run* is one hour of fetches of one source.  Runs are loaded in time order,
-a batch of consecutive runs at a time, and every batch goes through the same
-steps:
+A *run* is one UTC hour of fetches of one source, named by its first epoch
+second.  Runs are loaded in time order, a batch of consecutive runs at a time,
+and every batch goes through the same steps:
 
 1. **land** the run's rows as files filed by run hour (re-landing a run
    replaces its folder);
 2. **stage** by reading the landed files back with a fixed schema;
 3. **gate**: count staged rows per run; runs without rows are not promoted;
 4. **quarantine** rows breaking the not-null rules;
-5. **promote** with a keyed anti-join against the batches committed before
-   this one, writing the batch's own partition (``load_batch``) of each
-   final table with a dynamic partition overwrite;
-6. **commit** the batch's runs to the commit log.
-
-Replaying a committed run is skipped by the commit log.  A restart resumes at
-the first uncommitted run, which is where the interrupted batch began, so the
-batch id is the same and its partial partition is overwritten.  Readers see
-only committed batches.  Keyed appends therefore keep each key's first-landed
-row, exactly as one uninterrupted pass would.
+5. **promote** with a keyed anti-join against the batches of earlier runs,
+   writing the batch's own partition (``load_batch``) of each final table;
+6. **commit** the batch's runs to the commit log, with a checksum of their rows.
+
+A run whose rows equal its checksum is skipped.  One that is new, late or
+corrected is loaded, and so are the runs from its batch on, since a keyed append
+depends on all runs before it; a new batch hides every older one that reaches
+its first run.  The final tables therefore always equal one load of all runs in
+time order.  While such a load is under way, readers see the runs before it and
+those it has committed.  Batch numbers are never used twice, so what an
+interrupted batch wrote stays hidden.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,7 +45,7 @@ from moodtick.sources import listings as listing_source
 from moodtick.sources.lexicons import Lexicons
 
 COMMIT_LOG = "_committed_runs"
-COMMIT_SCHEMA = "source string, run_hour timestamp, load_batch bigint, status string"
+COMMIT_SCHEMA = "source string, run_hour timestamp, load_batch bigint, status string, checksum string"
 
 STAGED_TWEET_SCHEMA = flat_schema(
     "tweet_id string, text string, clean_text string, created_at timestamp, source string, language string, "
@@ -80,32 +83,46 @@ class Warehouse:
 
 @dataclass(frozen=True)
 class Batch:
+    """Consecutive runs loaded together: the checksum of each run by its epoch second, in time order."""
+
     source: str
-    runs: list
+    checksums: dict[int, str]
     load_batch: int
 
+    @property
+    def runs(self) -> list[int]:
+        return list(self.checksums)
 
-def _epoch(ts) -> int:
-    import calendar
 
-    return int(calendar.timegm(ts.utctimetuple()))
+def run_of(ts: Column | str) -> Column:
+    """The run that a fetch time belongs to."""
+    return F.unix_seconds(hour_start(ts))
 
 
 def committed(spark: SparkSession, wh: Warehouse, source: str | None = None) -> DataFrame:
+    """Log rows of the batches in force: those that no later batch reaches back to. One row a run."""
     log = lake.read_table_or_empty(spark, wh.path(COMMIT_LOG), COMMIT_SCHEMA)
-    return log if source is None else log.where(F.col("source") == source)
+    log = log if source is None else log.where(F.col("source") == source)
+    batches = log.groupBy("source", "load_batch").agg(F.min("run_hour").alias("first"), F.max("run_hour").alias("last"))
+    later = Window.partitionBy("source").orderBy(F.desc("load_batch")).rowsBetween(Window.unboundedPreceding, -1)
+    batches = batches.withColumn("replaced_from", F.min("first").over(later))
+    in_force = batches.where("replaced_from is null or replaced_from > last").select("source", "load_batch")
+    return log.join(in_force, ["source", "load_batch"], "left_semi")
 
 
-def read_final(spark: SparkSession, wh: Warehouse, table: str, source: str, schema: str = "") -> DataFrame:
-    """A final table restricted to committed batches (partial writes of an interrupted batch stay hidden)."""
+def read_final(spark: SparkSession, wh: Warehouse, table: str, source: str, schema: str = "",
+               before: int | None = None) -> DataFrame:
+    """A final table restricted to the committed batches in force, or to those of them with only runs before one."""
     rows = lake.read_table_or_empty(spark, wh.path(table), schema or "load_batch bigint")
-    batches = committed(spark, wh, source).select("load_batch").distinct()
+    batches = committed(spark, wh, source).groupBy("load_batch").agg(F.max(F.unix_seconds("run_hour")).alias("last"))
+    if before is not None:
+        batches = batches.where(F.col("last") < before)
     return rows.join(F.broadcast(batches), "load_batch", "left_semi")
 
 
 def _earlier_final(spark: SparkSession, wh: Warehouse, table: str, source: str, batch: Batch,
                    schema: str) -> DataFrame:
-    return read_final(spark, wh, table, source, schema).where(F.col("load_batch") < batch.load_batch)
+    return read_final(spark, wh, table, source, schema, before=batch.runs[0])
 
 
 def _write_partition(df: DataFrame, wh: Warehouse, table: str, batch: Batch) -> None:
@@ -114,28 +131,40 @@ def _write_partition(df: DataFrame, wh: Warehouse, table: str, batch: Batch) ->
      .parquet(wh.path(table)))
 
 
-def _commit(spark: SparkSession, wh: Warehouse, batch: Batch, failed: list) -> None:
-    rows = [(batch.source, r, batch.load_batch, "failed" if r in failed else "loaded") for r in batch.runs]
-    log = spark.createDataFrame(rows, COMMIT_SCHEMA)
-    (log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source", "load_batch")
-     .parquet(wh.path(COMMIT_LOG)))
+def _commit(spark: SparkSession, wh: Warehouse, batch: Batch, failed: list[int]) -> None:
+    rows = [(batch.source, run, batch.load_batch, "failed" if run in failed else "loaded", checksum)
+            for run, checksum in batch.checksums.items()]
+    log = spark.createDataFrame(rows, "source string, run bigint, load_batch bigint, status string, checksum string")
+    log = log.withColumn("run_hour", F.timestamp_seconds("run")).drop("run")
+    # One file, so that a batch is committed as a whole.
+    log.coalesce(1).write.mode("append").partitionBy("source", "load_batch").parquet(wh.path(COMMIT_LOG))
 
 
-def _gate(staged: DataFrame, batch: Batch, weight: Column | None = None) -> list:
-    """Run hours of the batch whose staged row count is zero (they are not promoted)."""
+def _gate(staged: DataFrame, batch: Batch, weight: Column | None = None) -> list[int]:
+    """Runs of the batch whose staged row count is zero (they are not promoted)."""
     counts = quality.row_counts_by_run(staged, batch.source, weight=weight)
-    passed = {r["run_hour"] for r in counts.where(F.col("passed")).select("run_hour").collect()}
+    passed = {r["run"] for r in counts.where(F.col("passed")).select(F.unix_seconds("run_hour").alias("run")).collect()}
     return [r for r in batch.runs if r not in passed]
 
 
-def _in_runs(ts: Column | str, runs: list) -> Column:
-    return hour_start(ts).isin(runs)
+def _in_runs(ts: Column | str, runs: list[int]) -> Column:
+    return run_of(ts).isin(runs)
+
+
+def _batch_rows(raw: DataFrame, batch: Batch) -> DataFrame:
+    """Raw rows of a batch. The plain time range lets the scan skip files and row groups."""
+    first, end = (F.timestamp_seconds(F.lit(s)) for s in (batch.runs[0], batch.runs[-1] + 3600))
+    return raw.where((F.col("fetched_at") >= first) & (F.col("fetched_at") < end) & _in_runs("fetched_at", batch.runs))
+
+
+def _run_folders(landing: str, runs: list[int]) -> list[str]:
+    return [lake.run_folder(landing, datetime.fromtimestamp(run, timezone.utc)) for run in runs]
 
 
 def _read_run_folders(spark: SparkSession, landing: str, runs: list, schema: StructType,
                       by_name: bool = False) -> DataFrame:
     """Read back the landed CSV folders of the given runs only (no listing of the whole lake)."""
-    folders = [lake.run_folder(landing, r) for r in runs]
+    folders = _run_folders(landing, runs)
     if not folders:
         return spark.createDataFrame([], schema)
     if by_name:
@@ -145,7 +174,7 @@ def _read_run_folders(spark: SparkSession, landing: str, runs: list, schema: Str
 
 def _read_run_json(spark: SparkSession, landing: str, runs: list, schema: StructType) -> DataFrame:
     """Read back the landed JSON folders of the given runs only."""
-    folders = [lake.run_folder(landing, r) for r in runs]
+    folders = _run_folders(landing, runs)
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("timestampFormat", lake.CSV_OPTIONS["timestampFormat"]).json(folders)
@@ -155,7 +184,7 @@ def _read_run_json(spark: SparkSession, landing: str, runs: list, schema: Struct
 
 def _tweet_batch(spark: SparkSession, wh: Warehouse, raw: DataFrame, batch: Batch, lex: Lexicons,
                  interrupt: str | None) -> None:
-    rows = raw.where(_in_runs("fetched_at", batch.runs))
+    rows = _batch_rows(raw, batch)
     landing = wh.path("landing", "tweets")
     lake.write_hourly_csv(social.stage_tweets(rows, lex), landing, "fetched_at")
     staged = _to_staging(spark, wh, "staging_tweets", batch,
@@ -193,7 +222,7 @@ def _tweet_batch(spark: SparkSession, wh: Warehouse, raw: DataFrame, batch: Batc
 
 def _post_batch(spark: SparkSession, wh: Warehouse, raw: DataFrame, batch: Batch, lex: Lexicons,
                 interrupt: str | None) -> None:
-    rows = raw.where(_in_runs("fetched_at", batch.runs))
+    rows = _batch_rows(raw, batch)
     landing = wh.path("landing", "forum_posts")
     lake.write_hourly_csv(_stage_posts_with_score(rows, lex).select(*POST_CSV_COLUMNS), landing, "fetched_at")
     staged = _to_staging(spark, wh, "staging_posts", batch,
@@ -231,7 +260,7 @@ def _stage_posts_with_score(rows: DataFrame, lex: Lexicons) -> DataFrame:
 
 def _listing_batch(spark: SparkSession, wh: Warehouse, raw: DataFrame, batch: Batch, lex: Lexicons | None,
                    interrupt: str | None) -> None:
-    rows = raw.where(_in_runs("fetched_at", batch.runs))
+    rows = _batch_rows(raw, batch)
     landing = wh.path("landing", "listing_responses")
     lake.write_hourly_json(rows.select("response_id", "fetched_at", "json_data"), landing, "fetched_at")
     parsed = listing_source.parse_responses(_read_run_json(spark, landing, batch.runs, RAW_RESPONSE_SCHEMA))
@@ -265,7 +294,7 @@ def read_final_uncommitted(spark: SparkSession, wh: Warehouse, table: str, batch
 
 def _candle_batch(spark: SparkSession, wh: Warehouse, raw: DataFrame, batch: Batch, lex: Lexicons | None,
                   interrupt: str | None) -> None:
-    rows = raw.where(_in_runs("fetched_at", batch.runs))
+    rows = _batch_rows(raw, batch)
     landing = wh.path("landing", "candle_responses")
     lake.write_hourly_json(rows.select("response_id", "symbol", "interval", "fetched_at", "payload"), landing,
                            "fetched_at")
@@ -301,34 +330,63 @@ SOURCES = {
 }
 
 
-def pending_runs(spark: SparkSession, wh: Warehouse, source: str, raw: DataFrame) -> list:
-    """Run hours present in ``raw`` and not yet committed, in time order."""
-    runs = raw.select(hour_start("fetched_at").alias("run_hour")).distinct()
-    done = committed(spark, wh, source).select("run_hour")
-    return [r["run_hour"] for r in runs.join(done, "run_hour", "left_anti").orderBy("run_hour").collect()]
+def _pending(spark: SparkSession, wh: Warehouse, source: str, raw: DataFrame, runs: list[int] | None = None,
+             since: int | None = None) -> dict[int, str]:
+    """Checksum of each run to load, in time order. The driver holds a few values for each hour, never rows."""
+    seen = raw.where("fetched_at is not null")
+    if since is not None:
+        seen = seen.where(F.col("fetched_at") >= F.timestamp_seconds(F.lit(since)))
+    total = F.sum(F.xxhash64(*raw.columns).cast("decimal(38,0)"))
+    sums = seen.groupBy(run_of("fetched_at").alias("run")).agg(F.concat_ws(":", F.count("*"), total).alias("checksum"))
+
+    live = committed(spark, wh, source).select(F.unix_seconds("run_hour").alias("run"), "checksum", "load_batch")
+    changed = {r["run"]: r["checksum"] for r in sums.join(live, ["run", "checksum"], "left_anti").collect()
+               if runs is None or r["run"] in runs}
+    first_run = F.min("run").over(Window.partitionBy("load_batch"))
+    batch_start = {r["run"]: r["first"] for r in live.select("run", first_run.alias("first")).collect()}
+    log = lake.read_table_or_empty(spark, wh.path(COMMIT_LOG), COMMIT_SCHEMA).where(F.col("source") == source)
+    known = {r["run"]: r["checksum"] for r in log.groupBy(F.unix_seconds("run_hour").alias("run")).agg(
+        F.max_by("checksum", "load_batch").alias("checksum")).collect()}
+
+    # Runs of a replaced batch wait for their turn, even if a load was interrupted in between.
+    todo = changed.keys() | (known.keys() - batch_start.keys())
+    if not todo:
+        return {}
+    start = min(todo)
+    start = min([start, *(first for run, first in batch_start.items() if run >= start)])
+    todo |= {run for run in batch_start if run >= start}
+    return {run: changed.get(run) or known[run] for run in sorted(todo)}
 
 
-def load_runs(spark: SparkSession, wh: Warehouse, source: str, raw: DataFrame, runs: list | None = None,
-              batches: int = 1, lex: Lexicons | None = None, interrupt_batch: int | None = None,
-              interrupt: str | None = None) -> int:
-    """Load the given (or all pending) runs of one source in ``batches`` consecutive batches.
+def pending_runs(spark: SparkSession, wh: Warehouse, source: str, raw: DataFrame) -> list[int]:
+    """Runs to load, in time order: new, late and corrected ones, and those that depend on them."""
+    return list(_pending(spark, wh, source, raw))
+
 
-    Runs already committed are skipped.  Returns the number of batches run.
-    ``interrupt_batch``/``interrupt`` stop the given batch part-way, as a crash would.
+def load_runs(spark: SparkSession, wh: Warehouse, source: str, raw: DataFrame, runs: list[int] | None = None,
+              batches: int = 1, lex: Lexicons | None = None, interrupt_batch: int | None = None,
+              interrupt: str | None = None, since: int | None = None) -> int:
+    """Load the given (or all) new and changed runs of one source in ``batches`` consecutive batches.
+
+    ``raw`` holds all rows of each run it has; runs it no longer has are staged
+    again from their landed files where needed.  Rows without a fetch time
+    belong to no run.  A scheduled load names the epoch second ``since`` which
+    runs may have changed, so that older rows are not read.  Returns the number
+    of batches run.  ``interrupt_batch``/``interrupt`` stop the given batch
+    part-way, as a crash would.
     """
     src = SOURCES[source]
-    todo = pending_runs(spark, wh, source, raw)
-    if runs is not None:
-        wanted = set(runs)
-        todo = [r for r in todo if r in wanted]
+    todo = _pending(spark, wh, source, raw, runs, since)
     if not todo:
         return 0
     if src.needs_lexicons and lex is None:
         raise ValueError(f"{source} loads need lexicons")
     size = max(1, -(-len(todo) // max(1, batches)))
-    chunks = [todo[i:i + size] for i in range(0, len(todo), size)]
+    chunks = [list(todo)[i:i + size] for i in range(0, len(todo), size)]
+    log = lake.read_table_or_empty(spark, wh.path(COMMIT_LOG), COMMIT_SCHEMA)
+    number = max(time.time_ns() // 1000, (log.agg(F.max("load_batch")).first()[0] or 0) + 1)
     for k, chunk in enumerate(chunks):
-        batch = Batch(source, chunk, _epoch(chunk[0]))
+        batch = Batch(source, {run: todo[run] for run in chunk}, number + k)
         src.load_batch(spark, wh, raw, batch, lex, interrupt if k == interrupt_batch else None)
     return len(chunks)
 

@@ -46,9 +46,27 @@ def _with_run_parts(df: DataFrame, run_ts: Column | str) -> DataFrame:
     return df.select("*", *run_parts(run_ts))
 
 
+def _map_texts(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    r"""Replace ``pattern`` in text columns; only texts that begin with a backslash are searched."""
+    texts = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
+    return df.select(*(
+        F.when(F.startswith(c, F.lit("\\")), F.regexp_replace(c, pattern, replacement)).otherwise(c).alias(name)
+        if name in texts else c for name in df.columns for c in [F.col(f"`{name}`")]))
+
+
+def _guard_null_marks(df: DataFrame) -> DataFrame:
+    r"""Give texts like ``\N`` one more backslash, so that they are not read as NULL."""
+    return _map_texts(df, r"^(\\+N)$", r"\\$1")
+
+
+def _restore_null_marks(df: DataFrame) -> DataFrame:
+    """Undo ``_guard_null_marks``."""
+    return _map_texts(df, r"^\\(\\+N)$", "$1")
+
+
 def write_hourly_csv(df: DataFrame, root: str, run_ts: Column | str) -> None:
-    """Land rows as CSV with a header, one folder per run hour of ``run_ts``."""
-    out = _with_run_parts(df, run_ts).repartition(*RUN_PARTS)
+    r"""Land rows as CSV with a header, one folder per run hour of ``run_ts``. A text ``\N`` is written as ``\\N``."""
+    out = _with_run_parts(_guard_null_marks(df), run_ts).repartition(*RUN_PARTS)
     (out.write.mode("overwrite").partitionBy(*RUN_PARTS).options(**CSV_OPTIONS)
      .option("partitionOverwriteMode", "dynamic").csv(root))
 
@@ -62,8 +80,8 @@ def write_hourly_json(df: DataFrame, root: str, run_ts: Column | str) -> None:
 
 def read_hourly_csv(spark: SparkSession, root: str | list[str], schema: StructType) -> DataFrame:
     """Read landed CSV back with a fixed schema; a malformed line fails the read."""
-    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true")
-            .option("mode", "FAILFAST").csv(root))
+    return _restore_null_marks(spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true")
+                               .option("mode", "FAILFAST").csv(root))
 
 
 def read_staged_csv(spark: SparkSession, paths: list[str] | str, schema: StructType) -> DataFrame:
@@ -79,7 +97,7 @@ def read_staged_csv(spark: SparkSession, paths: list[str] | str, schema: StructT
     for field in schema.fields:
         c = F.col(f"`{field.name}`")
         cols.append((c if isinstance(field.dataType, StringType) else c.cast(field.dataType)).alias(field.name))
-    return raw.select(*cols, F.col("_metadata.file_path").alias("source_file"))
+    return _restore_null_marks(raw.select(*cols, F.col("_metadata.file_path").alias("source_file")))
 
 
 def list_files(spark: SparkSession, root: str, suffix: str) -> DataFrame:
@@ -93,10 +111,13 @@ def list_files(spark: SparkSession, root: str, suffix: str) -> DataFrame:
 
 
 def read_table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A parquet table, or an empty frame of ``schema`` when nothing was written yet."""
+    """A parquet table, or an empty frame of ``schema`` when nothing was written yet. Other faults are raised."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        # A folder without rows has no files to take a schema from.
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], schema)
 
 

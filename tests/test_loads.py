@@ -1,12 +1,14 @@
 import datetime as dt
 import json
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from moodtick.operators.social import final_tweets
 from moodtick.plans import loads
+from moodtick.sources import lake
 from moodtick.sources.lexicons import Lexicons
 
 WORDS = {"good": 2.0, "bad": -2.0}
@@ -145,3 +147,72 @@ def test_candles_load_each_closed_candle_once(spark):
     facts = {r["open_time"]: r["close"] for r in loads.final_table(spark, wh, "candle_facts").collect()}
     # Candle 1 is closed in the first response, so its values come from there; candle 3 is still open.
     assert facts == {t(0): 1.5, t(1): 1.6, t(2): 1.8}
+
+
+def _market(response_id, minute, **prices):
+    """A made-up listing response fetched so many minutes after 2024-01-01 10:00 UTC."""
+    coins = [{"symbol": s, "name": s, "cmc_rank": 1, "tags": ["pow"], "max_supply": None,
+              "last_updated": "2024-01-01T10:00:00.000Z", "quote": {"USD": {"price": p}}} for s, p in prices.items()]
+    return (response_id, 1_704_103_200 + 60 * minute, json.dumps({"status": {"error_code": 0}, "data": coins}))
+
+
+def _responses(spark, *rows):
+    raw = spark.createDataFrame(list(rows), "response_id bigint, second bigint, json_data string")
+    return raw.select("response_id", F.timestamp_seconds("second").alias("fetched_at"), "json_data")
+
+
+def _prices(spark, wh):
+    market = loads.final_table(spark, wh, "final_market")
+    return sorted((r["response_id"], r["symbol"], r["price"]) for r in market.collect())
+
+
+def test_late_second_and_corrected_responses_load_in_any_order(spark):
+    first, third = _market(1, 0, BTC=1.0), _market(3, 120, BTC=3.0, ETH=3.5)
+    late, second, corrected = _market(2, 60, BTC=2.0), _market(4, 30, ETH=4.0), _market(1, 0, BTC=1.5)
+    wh = loads.Warehouse(tempfile.mkdtemp(prefix="moodtick-test-", dir="/tmp"))
+    for rows in ([first, third], [first, late, third], [first, second, late, third], [corrected, second, late, third]):
+        assert loads.load_runs(spark, wh, "listing_responses", _responses(spark, *rows)) > 0
+        expected = sorted((r[0], c["symbol"], c["quote"]["USD"]["price"]) for r in rows for c in json.loads(r[2])["data"])
+        assert _prices(spark, wh) == expected
+    # Older runs that the source no longer holds stay, and nothing is left to do.
+    assert loads.load_runs(spark, wh, "listing_responses", _responses(spark, third)) == 0
+    assert _prices(spark, wh) == expected
+
+
+def test_late_tweets_give_the_rows_of_one_load_in_time_order(spark, raw, lex):
+    one = _load(spark, raw, lex)
+    wh = _load(spark, raw.where(F.hour("fetched_at") != 10), lex, batches=2)
+    loads.load_runs(spark, wh, "tweets", raw, lex=lex, batches=2)
+    for table in ("final_tweets", "final_hashtags"):
+        assert _rows(spark, wh, table) == _rows(spark, one, table)
+
+
+def test_restart_in_smaller_batches_after_a_stop(spark):
+    raw = _responses(spark, _market(1, 0, BTC=1.0), _market(2, 60, BTC=2.0), (3, 1_704_110_400, None))
+    wh = loads.Warehouse(tempfile.mkdtemp(prefix="moodtick-test-", dir="/tmp"))
+    with pytest.raises(loads.InterruptedLoad):
+        loads.load_runs(spark, wh, "listing_responses", raw, interrupt_batch=0, interrupt="after_final_market")
+    assert _prices(spark, wh) == []
+    loads.load_runs(spark, wh, "listing_responses", raw, batches=3)
+    assert _prices(spark, wh) == [(1, "BTC", 1.0), (2, "BTC", 2.0)]
+
+
+def test_runs_follow_utc_whatever_the_local_time_zone(spark, monkeypatch):
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        wh = loads.Warehouse(tempfile.mkdtemp(prefix="moodtick-test-", dir="/tmp"))
+        loads.load_runs(spark, wh, "listing_responses", _responses(spark, _market(1, 0, BTC=1.0)))
+        assert _prices(spark, wh) == [(1, "BTC", 1.0)]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_landed_csv_keeps_texts_that_look_like_null_marks(spark):
+    texts = [None, "", "\\N", "\\\\N", "N", "\\", "a\\N", "\\Nb"]
+    df = spark.createDataFrame([(i, x, t(10)) for i, x in enumerate(texts)], "i int, x string, at timestamp")
+    folder = tempfile.mkdtemp(prefix="moodtick-test-", dir="/tmp")
+    lake.write_hourly_csv(df, folder, "at")
+    for back in (lake.read_hourly_csv(spark, folder, df.schema), lake.read_staged_csv(spark, folder, df.schema)):
+        assert [r["x"] for r in back.orderBy("i").collect()] == texts
