@@ -126,7 +126,7 @@ def final_tweets(raw: DataFrame, lex: Lexicons) -> DataFrame:
 def first_landed_any(raw: DataFrame) -> DataFrame:
     """Each id's first-landed row among all landed rows (valid or not)."""
     slim = raw.select("id", "fetched_at", "text", "entities")
-    return first_by(slim, "id", [F.col("fetched_at"), F.col("text")])
+    return first_by(slim, "id", [F.col("fetched_at"), F.col("text").isNull(), F.col("text")])
 
 
 def tweet_hashtags(raw: DataFrame, all_tags: bool = False) -> DataFrame:

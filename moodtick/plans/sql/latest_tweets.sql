@@ -1,7 +1,7 @@
 -- The 100 newest distinct tweets by posting time, ties by numeric id descending.
 WITH f AS (
   SELECT id, created_at, text,
-         row_number() OVER (PARTITION BY id ORDER BY fetched_at, text NULLS FIRST) AS rn
+         row_number() OVER (PARTITION BY id ORDER BY fetched_at, text NULLS LAST) AS rn
   FROM tweets
 )
 SELECT id AS tweet_id, created_at, text FROM f WHERE rn = 1

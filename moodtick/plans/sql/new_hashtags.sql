@@ -2,7 +2,7 @@
 WITH run AS (SELECT max(date_trunc('hour', fetched_at)) AS r FROM tweets),
 earlier_first AS (
   SELECT id, entities FROM (
-    SELECT t.id, t.entities, row_number() OVER (PARTITION BY t.id ORDER BY t.fetched_at, t.text NULLS FIRST) AS rn
+    SELECT t.id, t.entities, row_number() OVER (PARTITION BY t.id ORDER BY t.fetched_at, t.text NULLS LAST) AS rn
     FROM tweets t, run WHERE date_trunc('hour', t.fetched_at) < run.r
   ) WHERE rn = 1 AND entities.hashtags[1].tag IS NOT NULL
 ),

@@ -8,9 +8,10 @@
   Scoring uses window functions, which streams do not allow, so it runs on
   each micro-batch as a batch job.  Every output of micro-batch ``n`` is
   written to partition ``batch_id=n`` of its table with a partition
-  overwrite, and new tweets are judged against the partitions of earlier
+  overwrite, and tweets are judged against the partitions of earlier
   micro-batches only, so a replayed micro-batch reproduces its own output
-  and nothing is appended twice.
+  and nothing is appended twice.  A delivery received before the stored one
+  takes its place, and the counts of the stored one are taken back.
 """
 
 from __future__ import annotations
@@ -30,6 +31,15 @@ INGESTED_COLUMNS = ("tweet_id", "text", "created_at", "author_id", "lang", "retw
                     "neu", "pos", "neg", "compound")
 
 
+STORED_SCHEMA = (
+    "tweet_id string, text string, created_at timestamp, author_id string, lang string, retweets bigint, likes bigint, "
+    "first_hashtag string, neu double, pos double, neg double, compound double, hashtags array<string>, "
+    "received_at timestamp, kafka_partition int, kafka_offset bigint, batch_id bigint")
+#: What orders the deliveries of a tweet.
+DELIVERY = ("received_at", "kafka_partition", "kafka_offset")
+_SCORES = ("neu", "pos", "neg", "compound")
+
+
 def forward_raw(messages: DataFrame) -> DataFrame:
     """The forwarded record of every message: source position, null key, payload unchanged."""
     return messages.select(
@@ -72,36 +82,46 @@ def dedup_within_watermark(messages: DataFrame, delay: str = "26 hours") -> Data
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, out: str, lex: Lexicons) -> None:
-    """Load one micro-batch: quarantine invalid messages, append new tweets, update hourly counts."""
+    """Load one micro-batch: quarantine invalid messages, store first deliveries, update hourly counts."""
     spark = batch.sparkSession
     batch = batch.persist()
     try:
         write_batch_partition(invalid_messages(batch), f"{out}/quarantine", batch_id)
         valid = parse_messages(batch).where(F.col("reason").isNull())
-        first = first_by(valid, "tweet_id", [F.col("received_at"), F.col("kafka_partition"),
-                                              F.col("kafka_offset")])
-        earlier = read_table_or_empty(spark, f"{out}/tweets", "tweet_id string, batch_id bigint").where(
-            F.col("batch_id") < batch_id).select("tweet_id")
-        new = first.join(earlier, "tweet_id", "left_anti")
-        scored = with_scores(new, "text", lex).select(*INGESTED_COLUMNS, "hashtags")
+        first = first_by(valid, "tweet_id", [F.col(c) for c in DELIVERY])
+        stored = _stored(spark, out).where(F.col("batch_id") < batch_id)
+        stored = stored.select("tweet_id", F.struct(*DELIVERY).alias("stored")).groupBy("tweet_id").agg(
+            F.min("stored").alias("stored"))
+        new = first.join(stored, "tweet_id", "left").where(F.col("stored").isNull() | (F.struct(*DELIVERY) < F.col("stored")))
+        scored = with_scores(new.drop("stored"), "text", lex).select(*INGESTED_COLUMNS, "hashtags", *DELIVERY)
         write_batch_partition(scored, f"{out}/tweets", batch_id)
     finally:
         batch.unpersist()
-    added = spark.read.parquet(f"{out}/tweets").where(F.col("batch_id") == batch_id)
-    hourly = added.groupBy(hour_start("created_at").alias("window_start")).agg(
-        F.count(F.lit(1)).alias("tweets"),
-        F.count("compound").alias("scored"),
-        *[F.sum(c).alias(f"sum_{c}") for c in ("neu", "pos", "neg", "compound")],
+    tweets = _stored(spark, out)
+    added = tweets.where(F.col("batch_id") == batch_id)
+    replaced = tweets.where(F.col("batch_id") < batch_id).join(added.select("tweet_id"), "tweet_id", "left_semi")
+    replaced = first_by(replaced, "tweet_id", [F.col(c) for c in DELIVERY])
+    changes = added.withColumn("change", F.lit(1)).unionByName(replaced.withColumn("change", F.lit(-1)))
+    changes = changes.withColumn("window_start", hour_start("created_at"))
+    hourly = changes.groupBy("window_start").agg(
+        F.sum("change").alias("tweets"),
+        F.sum(F.when(F.col("compound").isNotNull(), F.col("change"))).alias("scored"),
+        *[F.sum(F.col(c) * F.col("change")).alias(f"sum_{c}") for c in _SCORES],
     )
     write_batch_partition(hourly, f"{out}/hourly_increments", batch_id)
-    tags = added.select(hour_start("created_at").alias("window_start"), "tweet_id",
-                        F.explode(F.array_distinct("hashtags")).alias("hashtag"))
-    counts = tags.groupBy("window_start", "hashtag").agg(F.count(F.lit(1)).alias("tweets"))
+    tags = changes.select("window_start", "change", F.explode(F.array_distinct("hashtags")).alias("hashtag"))
+    counts = tags.groupBy("window_start", "hashtag").agg(F.sum("change").alias("tweets"))
     write_batch_partition(counts, f"{out}/hashtag_increments", batch_id)
 
 
+def _stored(spark: SparkSession, out: str) -> DataFrame:
+    """Stored deliveries of all micro-batches; a tweet has several where an earlier delivery came later."""
+    return read_table_or_empty(spark, f"{out}/tweets", STORED_SCHEMA)
+
+
 def ingested_tweets(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/tweets").select(*INGESTED_COLUMNS)
+    """Each tweet as its earliest delivery has it."""
+    return first_by(_stored(spark, out), "tweet_id", [F.col(c) for c in DELIVERY]).select(*INGESTED_COLUMNS)
 
 
 def quarantined(spark: SparkSession, out: str) -> DataFrame:
@@ -113,15 +133,15 @@ def hourly_sentiment(spark: SparkSession, out: str) -> DataFrame:
     inc = spark.read.parquet(f"{out}/hourly_increments")
     agg = inc.groupBy("window_start").agg(
         F.sum("tweets").alias("tweets"), F.sum("scored").alias("scored"),
-        *[F.sum(f"sum_{c}").alias(f"sum_{c}") for c in ("neu", "pos", "neg", "compound")])
+        *[F.sum(f"sum_{c}").alias(f"sum_{c}") for c in _SCORES]).where("tweets > 0")
     names = {"neu": "average_neutral_score", "pos": "average_positive_score", "neg": "average_negative_score",
              "compound": "average_compound_score"}
     return agg.select(
         "window_start", F.col("tweets").cast("bigint").alias("tweets"),
-        *[(F.col(f"sum_{c}") / F.col("scored")).alias(n) for c, n in names.items()])
+        *[F.try_divide(f"sum_{c}", "scored").alias(n) for c, n in names.items()])
 
 
 def hashtag_counts(spark: SparkSession, out: str) -> DataFrame:
     """Distinct tweets per hashtag per hour of posting, summed from the per-batch increments."""
     inc = spark.read.parquet(f"{out}/hashtag_increments")
-    return inc.groupBy("window_start", "hashtag").agg(F.sum("tweets").cast("bigint").alias("tweets"))
+    return inc.groupBy("window_start", "hashtag").agg(F.sum("tweets").cast("bigint").alias("tweets")).where("tweets > 0")

@@ -6,7 +6,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from moodtick.operators.social import final_tweets
+from moodtick.operators.social import final_tweets, tweet_hashtags
 from moodtick.plans import loads
 from moodtick.sources import lake
 from moodtick.sources.lexicons import Lexicons
@@ -216,3 +216,10 @@ def test_landed_csv_keeps_texts_that_look_like_null_marks(spark):
     lake.write_hourly_csv(df, folder, "at")
     for back in (lake.read_hourly_csv(spark, folder, df.schema), lake.read_staged_csv(spark, folder, df.schema)):
         assert [r["x"] for r in back.orderBy("i").collect()] == texts
+
+
+def test_a_row_with_text_goes_before_one_without_at_the_same_fetch(spark):
+    rows = [("1", None, t(9), "7", "web", "en", metrics(1), None, *tags("none"), t(10)),
+            ("1", "text", t(9), "7", "web", "en", metrics(1), None, *tags("some"), t(10))]
+    got = tweet_hashtags(spark.createDataFrame(rows, TWEET_SCHEMA)).collect()
+    assert [tuple(r) for r in got] == [("1", "some")]

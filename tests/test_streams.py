@@ -87,6 +87,26 @@ def test_ingest_appends_each_tweet_once(spark, topic):
     assert reasons == ["empty", "malformed", "no_id"]
 
 
+def test_an_earlier_delivery_that_comes_later_takes_the_place_of_the_stored_one(spark):
+    out = tempfile.mkdtemp(prefix="moodtick-stream-", dir="/tmp")
+    lex = Lexicons.from_pairs(spark, {"good": 2.0, "bad": -2.0}, {})
+    # Made-up deliveries of one tweet, edited in between, in three micro-batches; the first has no tweet.
+    batches = [[(0, 0, "crypto_raw", dt.datetime(2024, 1, 1, 10, 0), "")],
+               [msg(0, 2, 9, "a", text="bad", tags=("eth",)), msg(0, 3, 9, "b", tags=("eth",))],
+               [msg(0, 1, 5, "a", text="good", created="2024-01-01T09:00:00.000Z", tags=("BTC",))],
+               [msg(0, 4, 7, "a", text="bad", tags=("eth",))]]
+    for batch_id, rows in enumerate(batches):
+        for _ in range(2):  # each micro-batch is replayed once
+            tweet_streams.ingest_batch(spark.createDataFrame(rows, SCHEMA), batch_id, out, lex)
+    rows = {r["tweet_id"]: r["text"] for r in tweet_streams.ingested_tweets(spark, out).collect()}
+    assert rows == {"a": "good", "b": "good"}
+    hourly = {r["window_start"].hour: (r["tweets"], r["average_compound_score"] > 0)
+              for r in tweet_streams.hourly_sentiment(spark, out).collect()}
+    assert hourly == {9: (1, True), 10: (1, True)}
+    tags = {r["hashtag"]: r["tweets"] for r in tweet_streams.hashtag_counts(spark, out).collect()}
+    assert tags == {"BTC": 1, "eth": 1}
+
+
 def test_forwarding_is_exactly_once(spark, topic):
     land, stream = topic
     work = tempfile.mkdtemp(prefix="moodtick-stream-", dir="/tmp")
