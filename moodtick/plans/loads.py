@@ -333,6 +333,7 @@ SOURCES = {
 def _pending(spark: SparkSession, wh: Warehouse, source: str, raw: DataFrame, runs: list[int] | None = None,
              since: int | None = None) -> dict[int, str]:
     """Checksum of each run to load, in time order. The driver holds a few values for each hour, never rows."""
+    wanted = None if runs is None else set(runs)
     seen = raw.where("fetched_at is not null")
     if since is not None:
         seen = seen.where(F.col("fetched_at") >= F.timestamp_seconds(F.lit(since)))
@@ -341,7 +342,7 @@ def _pending(spark: SparkSession, wh: Warehouse, source: str, raw: DataFrame, ru
 
     live = committed(spark, wh, source).select(F.unix_seconds("run_hour").alias("run"), "checksum", "load_batch")
     changed = {r["run"]: r["checksum"] for r in sums.join(live, ["run", "checksum"], "left_anti").collect()
-               if runs is None or r["run"] in runs}
+               if wanted is None or r["run"] in wanted}
     first_run = F.min("run").over(Window.partitionBy("load_batch"))
     batch_start = {r["run"]: r["first"] for r in live.select("run", first_run.alias("first")).collect()}
     log = lake.read_table_or_empty(spark, wh.path(COMMIT_LOG), COMMIT_SCHEMA).where(F.col("source") == source)
