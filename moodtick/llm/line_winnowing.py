@@ -1,29 +1,28 @@
 """Removal of passages that an earlier document, or an earlier part of the same one, already has.
 
-Lines are hashed, and winnowing picks some runs of lines of each document as
-fingerprints: of the runs within any stretch of ``min_words`` words, the one
-with the least hash.  Equal stretches pick equal runs, so every passage that is
-repeated line by line over so many words shares a fingerprint with its earlier
-copy.  From there the match is extended line by line both ways.
-
-The earliest place with a run may share little more than the run itself, while a
-later one has the whole passage.  So the stretches of ``min_words`` words that
-begin and end with the run are fingerprints too, each with its own earliest place.
+A passage is a run of whole lines with ``min_words`` words or more.  Each line of
+it lies in a stretch that is just long enough: one that begins at some line and
+ends as soon as it has the words, or one that ends at some line and begins as late
+as it can.  So lines go exactly if such a stretch of theirs has an earlier place.
+
+Winnowing keeps most stretches out of that comparison.  Each has a shorter run of
+lines within it that stands for it, the one with the least hash.  Equal stretches
+have equal runs, so only stretches whose run occurs at several places are compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodtick.llm.storage import new_folder, settle
 
-PLACE = "id long, version long, at int, place int, fingerprints array<long>, hashes array<long>, words array<int>, numbers array<int>"
+RUN = "id long, version long, at int, run long, stretches array<long>, first_lines array<int>, last_lines array<int>"
 
 
 def line_hashes(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -39,20 +38,23 @@ def line_hashes(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.array(hashes, np.uint64).view(np.int64), np.array(words, np.int64), np.array(numbers, np.int64)
 
 
-def winnowed(hashes: np.ndarray, words: np.ndarray, min_words: int) -> list[tuple[int, int]]:
-    """``(start, stop)`` of the chosen runs of lines, each of at least half of ``min_words`` words."""
+def winnowed(hashes: np.ndarray, words: np.ndarray, min_words: int) -> tuple[list[int], list[int]]:
+    """Hashes of the runs of half of ``min_words`` words from each line on, and the run that stands for each stretch.
+
+    The stretches begin at each line in turn, as long as ``min_words`` words follow.
+    """
     from xxhash import xxh64_intdigest
 
     before = np.concatenate([[0], np.cumsum(words)])
     starts = before[:-1]
     run_ends = np.searchsorted(before, starts + -(-min_words // 2)).tolist()
     window_ends = np.searchsorted(before, starts + min_words).tolist()
-    count, chosen, prints = len(words), set(), []
+    count, chosen, prints = len(words), [], []
     for start, stop in enumerate(run_ends):
         if stop > count:
             break
         prints.append(xxh64_intdigest(hashes[start:stop].tobytes()))
-    best, last = -1, -1  # the window's last run, and the run with the least hash so far
+    best, last = -1, -1  # the run with the least hash so far, and the window's last run
     for start, stop in enumerate(window_ends):
         if stop > count:
             break
@@ -62,32 +64,18 @@ def winnowed(hashes: np.ndarray, words: np.ndarray, min_words: int) -> list[tupl
             last += 1
             if prints[last] <= prints[best]:
                 best = last
-        chosen.add(best)
+        chosen.append(best)
         if best == start and last > start:  # the next window starts behind it
             best = min(range(start + 1, last + 1), key=lambda i: (prints[i], -i))
-    return [(i, run_ends[i]) for i in sorted(chosen)]
-
-
-def fingerprints(hashes: np.ndarray, before: np.ndarray, start: int, stop: int, min_words: int) -> np.ndarray:
-    """Hashes of a run and of the stretches of ``min_words`` words that begin and end with it, if there are any."""
-    from xxhash import xxh64_intdigest
-
-    stretches = {(start, stop, 0)}
-    if (end := int(np.searchsorted(before, before[start] + min_words))) < len(before):
-        stretches.add((start, end, 1))
-    if before[stop] >= min_words:
-        stretches.add((int(np.searchsorted(before, before[stop] - min_words, side="right")) - 1, stop, 2))
-    return np.array([xxh64_intdigest(hashes[a:b].tobytes(), side) for a, b, side in sorted(stretches)], np.uint64).view(np.int64)
+    return prints, chosen
 
 
-def matching_lines(a: np.ndarray, b: np.ndarray, i: int, j: int) -> tuple[int, int]:
-    """How far two lists of line hashes agree around places ``i`` and ``j``: the range in the first list."""
-    n = min(i, j)
-    unlike = np.flatnonzero(a[i - n:i] != b[j - n:j])
-    start = i - n + (int(unlike[-1]) + 1 if len(unlike) else 0)
-    n = min(len(a) - i, len(b) - j)
-    unlike = np.flatnonzero(a[i:i + n] != b[j:j + n])
-    return start, i + (int(unlike[0]) if len(unlike) else n)
+def stretches(words: np.ndarray, min_words: int) -> list[tuple[int, int]]:
+    """``(start, stop)`` of all runs of lines that have ``min_words`` words, but not without their first or not without their last line."""
+    before = np.concatenate([[0], np.cumsum(words)])
+    ends = np.searchsorted(before, before[:-1] + min_words)
+    starts = np.searchsorted(before, before[1:] - min_words, side="right") - 1
+    return sorted({(i, j) for i, j in enumerate(ends.tolist()) if j < len(before)} | {(i, j) for j, i in enumerate(starts.tolist(), 1) if i >= 0})
 
 
 def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 50) -> DataFrame:
@@ -101,62 +89,50 @@ def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text", min_w
         F.col(key).cast("long").alias("id"), F.xxhash64(text).alias("version"), F.col(text).cast("string").alias("text"))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from xxhash import xxh64_intdigest
+
         for batch in batches:
             out = []
             for id_, version, text_ in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 hashes, words, numbers = line_hashes(text_.as_py())
-                before = np.concatenate([[0], np.cumsum(words)])
-                for start, stop in winnowed(hashes, words, min_words):
-                    prints = fingerprints(hashes, before, start, stop, min_words)
-                    # Lines around the run as far as the runs next to it are sure to begin.
-                    lo = max(0, int(np.searchsorted(before, before[start] - min_words, side="right")) - 1)
-                    hi = min(len(words), int(np.searchsorted(before, before[stop] + min_words)))
-                    out.append((id_, version, int(numbers[start]), start - lo, prints,
-                                hashes[lo:hi], words[lo:hi], numbers[lo:hi]))
-                    if len(out) >= 4096:
-                        yield _batch(out)
-                        out = []
+                prints, chosen = winnowed(hashes, words, min_words)
+                lines, own = numbers.tolist(), {}
+                for start, stop in stretches(words, min_words):
+                    own.setdefault(chosen[start], []).append((xxh64_intdigest(hashes[start:stop].tobytes()), lines[start], lines[stop - 1]))
+                out += [(id_, version, lines[run], prints[run], *zip(*found)) for run, found in own.items()]
+                if len(out) >= 4096:
+                    yield _batch(out)
+                    out = []
             if out:
                 yield _batch(out)
 
-    places = settle(rows.mapInArrow(pick, PLACE), f"{folder}/places")
-    keys = places.select(F.struct("id", "version", "at").alias("own"), F.explode("fingerprints").alias("fingerprint"))
-    first = keys.groupBy("fingerprint").agg(F.min("own").alias("earliest"), F.max("own").alias("latest"))
-    first = settle(first.where("earliest != latest").select("fingerprint", "earliest"), f"{folder}/earliest")
-    pairs = settle(keys.join(first, "fingerprint").where("own != earliest").select("own", "earliest").distinct(), f"{folder}/pairs")
-    place = F.struct("id", "version", "at")
-    earlier = places.select(place.alias("earliest"), F.col("place").alias("place2"), F.col("hashes").alias("hashes2"))
-    own = places.select(place.alias("own"), "place", "hashes", "words", "numbers")
-    later = pairs.join(earlier.dropDuplicates(["earliest"]), "earliest").join(own.dropDuplicates(["own"]), "own")
-    later = later.select("own.id", "own.version", "place", "hashes", "words", "numbers", "place2", "hashes2")
-
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = {c: (batch.column(c).flatten().to_numpy(), np.cumsum([0, *pc.list_value_length(batch.column(c)).to_pylist()]))
-                     for c in ("hashes", "words", "numbers", "hashes2")}
-            places_, others = batch.column("place").to_pylist(), batch.column("place2").to_pylist()
-            found = []
-            for row, (i, j) in enumerate(zip(places_, others)):
-                a, words, numbers, b = (flat[ends[row]:ends[row + 1]] for flat, ends in lists.values())
-                start, stop = matching_lines(a, b, i, j)
-                if words[start:stop].sum() >= min_words:
-                    found.append((row, numbers[start], numbers[stop - 1]))
-            taken = np.array(found, np.int32).reshape(-1, 3)
-            kept = batch.take(pa.array(taken[:, 0]))
-            yield pa.RecordBatch.from_arrays([kept.column("id"), kept.column("version"), pa.array(taken[:, 1]), pa.array(taken[:, 2])],
-                                             ["id", "version", "first_line", "last_line"])
-
-    return later.mapInArrow(extend, "id long, version long, first_line int, last_line int")
+    runs = settle(rows.mapInArrow(pick, RUN), f"{folder}/runs")
+    # What occurs several times is written before the joins with it, as Spark then splits the rows of a very common run or stretch.
+    several = settle(_earliest(runs.select("run", F.struct("id", "version", "at").alias("own")), "run").select("run"), f"{folder}/several")
+    zipped = F.explode(F.arrays_zip("stretches", "first_lines", "last_lines")).alias("stretch")
+    found = runs.join(several, "run").select("id", "version", zipped).select(
+        F.col("stretch.stretches").alias("stretch"), F.struct("id", "version", F.col("stretch.first_lines").alias("first_line")).alias("own"),
+        F.col("stretch.last_lines").alias("last_line"))
+    found = settle(found, f"{folder}/stretches")
+    earliest = settle(_earliest(found, "stretch"), f"{folder}/earliest")
+    return found.join(earliest, "stretch").where("own != earliest").select("own.*", "last_line")
+
+
+def _earliest(places: DataFrame, what: str) -> DataFrame:
+    """The least ``own`` of each value that has several."""
+    return places.groupBy(what).agg(F.min("own").alias("earliest"), F.max("own").alias("latest")).where("earliest != latest").drop("latest")
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    columns = list(zip(*rows))
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
-    arrays = [pa.array(c, kind) for c, kind in zip(columns, kinds)]
-    for lists, kind in zip(columns[4:], (np.int64, np.int64, np.int32, np.int32)):
-        ends = np.cumsum([0, *map(len, lists)]).astype(np.int32)
-        arrays.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(lists).astype(kind))))
-    return pa.RecordBatch.from_arrays(arrays, ["id", "version", "at", "place", "fingerprints", "hashes", "words", "numbers"])
+    ids, versions, places, runs, *lists = zip(*rows)
+    hashes = lambda values: pa.array(np.array(values, np.uint64).view(np.int64))
+    ends = pa.array(np.cumsum([0, *map(len, lists[0])]), pa.int32())
+    flat = [list(chain.from_iterable(column)) for column in lists]
+    arrays = [hashes(flat[0]), pa.array(flat[1], pa.int32()), pa.array(flat[2], pa.int32())]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(ids, pa.int64()), pa.array(versions, pa.int64()), pa.array(places, pa.int32()), hashes(runs),
+         *[pa.ListArray.from_arrays(ends, values) for values in arrays]],
+        ["id", "version", "at", "run", "stretches", "first_lines", "last_lines"])
 
 
 def drop_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 50) -> DataFrame:

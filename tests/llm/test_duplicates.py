@@ -6,6 +6,7 @@ from moodtick.llm.components import connected_components
 from moodtick.llm.line_winnowing import drop_repeated_lines
 from moodtick.llm.simhash import drop_near_duplicates, fingerprint, fingerprint_links, near_duplicate_groups
 from moodtick.llm.subspace_join import near_duplicate_vectors
+from tests.llm.conftest import prose
 
 
 def smallest_reachable(n, linked):
@@ -71,3 +72,26 @@ def test_later_passages_go_and_first_ones_stay(documents):
     assert after[5] == "" and after[8] == "A new start\nshort end" and after[10] == "A last line"
     assert all(after[i] == before[i] for i in before if i not in (5, 8, 10))
     assert drop_repeated_lines(documents.where("false")).count() == 0
+
+
+def test_passages_go_whatever_else_their_lines_occur_in(spark):
+    """Made-up lines, a few of them very frequent, against every stretch of 50 words compared with all earlier ones."""
+    rng = np.random.default_rng(4)
+    lines = [prose(500 + i, n) for i, n in enumerate([15, 30, 15, 8, 22, 41, 3, 55, 12, 27])]
+    frequent = [[prose(600 + i, 20), lines[1], prose(700 + i, 20)] for i in range(20)]
+    passages = [[prose(800 + i, 9), *lines[:3], prose(900 + i, 9)] for i in range(3)]
+    mixed = [[lines[i] for i in rng.integers(0, len(lines), 12)] for _ in range(40)]
+    texts, seen, expected = frequent + passages + mixed, set(), []
+    for text in texts:
+        gone = set()
+        for i in range(len(text)):
+            for j in range(i + 1, len(text) + 1):
+                if len(" ".join(text[i:j]).split()) >= 50:
+                    if tuple(text[i:j]) in seen:
+                        gone |= set(range(i, j))
+                    seen.add(tuple(text[i:j]))
+        expected.append("\n".join(line for i, line in enumerate(text) if i not in gone))
+    rows = [(i, "\n".join(text)) for i, text in enumerate(texts)]
+    found = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert expected[21] == "\n".join([passages[1][0], passages[1][-1]])
+    assert [r.text for r in found] == expected
