@@ -6,9 +6,12 @@ unknown words share one probability, the share of words seen once.
 
 The first level of the trie is the vocabulary.  The second holds, for each word,
 the words seen behind it and their quantised probabilities.  Both lie in files
-of bounded size, split by hash and memory-mapped where they are used: texts are
-looked up in the first level as they are read, and their word pairs travel to
-the part of the second level that can answer them.
+of bounded size, split by hash and memory-mapped where they are used.  Word pairs
+are counted where the texts are, and only distinct pairs travel to build the
+second level.  Texts are looked up in the first level as they are read, and their
+word pairs travel to tasks that look them up in one part of the second level.  A
+very common pair is dealt to several such tasks, and none holds more than a block
+of pairs at once.
 """
 
 from __future__ import annotations
@@ -34,9 +37,12 @@ PRIOR = 200.0
 #: Steps of a stored log10 probability.
 STEPS = 4096
 END = np.uint64(1)
-#: What travels to a part: pairs of word ids, and for each text there its number of pairs, its number and whether it is learned.
-BLOBS = ("contexts", "words", "lengths", "numbers", "learned")
+#: What travels to a lookup: pairs of word ids, and for each text there its number of pairs and its number.
+BLOBS = ("contexts", "words", "lengths", "numbers")
 SEED = 11
+#: Pairs that travel together at most, and bytes of word ids looked up at once, or little more.
+MOST_PAIRS = 1 << 16
+BLOCK_BYTES = 4 << 20
 
 
 def hashed_words(texts: pa.Array, lower: bool = True, with_words: bool = False) -> tuple:
@@ -160,7 +166,7 @@ def score_texts(df: DataFrame, training: str, key: str = "doc_id", text: str = "
                      F.coalesce(F.expr(training), F.lit(False)).alias("trained"))
     kinds = {"number": "long", "id": rows.schema["id"].dataType.simpleString().replace("bigint", "long"), "trained": "boolean",
              "n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
-    travelling = {**{k: v for k, v in kinds.items() if k != "score"}, "part": "long", **dict.fromkeys(BLOBS, "binary")}
+    travelling = {**{k: v for k, v in kinds.items() if k != "score"}, "part": "long", "piece": "long", **dict.fromkeys(BLOBS, "binary")}
     parts = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,30 +196,50 @@ def score_texts(df: DataFrame, training: str, key: str = "doc_id", text: str = "
     tokens, singles = sum(f.tokens for f in files), sum(f.singles for f in files)
     level = folder, [(f.part, f.file, f.size) for f in files], parts, tokens, singles
 
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = Vocabulary(*level)
+        for batch in batches:
+            for _, _, own in slices(batch.column("text")):
+                hashes, codes, ends = hashed_words(own)
+                pairs, counts = np.unique(_joined(*_neighbours(vocabulary, vocabulary.find(hashes)[0][codes], ends)), return_counts=True)
+                for pieces in _dealt(part_of(pairs, parts), {"pairs": pairs, "counts": counts.astype("<u4")}):
+                    yield _batch({"part": "long", "pairs": "binary", "counts": "binary"}, 1, pieces)
+
+    def keep_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = Vocabulary(*level)
+        for pairs, counts in _gathered(batches, ("pairs", "counts")):
+            pairs, place = np.unique(np.concatenate([np.frombuffer(p, "<u8") for p in pairs]), return_inverse=True)
+            seen = np.bincount(place, np.concatenate([np.frombuffer(c, "<u4") for c in counts]))
+            contexts, words = _parted(pairs)
+            prior, whole = _prior(vocabulary, contexts, words)
+            fs, path = file_system(folder)
+            name = f"pairs-{uuid.uuid4().hex}"
+            write_new(fs, f"{path}/{name}", [p.tobytes() for p in PairTrie.build(
+                contexts, words, np.log10((seen + prior) / whole), vocabulary.size + 1)])
+            yield pa.RecordBatch.from_pylist([{"part": int(part_of(pairs[:1], parts)[0]), "file": name}])
+
+    counted = rows.where("trained").select("text").mapInArrow(count_pairs, "part long, pairs binary, counts binary")
+    tries = {f.part: f.file for f in settle(counted.repartition("part").sortWithinPartitions("part").mapInArrow(
+        keep_pairs, "part long, file string"), f"{folder}/pairs").collect()}
+
     def pair_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(*level)
-        end = vocabulary.find(np.array([END]))[0][0]
         for batch in batches:
             for start, stop, texts in slices(batch.column("text")):
                 part = batch.slice(start, stop - start)
                 hashes, codes, ends = hashed_words(texts)
                 ids, counts = vocabulary.find(hashes)
                 known, lengths = (counts > 0)[codes], np.diff(ends, prepend=0)
-                base = np.log10((counts + 1) / (tokens + vocabulary.size + 1))[codes]
-                words, first = ids[codes], ends - lengths
-                before = np.roll(words, 1)
-                before[first] = end
+                base, first = np.log10((counts + 1) / (tokens + vocabulary.size + 1))[codes], ends - lengths
                 yield _batch(travelling, len(part), {
                     "number": part.column("number"), "id": part.column("id"), "trained": part.column("trained"), "n_tokens": lengths,
                     "n_known": np.add.reduceat(known.astype(np.int64), first), "base_score": np.add.reduceat(base, first),
-                    "part": -1 - np.arange(len(part)) % parts})
-                target = part_of((before * (vocabulary.size + 1) + words).astype(np.uint64), parts)
-                row = np.repeat(np.arange(len(part)), lengths)
-                numbers, trained = part.column("number").to_numpy(), part.column("trained").to_numpy(zero_copy_only=False)
-                for pieces in _dealt(target, {"contexts": before.astype("<u4"), "words": words.astype("<u4"), "rows": row}):
-                    own = np.bincount(np.frombuffer(pieces.pop("rows")[0], np.int64), minlength=len(part)).astype("<u4")
-                    has = own > 0
-                    pieces |= {"lengths": [own[has].tobytes()], "numbers": [numbers[has].tobytes()], "learned": [trained[has].tobytes()]}
+                    "part": np.full(len(part), -1), "piece": np.arange(len(part))})
+                before, words = _neighbours(vocabulary, ids[codes], ends)
+                row, numbers = np.repeat(np.arange(len(part)), lengths), part.column("number").to_numpy()
+                for pieces in dealt_pairs(before, words, row, parts):
+                    texts_, own = np.unique(np.frombuffer(pieces.pop("rows")[0], np.int64), return_counts=True)
+                    pieces |= {"lengths": [own.astype("<u4").tobytes()], "numbers": [numbers[texts_].tobytes()]}
                     yield _batch(travelling, 1, pieces)
 
     def score_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,21 +252,18 @@ def score_texts(df: DataFrame, training: str, key: str = "doc_id", text: str = "
                 yield batch.filter(pc.invert(texts))
 
         done: list[pa.RecordBatch] = []
-        for columns in _gathered(pairs_only(), BLOBS):
-            contexts, words, lengths, numbers, learned = (
-                np.concatenate([np.frombuffer(b, kind) for b in column]) for column, kind in zip(columns, ("<u4", "<u4", "<u4", "<i8", "?")))
-            pairs, place = np.unique(contexts.astype(np.uint64) << np.uint64(32) | words, return_inverse=True)
-            seen = np.bincount(place, np.repeat(learned, lengths), minlength=len(pairs))
-            contexts, words = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(2**32 - 1)).astype(np.int64)
-            prior, whole = PRIOR * vocabulary.probability(vocabulary.counts(words)), vocabulary.counts(contexts) + PRIOR
-            scores, kept = np.log10(prior / whole), seen > 0
-            if kept.any():
-                exact = np.log10((seen + prior)[kept] / whole[kept])
-                fs, path = file_system(folder)
-                name = f"pairs-{uuid.uuid4().hex}"
-                write_new(fs, f"{path}/{name}", [p.tobytes() for p in PairTrie.build(
-                    contexts[kept], words[kept], exact, vocabulary.size + 1)])
-                found, known = PairTrie(_mapped(folder, name, "<u8")).find(contexts, words)
+        opened, trie = None, None
+        for columns in _gathered(pairs_only(), BLOBS, BLOCK_BYTES):
+            contexts, words, lengths, numbers = (
+                np.concatenate([np.frombuffer(b, kind) for b in column]) for column, kind in zip(columns, ("<u4", "<u4", "<u4", "<i8")))
+            pairs, place = np.unique(_joined(contexts, words), return_inverse=True)
+            contexts, words = _parted(pairs)
+            prior, whole = _prior(vocabulary, contexts, words)
+            scores = np.log10(prior / whole)
+            if name := tries.get(int(part_of(pairs[:1], parts)[0])):
+                if name != opened:
+                    opened, trie = name, PairTrie(_mapped(folder, name, "<u8"))
+                found, known = trie.find(contexts, words)
                 scores = np.where(known, found, scores)
             sums = np.add.reduceat(scores[place], np.cumsum(lengths, dtype=np.int64) - lengths)
             yield from _finished(done)
@@ -255,12 +278,42 @@ def score_texts(df: DataFrame, training: str, key: str = "doc_id", text: str = "
     # A row's number stands for it on the way; it depends on the files alone.
     numbered = rows.withColumn("number", F.monotonically_increasing_id())
     paired = numbered.mapInArrow(pair_words, _ddl(travelling))
-    scored = paired.repartition("part").sortWithinPartitions("part").mapInArrow(score_pairs, _ddl(kinds))
+    scored = paired.repartition("part", "piece").sortWithinPartitions("part").mapInArrow(score_pairs, _ddl(kinds))
     return scored.groupBy("number").agg(
         F.max("id").alias(key), F.max("trained").alias("trained"), F.max("n_tokens").alias("n_tokens"), F.max("n_known").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"), F.max("base_score").alias("base_score"), F.sum("score").alias("score")).drop("number")
 
 
+def _neighbours(vocabulary: Vocabulary, words: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word before each word, and the words. The end mark stands before a text."""
+    before = np.roll(words, 1)
+    before[np.concatenate([[0], ends[:-1]])] = vocabulary.find(np.array([END]))[0][0]
+    return before, words
+
+
+def _joined(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return contexts.astype(np.uint64) << np.uint64(32) | words.astype(np.uint64)
+
+
+def _parted(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(2**32 - 1)).astype(np.int64)
+
+
+def _prior(vocabulary: Vocabulary, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Prior count of each pair, and the count of its context with the prior's weight."""
+    return PRIOR * vocabulary.probability(vocabulary.counts(words)), vocabulary.counts(contexts) + PRIOR
+
+
+def dealt_pairs(contexts: np.ndarray, words: np.ndarray, rows: np.ndarray, parts: int) -> Iterator[dict[str, list]]:
+    """Word pairs by the part that knows them, in numbered pieces of at most twice an even share.
+
+    Each piece may go to a task of its own, so a very common pair fills none.
+    """
+    most = min(MOST_PAIRS, max(64, 2 * len(words) // parts))
+    columns = {"contexts": contexts.astype("<u4"), "words": words.astype("<u4"), "rows": rows}
+    return _dealt(part_of(_joined(contexts, words), parts), columns, most)
+
+
 def _ddl(kinds: dict[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in kinds.items())
 
@@ -272,26 +325,28 @@ def _batch(kinds: dict[str, str], size: int, columns: dict) -> pa.RecordBatch:
                                        else columns.get(name, pa.nulls(size, types[kind])) for name, kind in kinds.items()], list(kinds))
 
 
-def _dealt(part: np.ndarray, columns: dict[str, np.ndarray]) -> Iterator[dict[str, list]]:
-    """The values of each part, in their order, as bytes."""
+def _dealt(part: np.ndarray, columns: dict[str, np.ndarray], most: int | None = None) -> Iterator[dict[str, list]]:
+    """The values of each part, in their order, as bytes, in pieces of ``most`` values."""
     order = np.argsort(part.astype(np.uint16) if part.max(initial=0) < 65_536 else part, kind="stable")
     cuts = np.concatenate([[0], np.flatnonzero(np.diff(part[order])) + 1, [len(part)]])
     columns = {name: values[order] for name, values in columns.items()}
-    for start, stop in zip(cuts, cuts[1:]):
-        if start < stop:
-            yield {"part": [int(part[order[start]])], **{n: [v[start:stop].tobytes()] for n, v in columns.items()}}
+    for start, stop in zip(cuts.tolist(), cuts[1:].tolist()):
+        for piece, at in enumerate(range(start, stop, most or max(1, stop - start))):
+            end = min(stop, at + most) if most else stop
+            yield {"part": [int(part[order[at]])], "piece": [piece], **{n: [v[at:end].tobytes()] for n, v in columns.items()}}
 
 
-def _gathered(batches: Iterator[pa.RecordBatch], names: tuple[str, ...]) -> Iterator[list[list[pa.Buffer]]]:
-    """For each part, in batches sorted by it, all its byte strings of each column."""
-    part, held = None, [[] for _ in names]
+def _gathered(batches: Iterator[pa.RecordBatch], names: tuple[str, ...], limit: float = float("inf")) -> Iterator[list[list[pa.Buffer]]]:
+    """For each part, in batches sorted by it, all its byte strings of each column, or those that reach ``limit`` bytes in the first."""
+    part, held, size = None, [[] for _ in names], 0
     for batch in batches:
         for i, own in enumerate(batch.column("part").to_pylist()):
-            if own != part and held[0]:
+            if held[0] and (own != part or size >= limit):
                 yield held
-                held = [[] for _ in names]
+                held, size = [[] for _ in names], 0
             part = own
             for column, name in zip(held, names):
                 column.append(batch.column(name)[i].as_buffer())
+            size += held[0][-1].size
     if held[0]:
         yield held

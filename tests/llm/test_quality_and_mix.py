@@ -40,6 +40,19 @@ def test_scores_equal_a_direct_bigram_model(documents):
         assert r.score == pytest.approx(direct, abs=2e-4 * len(words))
 
 
+def test_a_very_common_pair_is_spread_over_lookups(spark, monkeypatch):
+    words = np.where(np.arange(40_000) % 4 < 3, 7, np.arange(40_000))
+    pieces = list(ngram_scores.dealt_pairs(np.roll(words, 1), words, np.arange(40_000) // 100, 50))
+    assert max(len(p["words"][0]) // 4 for p in pieces) <= 2 * 40_000 / 50
+    assert sum(len(p["words"][0]) // 4 for p in pieces) == 40_000 and len({(*p["part"], *p["piece"]) for p in pieces}) == len(pieces)
+    rows = [(i, "the the the the " * 200 + prose(i, 50)) for i in range(40)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)
+    score = lambda: [r.score for r in ngram_scores.score_texts(texts, "doc_id % 4 != 0").orderBy("doc_id").collect()]
+    whole = score()
+    monkeypatch.setattr(ngram_scores, "PART_BYTES", 4000)
+    assert score() == pytest.approx(whole)
+
+
 def test_quality_rules_count_and_reject(spark):
     good = [(i, prose(i % 5, 200), 1) for i in range(40)]
     odd = [(100, None, 0), (101, "a b c d e a b c d e x <b>\nx\nx", 0), (102, "word " * 50, 0), (103, " ".join(f"q{i}###" for i in range(200)), 0)]
