@@ -36,6 +36,12 @@ def rotation(dimensions: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(7).standard_normal((dimensions, dimensions)))[0]
 
 
+def block_edges(dimensions: int) -> list[int]:
+    """Where blocks begin and end. None is empty, so there are fewer for very short vectors."""
+    blocks = min(BLOCKS, dimensions)
+    return [dimensions * i // blocks for i in range(blocks + 1)]
+
+
 def leaves(points: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
     """Rows in groups of ``LEAF`` at most, halved along the widest dimension each time."""
     if len(rows) <= LEAF:
@@ -55,7 +61,7 @@ def compare(a: np.ndarray, b: np.ndarray, same: bool, block: int, cosine: float)
     """Rows of linked pairs of two leaves for which ``block`` is the first block within its budget."""
     turn = rotation(a.shape[1])
     x, y = _unit(a) @ turn, _unit(b) @ turn
-    edges = [a.shape[1] * i // BLOCKS for i in range(BLOCKS + 1)]
+    edges = block_edges(a.shape[1])
     budgets = [(2 - 2 * cosine) * (hi - lo) / a.shape[1] + SLACK for lo, hi in zip(edges, edges[1:])]
     own = slice(edges[block], edges[block + 1])
     p, q = x[:, own], y[:, own]
@@ -112,10 +118,8 @@ def near_duplicate_vectors(df: DataFrame, key: str = "vec_id", vector: str = "em
             # Squares of very large or small components stay finite; powers of two change no digit.
             vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
             turned = _unit(vectors) @ rotation(size)
-            for block in range(BLOCKS):
-                lo, hi = size * block // BLOCKS, size * (block + 1) // BLOCKS
-                if lo == hi:
-                    continue
+            edges = block_edges(int(size))
+            for block, (lo, hi) in enumerate(zip(edges, edges[1:])):
                 points = turned[:, lo:hi]
                 for leaf in leaves(points, np.arange(len(mine))):
                     low, high = points[leaf].min(axis=0), points[leaf].max(axis=0)

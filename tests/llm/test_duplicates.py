@@ -6,7 +6,8 @@ from moodtick.llm.components import connected_components
 from moodtick.llm.line_winnowing import drop_repeated_lines
 from moodtick.llm.simhash import drop_near_duplicates, fingerprint, fingerprint_links, near_duplicate_groups
 from moodtick.llm.subspace_join import near_duplicate_vectors
-from tests.llm.conftest import prose
+
+from .conftest import prose
 
 
 def smallest_reachable(n, linked):
@@ -64,6 +65,12 @@ def test_vectors_link_exactly_from_the_cosine_on(spark):
     assert (found.kept == (found.vec_id == found.component_id)).all()
 
 
+def test_very_short_vectors_link(spark):
+    vectors = [[2.0], [0.5], [-1.0], [1.0, 2.0], [2.0, 4.1], [2.0, -1.0], [1.0, 0.0, 3.0], [1.1, 0.0, 3.0], [0.0, 1.0, 0.0]]
+    found = near_duplicate_vectors(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>"))
+    assert [r.component_id for r in found.orderBy("vec_id").collect()] == [0, 0, 2, 3, 3, 5, 6, 6, 8]
+
+
 def test_later_passages_go_and_first_ones_stay(documents):
     before = {r.doc_id: r.text for r in documents.collect()}
     result = drop_repeated_lines(documents)
