@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 15
 #: Added to each bucket's count.
 SMOOTHING = 1.0
-#: Trusted documents that are read at most; their keys are broadcast. Those with the least hashes are taken.
+#: Trusted documents that are counted as such, unless told otherwise.
 TRUSTED_DOCUMENTS = 50_000
 #: Mean log ratio, in natural logarithms, below which a document is rejected.
 THRESHOLD = -0.25
@@ -45,14 +45,17 @@ def _hashed(df: DataFrame, text: str) -> DataFrame:
     return df.withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w)))
 
 
-def log_ratios(df: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text") -> list[float]:
+def log_ratios(df: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text",
+               most_trusted: int = TRUSTED_DOCUMENTS) -> list[float]:
     """Log ratio of trusted to corpus probability for each bucket.
 
-    Counts cover every document; what comes back is one number a bucket,
-    whatever the size of the corpus.  Without trusted documents all are zero.
+    Corpus counts cover every document.  Trusted counts cover ``most_trusted``
+    documents at most, those whose keys have the least hashes, as their keys are
+    broadcast.  What comes back is one number a bucket, whatever the size of the
+    corpus.  Without trusted documents all are zero.
     """
     ids = trusted.select(F.col(key).alias("_trusted")).where("_trusted is not null").distinct()
-    ids = ids.orderBy(F.xxhash64("_trusted"), "_trusted").limit(TRUSTED_DOCUMENTS)
+    ids = ids.orderBy(F.xxhash64("_trusted"), "_trusted").limit(most_trusted)
     rows = _hashed(df.select(F.col(key).alias("_key"), F.col(text)), text).select("_key", _buckets("_hashes").alias("_buckets"))
     rows = rows.join(F.broadcast(ids), F.col("_key") == F.col("_trusted"), "left")
     # Outer, as Spark would otherwise filter by the buckets' number first, and compute them several times over for that.

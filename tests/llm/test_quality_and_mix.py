@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from moodtick.llm import entropy_balancing, extendible_shards, likelihood_rules, ngram_scores, weak_labels
 from moodtick.llm.elias_fano import EliasFano
@@ -66,6 +67,13 @@ def test_quality_rules_count_and_reject(spark):
     assert kept.columns == df.columns and sorted(r.doc_id for r in kept.collect()) == list(range(40))
 
 
+def test_trusted_documents_are_counted_up_to_the_bound(spark):
+    df = spark.createDataFrame([(i, prose(i, 60)) for i in range(6)], "doc_id long, text string")
+    first = df.orderBy(F.xxhash64("doc_id")).limit(2)
+    bounded = likelihood_rules.log_ratios(df, df, most_trusted=2)
+    assert bounded == likelihood_rules.log_ratios(df, first) != likelihood_rules.log_ratios(df, df)
+
+
 def test_classifier_learns_faults_from_rules_alone(spark):
     # Made-up texts: prose with stops, and the same prose with one fault each.
     text = lambda i: prose(i, 120).replace("7 ", ". ")
