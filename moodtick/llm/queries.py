@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtick.llm import (entropy_balancing, extendible_shards, likelihood_rules, line_winnowing, ngram_scores, packing, simhash,
+from moodtick.llm import (entropy_balancing, extendible_shards, likelihood_rules, line_winnowing, ngram_scores, packing, prefix_tokens, simhash,
                           subspace_join, token_index, weak_labels)
 from moodtick.llm.storage import new_folder
 from moodtick.llm.tokens import default_tokenizer
@@ -58,6 +58,12 @@ def score_documents(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
+def encode_and_decode(spark: SparkSession, root: str) -> DataFrame:
+    """SentencePiece ids of each document, and the text read back from them, as digests."""
+    coded = prefix_tokens.encode_texts(read_table(spark, root, "documents"), prefix_tokens.default_model(), decoded=True)
+    return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def classify_documents(spark: SparkSession, root: str) -> DataFrame:
     """Chance that each document is good, by a scorer trained on weak labels, and whether it is kept."""
     return weak_labels.judge_quality(read_table(spark, root, "documents"))
