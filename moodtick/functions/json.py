@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -16,10 +16,15 @@ def json_field(value: Column | str, path: str, type_name: str) -> Column:
 
 
 def exact_json(text: Column) -> Column:
-    """The text as a variant; null unless it is exactly one JSON value, with no text behind it.
+    """The text as a variant; null unless it is exactly one JSON value, with nothing but white space around it.
 
-    The parser ignores what follows a value.  As the only element of an array, a
-    value with text behind it is an error, or becomes several elements.
+    The parser ignores what follows a value.  So the text becomes the first of two
+    elements of an array, and the second, a hash of the text, must be where it was
+    put: text behind the value would hide it or move it, and no text holds its own
+    hash.  Of repeated keys the last one counts.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    seal = F.xxhash64(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    whole = (F.try_variant_get(sealed, "$[1]", "bigint") == seal) & F.try_variant_get(sealed, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(sealed, "$[0]", "variant"))

@@ -10,16 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodtick.functions.json import exact_json
+from moodtick.sources.candles import candle_arrays
 
 
 def candle_errors(responses: DataFrame) -> DataFrame:
     """Responses whose payload is not a JSON array of arrays; an empty array is no error."""
-    rows = responses.withColumn("body", exact_json(F.col("payload")))
-    elements = F.try_variant_get("body", "$", "array<variant>")
-    candles = F.forall(elements, lambda e: F.schema_of_variant(e).startswith("ARRAY"))
+    rows = candle_arrays(responses)
     is_object = F.schema_of_variant("body").startswith("OBJECT")
     reason = (F.when(F.col("body").isNull(), "unparsable").when(is_object, "error_object")
-              .when(~F.coalesce(candles, F.lit(False)), "not_candles"))
+              .when(F.col("candles").isNull(), "not_candles"))
     return rows.withColumn("reason", reason).where("reason is not null").select(
         "attempt", "response_id", "symbol", F.date_trunc("hour", "fetched_at").alias("run_hour"), "reason",
         F.when(is_object, F.try_variant_get("body", "$.code", "bigint")).alias("error_code"),

@@ -10,7 +10,6 @@ from moodtick.functions.time import epoch_seconds_to_ts
 from moodtick.operators import quality, social
 from moodtick.plans import warehouse as wh
 from moodtick.sources import candles as candle_source
-from moodtick.sources import listings as listing_source
 from moodtick.sources import tables
 from moodtick.sources.tables import INPUT_TABLES
 
@@ -90,8 +89,3 @@ def key_report(spark: SparkSession, root: str) -> DataFrame:
         .unionByName(orphan("hashtags_tweet", wh.first_hashtags(spark, root), loaded, "tweet_id", False))
         .unionByName(orphan("tags_symbol", wh.final_coin_tags(spark, root), market, "symbol", True))
     )
-
-
-def listing_errors(spark: SparkSession, root: str) -> DataFrame:
-    """Listing responses that load nothing, with the reason."""
-    return listing_source.response_errors(wh.parsed_listings(spark, root))

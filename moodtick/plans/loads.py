@@ -37,7 +37,7 @@ from moodtick.schemas import flat_schema
 
 from moodtick.functions.time import hour_start
 from moodtick.operators import market as market_ops
-from moodtick.operators import quality, social
+from moodtick.operators import errors, quality, social
 from moodtick.operators.rows import first_by
 from moodtick.sources import candles as candle_source
 from moodtick.sources import lake
@@ -263,14 +263,14 @@ def _listing_batch(spark: SparkSession, wh: Warehouse, raw: DataFrame, batch: Ba
     rows = _batch_rows(raw, batch)
     landing = wh.path("landing", "listing_responses")
     lake.write_hourly_json(rows.select("response_id", "fetched_at", "json_data"), landing, "fetched_at")
-    parsed = listing_source.parse_responses(_read_run_json(spark, landing, batch.runs, RAW_RESPONSE_SCHEMA))
+    responses = _read_run_json(spark, landing, batch.runs, RAW_RESPONSE_SCHEMA)
+    _write_partition(errors.listing_errors(responses.withColumn("attempt", F.lit(1))), wh, "listing_errors", batch)
+    parsed = listing_source.parse_responses(responses)
     _write_partition(parsed, wh, "raw_listings", batch)
     parsed = read_final_uncommitted(spark, wh, "raw_listings", batch)
 
     n = F.coalesce(F.size(F.try_variant_get("json_data", "$.data", "array<variant>")), F.lit(0))
     failed = _gate(parsed, batch, weight=n)
-    errors = listing_source.response_errors(parsed)
-    _write_partition(errors, wh, "listing_errors", batch)
     good = parsed.where(~_in_runs("fetched_at", failed)) if failed else parsed
     _write_partition(listing_source.flatten_listings(good), wh, "final_market", batch)
     if interrupt == "after_final_market":
@@ -299,7 +299,7 @@ def _candle_batch(spark: SparkSession, wh: Warehouse, raw: DataFrame, batch: Bat
     lake.write_hourly_json(rows.select("response_id", "symbol", "interval", "fetched_at", "payload"), landing,
                            "fetched_at")
     responses = _read_run_json(spark, landing, batch.runs, RAW_CANDLE_SCHEMA)
-    _write_partition(candle_source.candle_errors(responses), wh, "candle_errors", batch)
+    _write_partition(errors.candle_errors(responses.withColumn("attempt", F.lit(1))), wh, "candle_errors", batch)
     candles = candle_source.read_candles(responses)
     failed = _gate(candle_source.candle_arrays(responses), batch,
                    weight=F.coalesce(F.size("candles"), F.lit(0)))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodtick.functions.json import exact_json
 from moodtick.functions.time import epoch_millis_to_ts
 
 # Names of the twelve positions of a candle array, in order.
@@ -26,12 +27,11 @@ CANDLE_COLUMNS = (
 
 
 def candle_arrays(raw: DataFrame) -> DataFrame:
-    """Payload as ``array<array<string>>`` (null for error objects and bad JSON).
-
-    The parser ignores text behind a value, so the payload is read as the only element of an array.
-    """
-    listed = F.from_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")), "array<array<array<string>>>")
-    return raw.withColumn("candles", F.when(F.size(listed) == 1, F.get(listed, 0)))
+    """``body``, the payload as a variant, and ``candles``, its arrays of text if it holds nothing else."""
+    rows = raw.withColumn("body", exact_json(F.col("payload")))
+    elements = F.try_variant_get("body", "$", "array<variant>")
+    only_arrays = F.forall(elements, lambda e: F.coalesce(F.startswith(F.schema_of_variant(e), F.lit("ARRAY")), F.lit(False)))
+    return rows.withColumn("candles", F.when(only_arrays, F.try_variant_get("body", "$", "array<array<string>>")))
 
 
 def read_candles(raw: DataFrame) -> DataFrame:
@@ -60,11 +60,3 @@ def read_candles(raw: DataFrame) -> DataFrame:
         num(10).alias("taker_buy_quote_asset"),
         (close_time < F.col("fetched_at")).alias("is_closed"),
     )
-
-
-def candle_errors(raw: DataFrame) -> DataFrame:
-    """Responses whose payload is not an array of candles."""
-    return candle_arrays(raw).where(F.col("candles").isNull()).select(
-        "response_id", "symbol", "fetched_at",
-        F.get_json_object("payload", "$.msg").alias("message"),
-    )

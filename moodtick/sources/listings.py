@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodtick.functions.json import exact_json
+
 # Quote fields of one currency, in the warehouse's column order.
 QUOTE_FIELDS = (
     "market_cap",
@@ -34,7 +36,7 @@ MARKET_COLUMNS = (
 
 def parse_responses(raw: DataFrame) -> DataFrame:
     """``response_id, fetched_at, json_data`` with ``json_data`` as a variant (null if unparsable)."""
-    return raw.select("response_id", "fetched_at", F.try_parse_json("json_data").alias("json_data"))
+    return raw.select("response_id", "fetched_at", exact_json(F.col("json_data")).alias("json_data"))
 
 
 def _data(v: Column) -> Column:
@@ -79,19 +81,3 @@ def listing_tags(parsed: DataFrame) -> DataFrame:
         F.try_variant_get(coin, "$.symbol", "string").alias("symbol"),
         F.explode(F.try_variant_get(coin, "$.tags", "array<string>")).alias("tags"),
     )
-
-
-def response_errors(parsed: DataFrame) -> DataFrame:
-    """Responses that load nothing, with the reason: unparsable or ``data`` not an array."""
-    v = F.col("json_data")
-    reason = (
-        F.when(v.isNull(), F.lit("unparsable"))
-        .when(F.try_variant_get(v, "$.data", "variant").isNull(), F.lit("no_data"))
-        .when(_data(v).isNull(), F.lit("data_not_array"))
-    )
-    return parsed.select(
-        "response_id", "fetched_at",
-        reason.alias("reason"),
-        F.try_variant_get(v, "$.status.error_code", "bigint").alias("error_code"),
-        F.try_variant_get(v, "$.status.error_message", "string").alias("error_message"),
-    ).where(F.col("reason").isNotNull())

@@ -4,9 +4,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from moodtick.functions.json import exact_json
 from moodtick.operators import errors
 from moodtick.plans import dashboard, errors as jobs
 from moodtick.sources.candles import read_candles
+from moodtick.sources.listings import flatten_listings, listing_tags, parse_responses
 from moodtick.sources.tables import tweet_messages
 from moodtick.streaming.messages import invalid_reason, read_table_stream
 
@@ -33,6 +35,26 @@ def test_listing_errors_look_at_coins_not_at_the_status(spark):
                      5: ("unparsable", None, None)}
 
 
+def test_only_one_whole_value_is_json(spark):
+    """Every reader takes a body only if nothing follows it, whatever brackets that text brings; repeated keys are fine."""
+    good = ['{"a": 1, "a": 2}', " [1, 2]\n", "null", "7", '"x"']
+    bad = ['{"a": 1} x', '{"a": 1}] junk', '{"a": 1}, 2] x', "[1] [2]", "1, 2", "1,2,3", "", "{'a': 1}", "[1", "1]"]
+    rows = spark.createDataFrame([(b,) for b in good + bad], "body string")
+    found = {r.body: r.json for r in rows.select("body", F.to_json(exact_json(F.col("body"))).alias("json")).collect()}
+    assert found == {**dict.fromkeys(bad), **dict(zip(good, ['{"a":2}', "[1,2]", "null", "7", '"x"']))}
+
+    tails = ["", "] tail", " <html>", ', {"code": 1}] x']
+    candles = spark.createDataFrame([(i, "BTCUSDT", AT, '[[1704067200000, "1"]]' + t) for i, t in enumerate(tails)],
+                                    "response_id long, symbol string, fetched_at timestamp, payload string")
+    assert [r.response_id for r in read_candles(candles).collect()] == [0]
+    listings = spark.createDataFrame([(i, AT, '{"data": [{"symbol": "BTC", "tags": ["pow"], "symbol": "BTC"}]}' + t) for i, t in enumerate(tails)],
+                                     "response_id long, fetched_at timestamp, json_data string")
+    parsed = parse_responses(listings)
+    assert [r.response_id for r in flatten_listings(parsed).collect()] == [r.response_id for r in listing_tags(parsed).collect()] == [0]
+    messages = spark.createDataFrame([('{"data": {"id": "1", "id": "2"}}' + t,) for t in tails], "payload string")
+    assert [r[0] for r in messages.select(invalid_reason(F.col("payload"))).collect()] == [None, "malformed", "malformed", "malformed"]
+
+
 def test_reports_cover_first_calls_and_retries(spark, small_root):
     for report in (jobs.candle_error_report, jobs.listing_error_report):
         rows = report(spark, small_root)
