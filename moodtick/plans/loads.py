@@ -9,17 +9,17 @@ and every batch goes through the same steps:
 2. **stage** by reading the landed files back with a fixed schema;
 3. **gate**: count staged rows per run; runs without rows are not promoted;
 4. **quarantine** rows breaking the not-null rules;
-5. **promote** with a keyed anti-join against the batches of earlier runs,
-   writing the batch's own partition (``load_batch``) of each final table;
+5. **promote** what the batch changes, into the batch's own partition
+   (``load_batch``) of each final table;
 6. **commit** the batch's runs to the commit log, with a checksum of their rows.
 
-A run whose rows equal its checksum is skipped.  One that is new, late or
-corrected is loaded, and so are the runs from its batch on, since a keyed append
-depends on all runs before it; a new batch hides every older one that reaches
-its first run.  The final tables therefore always equal one load of all runs in
-time order.  While such a load is under way, readers see the runs before it and
-those it has committed.  Batch numbers are never used twice, so what an
-interrupted batch wrote stays hidden.
+A run whose rows equal its checksum is skipped; one that is new, late or corrected
+is loaded, and no other.  The row of a key is the first-landed one.  Runs in time
+order append the keys that are new.  A late or corrected run decides its own keys
+again, from the staged rows of all runs in force, and lists the rows that are no
+longer the first in a ``_replaced`` table.  The final tables therefore always equal
+one load of all runs in time order, at a cost that follows the changed rows.
+Batch numbers are never used twice, so what an interrupted batch wrote stays hidden.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,7 +38,7 @@ from moodtick.schemas import flat_schema
 from moodtick.functions.time import hour_start
 from moodtick.operators import market as market_ops
 from moodtick.operators import errors, quality, social
-from moodtick.operators.rows import first_by
+from moodtick.operators.rows import descending_long, first_by
 from moodtick.sources import candles as candle_source
 from moodtick.sources import lake
 from moodtick.sources import listings as listing_source
@@ -51,6 +51,7 @@ STAGED_TWEET_SCHEMA = flat_schema(
     "tweet_id string, text string, clean_text string, created_at timestamp, source string, language string, "
     "retweets bigint, replies bigint, likes bigint, quote_count bigint, neu double, pos double, neg double, "
     "compound double, location string, latitude double, longitude double, hashtags string, fetched_at timestamp")
+LANDED_TWEET_SCHEMA = StructType([*STAGED_TWEET_SCHEMA.fields, *flat_schema("measured boolean").fields])
 STAGED_HASHTAG_SCHEMA = flat_schema("tweet_id string, hashtag string, fetched_at timestamp")
 # The post CSV keeps the historical column order (author first); it is read back by name.
 POST_CSV_COLUMNS = ("author", "created_utc", "reddit_post_id", "title", "neu", "pos", "neg", "compound",
@@ -63,8 +64,16 @@ RAW_RESPONSE_SCHEMA = flat_schema(
 RAW_CANDLE_SCHEMA = flat_schema(
     "response_id bigint, symbol string, interval string, fetched_at timestamp, payload string")
 
-FINAL_TABLES = ("final_tweets", "final_hashtags", "final_posts", "final_market", "final_coin_tags",
-                "candle_facts")
+#: Source and key of each final table; snapshot tables have no key and keep every row.
+TABLES = {
+    "final_tweets": ("tweets", ["tweet_id"]),
+    "final_hashtags": ("tweets", ["tweet_id"]),
+    "final_posts": ("forum_posts", ["reddit_post_id"]),
+    "final_market": ("listing_responses", []),
+    "final_coin_tags": ("listing_responses", []),
+    "candle_facts": ("candle_responses", ["symbol_code", "open_time"]),
+}
+FINAL_TABLES = tuple(TABLES)
 
 
 class InterruptedLoad(RuntimeError):
@@ -100,29 +109,91 @@ def run_of(ts: Column | str) -> Column:
 
 
 def committed(spark: SparkSession, wh: Warehouse, source: str | None = None) -> DataFrame:
-    """Log rows of the batches in force: those that no later batch reaches back to. One row a run."""
-    log = lake.read_table_or_empty(spark, wh.path(COMMIT_LOG), COMMIT_SCHEMA)
-    log = log if source is None else log.where(F.col("source") == source)
-    batches = log.groupBy("source", "load_batch").agg(F.min("run_hour").alias("first"), F.max("run_hour").alias("last"))
-    later = Window.partitionBy("source").orderBy(F.desc("load_batch")).rowsBetween(Window.unboundedPreceding, -1)
-    batches = batches.withColumn("replaced_from", F.min("first").over(later))
-    in_force = batches.where("replaced_from is null or replaced_from > last").select("source", "load_batch")
-    return log.join(in_force, ["source", "load_batch"], "left_semi")
-
+    """The log row in force for each run: that of its latest batch."""
+    log = _log(spark, wh, source)
+    return first_by(log, ["source", "run_hour"], [descending_long("load_batch")])
 
-def read_final(spark: SparkSession, wh: Warehouse, table: str, source: str, schema: str = "",
-               before: int | None = None) -> DataFrame:
-    """A final table restricted to the committed batches in force, or to those of them with only runs before one."""
-    rows = lake.read_table_or_empty(spark, wh.path(table), schema or "load_batch bigint")
-    batches = committed(spark, wh, source).groupBy("load_batch").agg(F.max(F.unix_seconds("run_hour")).alias("last"))
-    if before is not None:
-        batches = batches.where(F.col("last") < before)
-    return rows.join(F.broadcast(batches), "load_batch", "left_semi")
 
-
-def _earlier_final(spark: SparkSession, wh: Warehouse, table: str, source: str, batch: Batch,
-                   schema: str) -> DataFrame:
-    return read_final(spark, wh, table, source, schema, before=batch.runs[0])
+def _log(spark: SparkSession, wh: Warehouse, source: str | None) -> DataFrame:
+    log = lake.read_table_or_empty(spark, wh.path(COMMIT_LOG), COMMIT_SCHEMA)
+    return log if source is None else log.where(F.col("source") == source)
+
+
+def _of_runs_in_force(spark: SparkSession, wh: Warehouse, table: str, source: str) -> DataFrame:
+    """Rows that runs left in a table with ``fetched_at``, each from the latest batch of its run."""
+    rows = lake.read_table_or_empty(spark, wh.path(table), "fetched_at timestamp, load_batch bigint")
+    log = committed(spark, wh, source).select("load_batch", F.unix_seconds("run_hour").alias("run"))
+    return rows.withColumn("run", run_of("fetched_at")).join(F.broadcast(log), ["load_batch", "run"], "left_semi")
+
+
+def read_final(spark: SparkSession, wh: Warehouse, table: str) -> DataFrame:
+    """A final table as committed batches left it, with the batch of each row."""
+    source, keys = TABLES[table]
+    if not keys:
+        return _of_runs_in_force(spark, wh, table, source).drop("run", "fetched_at")
+    types = ", ".join(f"{k} {'timestamp' if k == 'open_time' else 'string'}" for k in keys)
+    done = F.broadcast(_log(spark, wh, source).select("load_batch").distinct())  # a row for each load
+    rows = lake.read_table_or_empty(spark, wh.path(table), f"{types}, load_batch bigint").join(done, "load_batch", "left_semi")
+    gone = lake.read_table_or_empty(spark, wh.path(f"{table}_replaced"), f"{types}, replaced bigint, load_batch bigint")
+    gone = gone.join(done, "load_batch", "left_semi").select(*keys, F.col("replaced").alias("load_batch"))
+    return rows.join(gone, [*keys, "load_batch"], "left_anti")
+
+
+def all_batches(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """``load_batch`` of every committed load of any source."""
+    return _log(spark, wh, None).select("load_batch").distinct()
+
+
+def changes(spark: SparkSession, wh: Warehouse, table: str, seen: DataFrame) -> DataFrame:
+    """Rows that came to a final table (``change`` 1) or left it (-1) since the batches in ``seen``."""
+    source, keys = TABLES[table]
+    came, went = F.lit(1).alias("change"), F.lit(-1).alias("change")
+    seen = F.broadcast(seen.select("load_batch"))
+    if keys:
+        now = read_final(spark, wh, table)
+        added = now.join(seen, "load_batch", "left_anti")
+        path = wh.path(f"{table}_replaced")
+        gone = lake.read_table_or_empty(spark, path, ", ".join(f"{k} string" for k in keys) + ", replaced bigint, load_batch bigint")
+        gone = gone.join(F.broadcast(all_batches(spark, wh)), "load_batch", "left_semi").join(seen, "load_batch", "left_anti")
+        gone = gone.select(*keys, F.col("replaced").alias("load_batch")).join(seen, "load_batch", "left_semi")
+        rows = lake.read_table_or_empty(spark, wh.path(table), ", ".join(f"{k} string" for k in keys) + ", load_batch bigint")
+        return added.select("*", came).unionByName(rows.join(gone, [*keys, "load_batch"], "left_semi").select("*", went))
+    log = _log(spark, wh, source).select("load_batch", F.unix_seconds("run_hour").alias("run"))
+    now = first_by(log, "run", [descending_long("load_batch")])
+    then = first_by(log.join(seen, "load_batch", "left_semi"), "run", [descending_long("load_batch")])
+    rows = lake.read_table_or_empty(spark, wh.path(table), "fetched_at timestamp, load_batch bigint").withColumn("run", run_of("fetched_at"))
+    pick = lambda a, b: F.broadcast(a.join(b, ["run", "load_batch"], "left_anti"))
+    return rows.join(pick(now, then), ["run", "load_batch"], "left_semi").select("*", came).union(
+        rows.join(pick(then, now), ["run", "load_batch"], "left_semi").select("*", went))
+
+
+def _promote(spark: SparkSession, wh: Warehouse, table: str, batch: Batch, staging: str, candidates: Callable[[DataFrame], DataFrame],
+             order: list[str], shape: Callable[[DataFrame], DataFrame]) -> None:
+    """Write what a batch changes in a keyed final table.
+
+    ``candidates`` picks and names the staged rows that may load, ``order`` tells
+    which of them comes first, and ``shape`` gives rows the columns of the table.
+    """
+    source, keys = TABLES[table]
+    new = candidates(read_final_uncommitted(spark, wh, staging, batch))
+    current = read_final(spark, wh, table)
+    later = committed(spark, wh, source).where(F.unix_seconds("run_hour") >= batch.runs[0])
+    if later.isEmpty():
+        first = first_by(new, keys, [F.col(c) for c in order])
+        _write_partition(shape(first).join(current.select(*keys), keys, "left_anti"), wh, table, batch)
+        return
+    known = _of_runs_in_force(spark, wh, staging, source)
+    old = candidates(known.where(F.col("run").isin(batch.runs)))
+    kept = candidates(known.where(~F.col("run").isin(batch.runs)))
+    touched = new.select(*keys).union(old.select(*keys)).distinct()
+    first = first_by(kept.join(touched, keys, "left_semi").select(*new.columns).union(new), keys, [F.col(c) for c in order])
+    decided = shape(first)
+    same = [F.xxhash64(*decided.columns).alias("same"), *keys]
+    current = current.join(touched, keys, "left_semi")
+    _write_partition(decided.withColumn("same", same[0]).join(current.select(*same), ["same", *keys], "left_anti").select(
+        *decided.columns), wh, table, batch)
+    replaced = current.withColumn("same", same[0]).join(decided.select(*same), ["same", *keys], "left_anti")
+    _write_partition(replaced.select(*keys, F.col("load_batch").alias("replaced")), wh, f"{table}_replaced", batch)
 
 
 def _write_partition(df: DataFrame, wh: Warehouse, table: str, batch: Batch) -> None:
@@ -180,41 +251,55 @@ def _read_run_json(spark: SparkSession, landing: str, runs: list, schema: Struct
     return spark.read.schema(schema).option("timestampFormat", lake.CSV_OPTIONS["timestampFormat"]).json(folders)
 
 
+# What a row must have, by the name of the landed column; ids and times are always there.
+TWEET_RULES = {"id": "tweet_id is null", "text": "text is null", "source": "source is null",
+               "public_metrics": "not measured", "created_at": "created_at is null"}
+POST_RULES = {"id": "reddit_post_id is null", "author": "author is null", "title": "title is null",
+              "created_utc": "created_utc is null"}
+
+
+def _violations(rules: dict[str, str]) -> Column:
+    return F.array_compact(F.array(*[F.when(F.expr(broken), F.lit(f"not_null:{name}")) for name, broken in rules.items()]))
+
+
+def _broken(staged: DataFrame, rules: dict[str, str]) -> DataFrame:
+    """Staged rows that break a rule, with all rules that they break."""
+    return staged.withColumn("violations", _violations(rules)).where(F.size("violations") > 0)
+
+
 # ---------------------------------------------------------------- tweets ---
 
 def _tweet_batch(spark: SparkSession, wh: Warehouse, raw: DataFrame, batch: Batch, lex: Lexicons,
                  interrupt: str | None) -> None:
     rows = _batch_rows(raw, batch)
     landing = wh.path("landing", "tweets")
-    lake.write_hourly_csv(social.stage_tweets(rows, lex), landing, "fetched_at")
+    # Null metrics break a rule, null fields in metrics do not, so the files say which it is.
+    rows = rows.withColumn("id", F.struct("id", F.col("public_metrics").isNotNull().alias("measured")))
+    staged = social.stage_tweets(rows, lex).select("tweet_id.id", "tweet_id.measured", "*")
+    lake.write_hourly_csv(staged.drop("tweet_id").withColumnRenamed("id", "tweet_id").select(*LANDED_TWEET_SCHEMA.fieldNames()),
+                          landing, "fetched_at")
     staged = _to_staging(spark, wh, "staging_tweets", batch,
-                         _read_run_folders(spark, landing, batch.runs, STAGED_TWEET_SCHEMA))
+                         _read_run_folders(spark, landing, batch.runs, LANDED_TWEET_SCHEMA))
     failed = _gate(staged, batch)
-    staged = staged.where(~_in_runs("fetched_at", failed)) if failed else staged
-
-    rules = quality.violated_rules(["tweet_id", "text", "source", "retweets", "replies", "likes",
-                                    "quote_count", "created_at"])
-    checked = staged.withColumn("violations", rules)
-    _write_partition(checked.where(F.size("violations") > 0), wh, "quarantine_tweets", batch)
-    valid = checked.where(F.size("violations") == 0).drop("violations")
-
-    first = first_by(valid, "tweet_id", [F.col("fetched_at"), F.col("text"), F.col("retweets")])
-    earlier = _earlier_final(spark, wh, "final_tweets", "tweets", batch, "tweet_id string, load_batch bigint")
-    fresh = first.join(earlier.select("tweet_id"), "tweet_id", "left_anti")
-    fresh = fresh.withColumn("text", F.col("clean_text")).select(*social.FINAL_TWEET_COLUMNS)
-    _write_partition(fresh, wh, "final_tweets", batch)
+    _write_partition(_broken(staged, TWEET_RULES), wh, "quarantine_tweets", batch)
+
+    def valid(rows: DataFrame) -> DataFrame:
+        return rows.where(F.size(_violations(TWEET_RULES)) == 0).select(*STAGED_TWEET_SCHEMA.fieldNames())
+
+    _promote(spark, wh, "final_tweets", batch, "staging_tweets", valid, ["fetched_at", "text", "retweets"],
+             lambda rows: rows.withColumn("text", F.col("clean_text")).select(*social.FINAL_TWEET_COLUMNS))
     if interrupt == "after_final_tweets":
         raise InterruptedLoad(f"stopped in batch {batch.load_batch}")
 
-    # The staged rows carry each row's first tag; hashtags are judged by tweet id alone.
-    tags = staged.select("tweet_id", F.col("hashtags").alias("hashtag"), "fetched_at").where(
-        F.col("hashtag").isNotNull())
-    first_tags = first_by(tags, "tweet_id", [F.col("fetched_at"), F.col("hashtag")])
-    earlier_tags = _earlier_final(spark, wh, "final_hashtags", "tweets", batch,
-                                  "tweet_id string, load_batch bigint")
-    new_tags = first_tags.join(earlier_tags.select("tweet_id"), "tweet_id", "left_anti").select(
-        "tweet_id", "hashtag")
-    _write_partition(new_tags, wh, "final_hashtags", batch)
+    # Hashtags are landed as files of their own, and judged by tweet id alone.
+    tags = wh.path("landing", "hashtags")
+    lake.write_hourly_csv(staged.where("hashtags is not null").select(
+        "tweet_id", F.col("hashtags").alias("hashtag"), "fetched_at"), tags, "fetched_at")
+    held = {r[0] for r in staged.where("hashtags is not null").select(run_of("fetched_at")).distinct().collect()}
+    _to_staging(spark, wh, "staging_hashtags", batch,
+                _read_run_folders(spark, tags, [r for r in batch.runs if r in held], STAGED_HASHTAG_SCHEMA))
+    _promote(spark, wh, "final_hashtags", batch, "staging_hashtags", lambda rows: rows.select(*STAGED_HASHTAG_SCHEMA.fieldNames()),
+             ["fetched_at", "hashtag"], lambda rows: rows.select("tweet_id", "hashtag"))
     _commit(spark, wh, batch, failed)
 
 
@@ -228,20 +313,15 @@ def _post_batch(spark: SparkSession, wh: Warehouse, raw: DataFrame, batch: Batch
     staged = _to_staging(spark, wh, "staging_posts", batch,
                          _read_run_folders(spark, landing, batch.runs, STAGED_POST_SCHEMA, by_name=True))
     failed = _gate(staged, batch)
-    staged = staged.where(~_in_runs("fetched_at", failed)) if failed else staged
-
-    rules = quality.violated_rules(["reddit_post_id", "created_utc", "author", "title"])
-    checked = staged.withColumn("violations", rules)
-    _write_partition(checked.where(F.size("violations") > 0), wh, "quarantine_posts", batch)
-    valid = checked.where(F.size("violations") == 0).drop("violations")
-    first = first_by(valid, "reddit_post_id", [F.col("fetched_at"), F.col("title"), F.col("score")])
-    earlier = _earlier_final(spark, wh, "final_posts", "forum_posts", batch,
-                             "reddit_post_id string, load_batch bigint")
-    fresh = first.join(earlier.select("reddit_post_id"), "reddit_post_id", "left_anti").select(
+    _write_partition(_broken(staged, POST_RULES), wh, "quarantine_posts", batch)
+
+    def valid(rows: DataFrame) -> DataFrame:
+        return rows.where(F.size(_violations(POST_RULES)) == 0).select(*STAGED_POST_SCHEMA.fieldNames())
+
+    _promote(spark, wh, "final_posts", batch, "staging_posts", valid, ["fetched_at", "title", "score"], lambda rows: rows.select(
         "reddit_post_id", "created_utc", F.col("author").alias("post_author"), "title",
         F.col("neu").alias("neutral_score"), F.col("neg").alias("negative_score"),
-        F.col("pos").alias("positive_score"), "compound")
-    _write_partition(fresh, wh, "final_posts", batch)
+        F.col("pos").alias("positive_score"), "compound"))
     if interrupt == "after_final_posts":
         raise InterruptedLoad(f"stopped in batch {batch.load_batch}")
     _commit(spark, wh, batch, failed)
@@ -272,10 +352,10 @@ def _listing_batch(spark: SparkSession, wh: Warehouse, raw: DataFrame, batch: Ba
     n = F.coalesce(F.size(F.try_variant_get("json_data", "$.data", "array<variant>")), F.lit(0))
     failed = _gate(parsed, batch, weight=n)
     good = parsed.where(~_in_runs("fetched_at", failed)) if failed else parsed
-    _write_partition(listing_source.flatten_listings(good), wh, "final_market", batch)
+    _write_partition(listing_source.flatten_listings(good, extra=("fetched_at",)), wh, "final_market", batch)
     if interrupt == "after_final_market":
         raise InterruptedLoad(f"stopped in batch {batch.load_batch}")
-    _write_partition(listing_source.listing_tags(good), wh, "final_coin_tags", batch)
+    _write_partition(listing_source.listing_tags(good, extra=("fetched_at",)), wh, "final_coin_tags", batch)
     _commit(spark, wh, batch, failed)
 
 
@@ -304,12 +384,10 @@ def _candle_batch(spark: SparkSession, wh: Warehouse, raw: DataFrame, batch: Bat
     failed = _gate(candle_source.candle_arrays(responses), batch,
                    weight=F.coalesce(F.size("candles"), F.lit(0)))
     good = candles.where(~_in_runs("fetched_at", failed)) if failed else candles
-    loaded = market_ops.closed_candles(good)
-    earlier = _earlier_final(spark, wh, "candle_facts", "candle_responses", batch,
-                             "symbol_code string, open_time timestamp, load_batch bigint")
-    keys = earlier.select(F.col("symbol_code").alias("symbol"), "open_time")
-    fresh = loaded.join(keys, ["symbol", "open_time"], "left_anti")
-    _write_partition(market_ops.candle_facts(fresh), wh, "candle_facts", batch)
+    closed = good.where("is_closed").withColumn("volume_1h", F.col("volume"))
+    _to_staging(spark, wh, "staging_candles", batch, closed.withColumn("symbol_code", F.col("symbol")))
+    _promote(spark, wh, "candle_facts", batch, "staging_candles", lambda rows: rows.drop("load_batch", "run"),
+             ["fetched_at", "response_id"], market_ops.candle_facts)
     if interrupt == "after_candle_facts":
         raise InterruptedLoad(f"stopped in batch {batch.load_batch}")
     _commit(spark, wh, batch, failed)
@@ -332,35 +410,20 @@ SOURCES = {
 
 def _pending(spark: SparkSession, wh: Warehouse, source: str, raw: DataFrame, runs: list[int] | None = None,
              since: int | None = None) -> dict[int, str]:
-    """Checksum of each run to load, in time order. The driver holds a few values for each hour, never rows."""
+    """Checksum of each run to load, in time order. The driver holds two values for each changed hour, never rows."""
     wanted = None if runs is None else set(runs)
     seen = raw.where("fetched_at is not null")
     if since is not None:
         seen = seen.where(F.col("fetched_at") >= F.timestamp_seconds(F.lit(since)))
     total = F.sum(F.xxhash64(*raw.columns).cast("decimal(38,0)"))
     sums = seen.groupBy(run_of("fetched_at").alias("run")).agg(F.concat_ws(":", F.count("*"), total).alias("checksum"))
-
-    live = committed(spark, wh, source).select(F.unix_seconds("run_hour").alias("run"), "checksum", "load_batch")
-    changed = {r["run"]: r["checksum"] for r in sums.join(live, ["run", "checksum"], "left_anti").collect()
-               if wanted is None or r["run"] in wanted}
-    first_run = F.min("run").over(Window.partitionBy("load_batch"))
-    batch_start = {r["run"]: r["first"] for r in live.select("run", first_run.alias("first")).collect()}
-    log = lake.read_table_or_empty(spark, wh.path(COMMIT_LOG), COMMIT_SCHEMA).where(F.col("source") == source)
-    known = {r["run"]: r["checksum"] for r in log.groupBy(F.unix_seconds("run_hour").alias("run")).agg(
-        F.max_by("checksum", "load_batch").alias("checksum")).collect()}
-
-    # Runs of a replaced batch wait for their turn, even if a load was interrupted in between.
-    todo = changed.keys() | (known.keys() - batch_start.keys())
-    if not todo:
-        return {}
-    start = min(todo)
-    start = min([start, *(first for run, first in batch_start.items() if run >= start)])
-    todo |= {run for run in batch_start if run >= start}
-    return {run: changed.get(run) or known[run] for run in sorted(todo)}
+    live = committed(spark, wh, source).select(F.unix_seconds("run_hour").alias("run"), "checksum")
+    changed = sums.join(live, ["run", "checksum"], "left_anti").orderBy("run").collect()
+    return {r["run"]: r["checksum"] for r in changed if wanted is None or r["run"] in wanted}
 
 
 def pending_runs(spark: SparkSession, wh: Warehouse, source: str, raw: DataFrame) -> list[int]:
-    """Runs to load, in time order: new, late and corrected ones, and those that depend on them."""
+    """Runs to load, in time order: new, late and corrected ones."""
     return list(_pending(spark, wh, source, raw))
 
 
@@ -369,8 +432,8 @@ def load_runs(spark: SparkSession, wh: Warehouse, source: str, raw: DataFrame, r
               interrupt: str | None = None, since: int | None = None) -> int:
     """Load the given (or all) new and changed runs of one source in ``batches`` consecutive batches.
 
-    ``raw`` holds all rows of each run it has; runs it no longer has are staged
-    again from their landed files where needed.  Rows without a fetch time
+    ``raw`` holds all rows of each run it has; runs it no longer has stay as they
+    are.  Rows without a fetch time
     belong to no run.  A scheduled load names the epoch second ``since`` which
     runs may have changed, so that older rows are not read.  Returns the number
     of batches run.  ``interrupt_batch``/``interrupt`` stop the given batch
@@ -394,7 +457,4 @@ def load_runs(spark: SparkSession, wh: Warehouse, source: str, raw: DataFrame, r
 
 def final_table(spark: SparkSession, wh: Warehouse, table: str) -> DataFrame:
     """A final table as readers see it: committed batches only, without the batch column."""
-    source = {"final_tweets": "tweets", "final_hashtags": "tweets", "final_posts": "forum_posts",
-              "final_market": "listing_responses", "final_coin_tags": "listing_responses",
-              "candle_facts": "candle_responses"}[table]
-    return read_final(spark, wh, table, source).drop("load_batch")
+    return read_final(spark, wh, table).drop("load_batch")

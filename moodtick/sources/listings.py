@@ -51,8 +51,8 @@ def coin_elements(parsed: DataFrame) -> DataFrame:
     )
 
 
-def flatten_listings(parsed: DataFrame, currency: str = "USD") -> DataFrame:
-    """Typed market rows, one per coin element per response."""
+def flatten_listings(parsed: DataFrame, currency: str = "USD", extra: tuple[str, ...] = ()) -> DataFrame:
+    """Typed market rows, one per coin element per response; ``extra`` columns of the response go along."""
     coin = F.col("coin")
 
     def get(path: str, typ: str) -> Column:
@@ -70,14 +70,16 @@ def flatten_listings(parsed: DataFrame, currency: str = "USD") -> DataFrame:
         get("$.num_market_pairs", "bigint").alias("num_market_pairs"),
         *quote,
         get("$.last_updated", "timestamp").alias("last_updated"),
+        *extra,
     )
 
 
-def listing_tags(parsed: DataFrame) -> DataFrame:
+def listing_tags(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """``response_id, symbol, tags``: one row per tag of each coin; untagged coins give none."""
     coin = F.col("coin")
     return coin_elements(parsed).select(
         "response_id",
         F.try_variant_get(coin, "$.symbol", "string").alias("symbol"),
         F.explode(F.try_variant_get(coin, "$.tags", "array<string>")).alias("tags"),
+        *extra,
     )

@@ -223,3 +223,16 @@ def test_a_row_with_text_goes_before_one_without_at_the_same_fetch(spark):
             ("1", "text", t(9), "7", "web", "en", metrics(1), None, *tags("some"), t(10))]
     got = tweet_hashtags(spark.createDataFrame(rows, TWEET_SCHEMA)).collect()
     assert [tuple(r) for r in got] == [("1", "some")]
+
+
+def test_a_late_row_rewrites_its_own_keys_only(spark, raw, lex):
+    wh = _load(spark, raw.where(F.hour("fetched_at") != 10), lex)
+    loads.load_runs(spark, wh, "tweets", raw, lex=lex)
+    rows = spark.read.parquet(wh.path("final_tweets"))
+    late = rows.agg(F.max("load_batch")).first()[0]
+    assert sorted(r.tweet_id for r in rows.where(F.col("load_batch") == late).collect()) == ["1", "2"]
+    assert _rows(spark, wh, "final_tweets") == sorted(tuple(r) for r in final_tweets(raw, lex).collect())
+    # Row 2 of a corrected run is gone, and so is the tweet.
+    corrected = raw.where("id != '2' or hour(fetched_at) != 10")
+    loads.load_runs(spark, wh, "tweets", corrected, lex=lex)
+    assert _rows(spark, wh, "final_tweets") == sorted(tuple(r) for r in final_tweets(corrected, lex).collect())
