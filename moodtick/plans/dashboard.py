@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtick.functions.time import hour_start
-from moodtick.operators import views
+from moodtick.operators import forecast, views
 from moodtick.plans import warehouse as wh
 
 
@@ -119,3 +119,14 @@ def sentiment_price_correlation(spark: SparkSession, root: str, symbol: str = "B
         pearson("average_compound_score", "change").alias("next_hour_correlation"),
     )
     return out.select(F.lit(symbol).alias("symbol"), "hours", "price_correlation", "next_hour_correlation")
+
+
+def forecast_next_hour_return(spark: SparkSession, root: str, pair: str = "BTCUSDT") -> DataFrame:
+    """Each next hour's return of one pair, forecast from tweet sentiment by the hours before, beside the return that came."""
+    hourly = wh.final_tweets(spark, root).groupBy(hour_start("created_at").alias("hour_start")).agg(F.avg("compound").alias("x"))
+    candles = wh.loaded_candles(spark, root).where(F.col("symbol") == pair)
+    returns = candles.select((F.col("open_time") - F.expr("INTERVAL 1 HOUR")).alias("hour_start"),
+                             (F.try_divide("close", "open") - 1).alias("y"))
+    found = forecast.forecast_hours(hourly.where("x is not null").join(returns, "hour_start", "left"))
+    return found.select((F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("forecast_hour"), "training_hours",
+                        F.col("forecast").alias("forecast_return"), F.col("y").alias("actual_return"))

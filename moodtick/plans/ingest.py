@@ -62,6 +62,20 @@ def load_candles(spark: SparkSession, root: str, batches: int = LOAD_BATCHES) ->
     ).select(*CANDLE_COLUMNS)
 
 
+def quarantined_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that the tweet and post loads set aside, with every rule they broke, from the tables beside the final ones."""
+    wh = _warehouse(spark, "quarantine")
+    lex = wh_tables.lexicons(spark, root)
+    found = []
+    for source, table, key in (("tweets", "quarantine_tweets", "tweet_id"), ("forum_posts", "quarantine_posts", "reddit_post_id")):
+        # Only rows that break a rule are of interest here, so the others need no load.
+        loads.load_runs(spark, wh, source, loads.rule_breakers(tables.read_table(spark, root, source), source), lex=lex)
+        found.append(loads.quarantined(spark, wh, table, source).select(
+            F.lit(source).alias("source_table"), hour_start("fetched_at").alias("run_hour"), F.col(key).alias("id"), "fetched_at",
+            F.array_join("violations", ",").alias("broken_rules")))
+    return found[0].union(found[1])
+
+
 # Where each source's replay is interrupted: the batch index and the step after which it stops.
 _INTERRUPTS = {
     "tweets": "after_final_tweets",

@@ -455,6 +455,17 @@ def load_runs(spark: SparkSession, wh: Warehouse, source: str, raw: DataFrame, r
     return len(chunks)
 
 
+def rule_breakers(raw: DataFrame, source: str) -> DataFrame:
+    """Landed rows that the load of their source would set aside."""
+    columns = {"tweets": ("text", "source", "public_metrics"), "forum_posts": ("author", "title")}[source]
+    return raw.where(F.exists(F.array(*[F.col(c).isNull() for c in columns]), lambda missing: missing))
+
+
+def quarantined(spark: SparkSession, wh: Warehouse, table: str, source: str) -> DataFrame:
+    """Rows that the runs in force set aside, with the rules they broke."""
+    return _of_runs_in_force(spark, wh, table, source).drop("run", "load_batch")
+
+
 def final_table(spark: SparkSession, wh: Warehouse, table: str) -> DataFrame:
     """A final table as readers see it: committed batches only, without the batch column."""
     return read_final(spark, wh, table).drop("load_batch")

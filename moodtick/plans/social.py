@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodtick.functions.text import clean_text
 from moodtick.functions.time import hour_start
-from moodtick.operators import incremental, social, trends
+from moodtick.operators import engagement, incremental, search, social, trends
 from moodtick.operators.rows import descending_long, descending_time, first_by
 from moodtick.plans import warehouse as wh
+from moodtick.session import new_work_dir
 from moodtick.sources import tables
 
 
@@ -143,3 +145,27 @@ def sentiment_facts(spark: SparkSession, root: str) -> DataFrame:
         F.col("neutral_score").alias("neu"), F.col("negative_score").alias("neg"),
         F.col("positive_score").alias("pos"), "compound")
     return t.unionByName(p)
+
+
+def update_engagement(spark: SparkSession, root: str, steps: int = 3) -> DataFrame:
+    """The newest counts of every loaded tweet and post, with each network's runs applied in ``steps`` groups."""
+    path = new_work_dir(spark, "engagement")
+    fetches = engagement.tweet_fetches(tables.tweets(spark, root)).union(engagement.post_fetches(tables.forum_posts(spark, root)))
+    first, last = fetches.agg(F.min(F.unix_seconds("fetched_at")), F.max(F.unix_seconds("fetched_at"))).first()
+    width = (last - first) // steps // 3600 + 1 if first is not None else 1
+    group = F.floor((F.unix_seconds("fetched_at") - F.lit(first)) / (width * 3600))
+    # The first runs are applied once more at the end, as a replay would.
+    for step in (*range(steps), 0):
+        engagement.apply_fetches(spark, path, fetches.where(group == step))
+    return engagement.stored(spark, path).where("loaded").select(
+        "network", "post_id", F.size("fetch_times").cast("bigint").alias("fetches"), "last_fetched_at", *engagement.COUNTS)
+
+
+def search_index(spark: SparkSession, root: str) -> DataFrame:
+    """Every term of the loaded tweets and posts with the documents that hold it, from the stored index."""
+    t = social.first_landed_tweets(tables.tweets(spark, root), ("text",)).select(
+        F.lit("twitter").alias("network"), F.col("id").alias("post_id"), clean_text("text").alias("title"))
+    p = social.first_landed_posts(tables.forum_posts(spark, root)).select(F.lit("forum").alias("network"), F.col("id").alias("post_id"), "title")
+    path = new_work_dir(spark, "search")
+    search.write_index(search.term_postings(t.union(p), ["network", "post_id"], "title"), path)
+    return spark.read.parquet(path).drop("part")
