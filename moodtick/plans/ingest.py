@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from moodtick.functions.time import hour_start
 from moodtick.operators import social
 from moodtick.plans import loads
 from moodtick.plans import warehouse as wh_tables
+from moodtick.schemas import flat_schema
 from moodtick.session import new_work_dir
 from moodtick.sources import lake, tables
 from moodtick.sources.candles import CANDLE_COLUMNS
@@ -135,13 +137,11 @@ def copy_new_files(spark: SparkSession, root: str) -> DataFrame:
     """Copy landed run files into staging incrementally: early half, then the rest, then once more.
 
     One file per run hour lands in two waves; a copy runs after the first wave
-    and twice after the second.  The copied-files log keeps every file from
-    being copied twice.  Result: staged rows per run hour.
+    and twice after the second.  The manifest keeps every file from being
+    copied twice.  Result: staged rows per run hour.
     """
-    from moodtick.schemas import flat_schema
-
     folder = new_work_dir(spark, "copy")
-    landing, target, log = f"{folder}/landing", f"{folder}/staging", f"{folder}/copied_files"
+    landing, target = f"{folder}/landing", f"{folder}/staging"
     raw = tables.tweets(spark, root)
     flat = raw.select(
         F.col("id").alias("tweet_id"), "text", "created_at", "source", F.col("lang").alias("language"),
@@ -154,15 +154,56 @@ def copy_new_files(spark: SparkSession, root: str) -> DataFrame:
     schema = flat_schema(COPY_SCHEMA_DDL)
     first_wave = flat.where(hour_start("fetched_at") < F.lit(cut)) if cut is not None else flat
     lake.write_hourly_csv(first_wave, landing, "fetched_at")
-    lake.copy_into(spark, landing, target, log, schema)
+    lake.copy_into(spark, landing, target, schema)
     if cut is not None:
         lake.write_hourly_csv(flat.where(hour_start("fetched_at") >= F.lit(cut)), landing, "fetched_at")
-    lake.copy_into(spark, landing, target, log, schema)
-    lake.copy_into(spark, landing, target, log, schema)
-    staged = spark.read.parquet(target)
+    lake.copy_into(spark, landing, target, schema)
+    lake.copy_into(spark, landing, target, schema)
+    staged = lake.copied_rows(spark, target, schema)
     return staged.groupBy(hour_start("fetched_at").alias("run_hour")).agg(F.count(F.lit(1)).alias("rows"))
 
 
+REBUILT_SCHEMA = flat_schema("tweet_id string, text string, created_at timestamp, source string, language string, "
+                             "retweets bigint, compound double, fetched_at timestamp")
+
+
+def rebuild_staging(spark: SparkSession, root: str) -> DataFrame:
+    """The tweet staging table, rebuilt with the hashtag table from landed files alone.
+
+    Whole months are copied by their folders, and the latest month by a list of
+    its files.  Of the tweets, the columns that later steps read are filled.
+    """
+    folder = new_work_dir(spark, "rebuild")
+    staged = social.stage_tweets(tables.tweets(spark, root), wh_tables.lexicons(spark, root))
+    staged = settled(staged, f"{folder}/scored")
+    lake.write_hourly_csv(staged.drop("hashtags"), f"{folder}/tweets", "fetched_at")
+    lake.write_hourly_csv(staged.where("hashtags is not null").select("tweet_id", F.col("hashtags").alias("hashtag"), "fetched_at"),
+                          f"{folder}/hashtags", "fetched_at")
+    filled = ["tweet_id", "text", "created_at", "retweets", "compound", "fetched_at"]
+    for landed, table, schema, columns in (("tweets", "staging_tweets", REBUILT_SCHEMA, filled),
+                                           ("hashtags", "staging_hashtags", loads.STAGED_HASHTAG_SCHEMA, None)):
+        copy_months(spark, f"{folder}/{landed}", f"{folder}/{table}", schema, columns)
+    return lake.copied_rows(spark, f"{folder}/staging_tweets", REBUILT_SCHEMA)
+
+
+def settled(df: DataFrame, path: str) -> DataFrame:
+    """A table written and read back, for several later steps."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def copy_months(spark: SparkSession, landing: str, target: str, schema: StructType, columns: list[str] | None) -> None:
+    """Copy landed files month by month: earlier months by folder, the latest by its list of files."""
+    files = lake.list_files(spark, landing, ".csv").select("path", F.regexp_extract("path", r"year=(\d+)", 1).cast("int").alias("year"),
+                                                           F.regexp_extract("path", r"month=(\d+)", 1).cast("int").alias("month"))
+    months = [tuple(r) for r in files.select("year", "month").distinct().orderBy("year", "month").collect()]
+    for year, month in months[:-1]:
+        lake.copy_into(spark, f"{landing}/year={year}/month={month}", target, schema, columns)
+    for year, month in months[-1:]:
+        latest = files.where((F.col("year") == year) & (F.col("month") == month)).collect()
+        lake.copy_into(spark, [r.path for r in latest], target, schema, columns)
+
+
 def cluster_tweet_facts(spark: SparkSession, root: str) -> DataFrame:
     """Write final tweets partitioned by creation date, time-sorted inside files; summarise the read-back."""
     folder = new_work_dir(spark, "clustered-tweets")

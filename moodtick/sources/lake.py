@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 from pyspark.sql.utils import AnalysisException
 
+from moodtick.operators.rows import descending_long, first_by
+
 RUN_PARTS = ("year", "month", "day", "hour")
 
 # CSV dialect of the lake: a header line, RFC 4180 quoting (a quote inside a
@@ -100,14 +102,17 @@ def read_staged_csv(spark: SparkSession, paths: list[str] | str, schema: StructT
     return _restore_null_marks(raw.select(*cols, F.col("_metadata.file_path").alias("source_file")))
 
 
-def list_files(spark: SparkSession, root: str, suffix: str) -> DataFrame:
-    """``path`` of every file under ``root`` ending in ``suffix`` (contents are not read)."""
+def list_files(spark: SparkSession, paths: str | list[str], suffix: str) -> DataFrame:
+    """``path, folder, mark`` of every file below ``paths`` with this ending; the mark changes with the file."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", f"*{suffix}")
     try:
-        listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                   .option("pathGlobFilter", f"*{suffix}").load(root))
-    except AnalysisException:
-        return spark.createDataFrame([], "path string")
-    return listing.select("path")
+        listing = files.load(paths)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "path string, folder string, mark bigint")
+    return listing.select("path", F.regexp_extract("path", "^(.*)/", 1).alias("folder"),
+                          F.xxhash64("modificationTime", "length").alias("mark"))
 
 
 def read_table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -121,21 +126,49 @@ def read_table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFram
         return spark.createDataFrame([], schema)
 
 
-def copy_into(spark: SparkSession, landing_root: str, target: str, log: str, schema: StructType,
-              suffix: str = ".csv") -> DataFrame:
-    """Append landed files not copied before into the ``target`` parquet table.
+MANIFEST_SCHEMA = "path string, folder string, mark bigint, copied boolean, copy bigint"
+
+
+def copy_into(spark: SparkSession, landed: str | list[str], target: str, schema: StructType, columns: list[str] | None = None,
+              suffix: str = ".csv") -> int:
+    """Append landed files that were not copied before to the ``target`` table; returns how many.
 
-    The copied-files log (``log``, a parquet table of paths) is read first;
-    only files absent from it are read, bound by header name and appended.
-    Their paths are then appended to the log, so a repeated copy adds
-    nothing.  Returns the rows copied by this call, with ``source_file``.
+    ``landed`` is a folder or a list of folders or files.  Columns bind by header
+    name; only ``columns`` are filled if given, and the others stay null.  A copy
+    writes its rows first and then one manifest file that names its files.  Rows
+    count only through the manifest, so a stop midway adds none.  When a run lands
+    again under other file names, the rows of the files it replaced go.
     """
-    done = read_table_or_empty(spark, log, "path string")
-    landed = list_files(spark, landing_root, suffix)
-    fresh = [r["path"] for r in landed.join(done, "path", "left_anti").orderBy("path").collect()]
+    before, listed = _manifest(spark, target), list_files(spark, landed, suffix)
+    fresh = listed.join(before, ["path", "mark"], "left_anti").collect()  # Spark reads files by their names
     if not fresh:
-        return spark.createDataFrame([], StructType([*schema.fields]).add("source_file", "string"))
-    rows = read_staged_csv(spark, fresh, schema)
-    rows.write.mode("append").parquet(target)
-    spark.createDataFrame([(p,) for p in fresh], "path string").write.mode("append").parquet(log)
-    return spark.read.parquet(target).where(F.col("source_file").isin(fresh))
+        return 0
+    number = (before.agg(F.max("copy")).first()[0] or 0) + 1
+    wanted = columns or schema.fieldNames()
+    rows = read_staged_csv(spark, [r.path for r in fresh], StructType([schema[c] for c in wanted]))
+    rows = rows.select(*[F.col(f.name) if f.name in wanted else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields],
+                       "source_file", F.lit(number).cast("bigint").alias("copy"))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("copy").parquet(target)
+    folders = sorted({r.folder for r in fresh})
+    there = list_files(spark, folders, suffix).select("path")
+    gone = before.join(F.broadcast(spark.createDataFrame([(f,) for f in folders], "folder string")), "folder", "left_semi").join(
+        there, "path", "left_anti").select("path", "folder", "mark", F.lit(False).alias("copied"))
+    copied = spark.createDataFrame([(r.path, r.folder, r.mark, True) for r in fresh], "path string, folder string, mark bigint, copied boolean")
+    copied.union(gone).withColumn("copy", F.lit(number).cast("bigint")).coalesce(1).write.mode("append").parquet(f"{target}/_manifest")
+    return len(fresh)
+
+
+def _manifest(spark: SparkSession, target: str) -> DataFrame:
+    """The files whose rows count, each with the copy that brought it."""
+    log = read_table_or_empty(spark, f"{target}/_manifest", MANIFEST_SCHEMA)
+    return first_by(log, "path", [descending_long("copy")]).where("copied")
+
+
+def copied_rows(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """Rows of a table filled by ``copy_into``."""
+    rows = read_table_or_empty(spark, target, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+                               + ", source_file string, copy bigint")
+    # File names in a row come encoded as a URI, in the manifest they may not; their last parts are unique and plain.
+    files = _manifest(spark, target).select(F.substring_index("path", "/", -1).alias("file"), "copy")
+    return rows.withColumn("file", F.substring_index("source_file", "/", -1)).join(files, ["file", "copy"], "left_semi").select(
+        *schema.fieldNames())

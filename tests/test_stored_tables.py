@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from moodtick.operators import engagement, search, views
 from moodtick.operators.forecast import forecast_hours
-from moodtick.plans import loads, refresh
+from moodtick.plans import ingest, loads, refresh, social
+from moodtick.schemas import flat_schema
 from moodtick.session import new_work_dir
+from moodtick.sources import lake
 from moodtick.sources.lexicons import Lexicons
 
 from .test_loads import ROWS, TWEET_SCHEMA, t
@@ -103,3 +105,33 @@ def test_forecasts_equal_a_fit_on_the_past(spark):
             else:
                 slope, start = np.polyfit(*zip(*past), 1)
                 assert found[hour].forecast == pytest.approx(start + slope * x, abs=1e-9)
+
+
+def test_each_landed_file_is_copied_once(spark):
+    schema = flat_schema("a string, b bigint, at timestamp")
+    rows = spark.createDataFrame([(f'x, "{i}"\n', i, t(9 + i % 3)) for i in range(12)], schema)
+    folder = new_work_dir(spark, "test")
+    landing, target = f"{folder}/landing", f"{folder}/table"
+    assert lake.copy_into(spark, landing, target, schema) == 0 and lake.copied_rows(spark, target, schema).count() == 0
+    lake.write_hourly_csv(rows.where("b < 6"), landing, "at")
+    assert lake.copy_into(spark, landing, target, schema) > 0 and lake.copy_into(spark, landing, target, schema) == 0
+    # Each run lands again with more rows, under other file names.
+    lake.write_hourly_csv(rows, landing, "at")
+    files = [r.path for r in lake.list_files(spark, landing, ".csv").collect()]
+    assert lake.copy_into(spark, files[:1], target, schema) == 1
+    assert lake.copy_into(spark, landing, target, schema) == len(files) - 1
+    found = lake.copied_rows(spark, target, schema)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, rows.collect()))
+    # Rows of a copy that never reached its manifest don't count.
+    spark.read.parquet(target).withColumn("copy", F.lit(99)).write.mode("append").partitionBy("copy").parquet(target)
+    assert lake.copied_rows(spark, target, schema).count() == 12
+    part = f"{folder}/part"
+    lake.copy_into(spark, f"{landing}/year=2024/month=1", part, schema, columns=["b", "at"])
+    assert {(r.a, r.b) for r in lake.copied_rows(spark, part, schema).collect()} == {(None, i) for i in range(12)}
+
+
+def test_staging_is_rebuilt_from_landed_files(spark, small_root):
+    found = ingest.rebuild_staging(spark, small_root)
+    staged = social.stage_tweets(spark, small_root).select(
+        "tweet_id", "text", "created_at", F.lit(None).alias("source"), F.lit(None).alias("language"), "retweets", "compound", "fetched_at")
+    assert found.columns == staged.columns and found.exceptAll(staged).count() == staged.exceptAll(found).count() == 0
