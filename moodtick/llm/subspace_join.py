@@ -1,15 +1,22 @@
 """Near-duplicate vectors by a pigeonhole join over subspaces.
 
-Unit vectors with a cosine of at least c are at most sqrt(2 - 2 c) apart.  After
-a rotation that spreads the distance, vectors are cut into blocks of a few
-dimensions; in one block at least, such a pair stays within that block's share
-of the squared distance.  Each block is joined by range on its own, and pairs
-found are verified over all dimensions in double precision.
+Unit vectors with a cosine of at least c are at most sqrt(2 - 2 c) apart.  After a
+rotation that spreads the distance, vectors are cut into blocks of dimensions; in
+one block at least, such a pair stays within that block's share of the squared
+distance.
+
+Each block is joined by range on its own.  The signs of its first coordinates name
+the cell that a vector lives in.  Where two near vectors differ in sign, each
+crosses zero on the way to the other, so one of them crosses within half of the
+share: vectors visit all cells that they reach with that much.  Visitors and
+residents are first compared by one byte for each coordinate; only those that may
+be near meet again with their whole vectors, which are verified in double precision.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +27,16 @@ from moodtick.llm.components import Forest, connected_components
 from moodtick.llm.storage import new_folder, settle
 
 BLOCKS = 4
-#: Vectors of a leaf, the unit that is compared, and rows of a leaf compared at once.
-LEAF = 4096
-TILE = 256
-#: Candidate pairs verified at once.
-PAIRS = 1 << 16
-#: Slack of squared distances, far above rounding and far below any budget.
+#: Vectors that a cell should hold on average, and residents of a cell compared in one place.
+CELL = 16
+RESIDENTS = 4096
+#: Visitors compared at once.
+TILE = 512
+#: Slack of squared distances, far above rounding and far below any share.
 SLACK = 1e-9
-#: Bins of the first coordinate of a block, by which leaves meet.
-BINS = 32
+#: Steps of a coordinate in the first comparison.
+STEPS = 127
+PLACE = ["size", "block", "cell", "part"]
 
 
 def rotation(dimensions: int) -> np.ndarray:
@@ -42,46 +50,50 @@ def block_edges(dimensions: int) -> list[int]:
     return [dimensions * i // blocks for i in range(blocks + 1)]
 
 
-def leaves(points: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
-    """Rows in groups of ``LEAF`` at most, halved along the widest dimension each time."""
-    if len(rows) <= LEAF:
-        yield rows
-        return
-    own = points[rows]
-    order = np.argsort(own[:, np.ptp(own, axis=0).argmax()], kind="stable")
-    for half in np.array_split(order, 2):
-        yield from leaves(points, rows[half])
-
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-
-
-def compare(a: np.ndarray, b: np.ndarray, same: bool, block: int, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows of linked pairs of two leaves for which ``block`` is the first block within its budget."""
-    turn = rotation(a.shape[1])
-    x, y = _unit(a) @ turn, _unit(b) @ turn
-    edges = block_edges(a.shape[1])
-    budgets = [(2 - 2 * cosine) * (hi - lo) / a.shape[1] + SLACK for lo, hi in zip(edges, edges[1:])]
-    own = slice(edges[block], edges[block + 1])
-    p, q = x[:, own], y[:, own]
-    square = (q * q).sum(axis=1)
-    for at in range(0, len(a), TILE):
-        part = p[at:at + TILE]
-        far = (part * part).sum(axis=1)[:, None] + square - 2 * part @ q.T
-        rows, others = np.nonzero(far <= budgets[block] + SLACK)
-        rows += at
-        if same:
-            rows, others = rows[rows < others], others[rows < others]
-        for i in range(0, len(rows), PAIRS):
-            r, o = rows[i:i + PAIRS], others[i:i + PAIRS]
-            apart = (x[r] - y[o]) ** 2
-            inside = np.array([apart[:, lo:hi].sum(axis=1) <= most for lo, hi, most in zip(edges, edges[1:], budgets)])
-            mine = inside[block] & ~inside[:block].any(axis=0)
-            r, o = r[mine], o[mine]
-            u, v = a[r], b[o]
-            dot = np.einsum("ij,ij->i", u, v) / np.sqrt(np.einsum("ij,ij->i", u, u) * np.einsum("ij,ij->i", v, v))
-            yield r[dot >= cosine], o[dot >= cosine]
+def shares(dimensions: int, cosine: float) -> np.ndarray:
+    """Each block's share of the squared distance."""
+    return (2 - 2 * cosine) * np.diff(block_edges(dimensions)) / dimensions + SLACK
+
+
+def cell_of(points: np.ndarray) -> np.ndarray:
+    """The cell named by the signs of some coordinates."""
+    return (points > 0) @ (1 << np.arange(points.shape[1]))
+
+
+def visits(points: np.ndarray, most: float) -> tuple[np.ndarray, np.ndarray]:
+    """Row and cell of all cells that lie within a squared distance ``most`` of each point, its own included."""
+    rows, cells, spent = np.arange(len(points)), cell_of(points), np.zeros(len(points))
+    for i, square in enumerate((points * points).T):
+        more = spent + square[rows]
+        near = more <= most
+        rows, cells, spent = (np.concatenate(c) for c in (
+            (rows, rows[near]), (cells, cells[near] ^ (1 << i)), (spent, more[near])))
+    return rows, cells
+
+
+def _matrix(column: pa.Array, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
+
+
+def _meetings(batches: Iterator[pa.RecordBatch], read: Callable[[pa.RecordBatch], tuple]) -> Iterator[tuple[tuple, tuple, tuple]]:
+    """Place, residents and some visitors, from rows sorted by place with residents first."""
+    place, residents = None, []
+    for batch in batches:
+        keys = np.stack([batch.column(c).to_numpy() for c in [*PLACE, "visitor"]])
+        borders = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
+        for start, stop in zip([0, *borders], [*borders, len(batch)]):
+            if start == stop:
+                continue
+            *here, visitor = keys[:, start].tolist()
+            if here != place:
+                place, residents = here, []
+            columns = read(batch.slice(start, stop - start))
+            if not visitor:
+                residents.append(columns)
+            elif residents:
+                residents = [tuple(map(np.concatenate, zip(*residents)))]
+                for at in range(0, stop - start, TILE):
+                    yield place, residents[0], tuple(c[at:at + TILE] for c in columns)
 
 
 def near_duplicate_vectors(df: DataFrame, key: str = "vec_id", vector: str = "embedding", cosine: float = 0.95) -> DataFrame:
@@ -89,8 +101,10 @@ def near_duplicate_vectors(df: DataFrame, key: str = "vec_id", vector: str = "em
 
     ``n_links`` counts the other vectors with at least this cosine,
     ``component_id`` is the smallest key reachable by links, and ``kept`` marks
-    the row that has it.  Pairs are counted where they are found and never
-    written out; only links enough to join each component are.
+    the row that has it.  Equal vectors are compared once.  Pairs are counted where
+    they are found and never written out; only links enough to join each component
+    are.  Cells get smaller as vectors get more, and a crowded one is spread over
+    several tasks.
 
     Keys are integers.  Null, empty or zero vectors and vectors with null or
     non-finite components link with nothing.  Vectors of different lengths never
@@ -99,80 +113,116 @@ def near_duplicate_vectors(df: DataFrame, key: str = "vec_id", vector: str = "em
     """
     folder = new_folder(df.sparkSession, "vectors")
     rows = df.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"))
-    usable = rows.where("id is not null and size(v) > 0").where(
-        ~F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists("v", lambda x: x != 0))
-    usable = usable.withColumn("size", F.size("v"))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each block and leaf, with its vectors and the range of each coordinate."""
-        tables = pa.Table.from_batches(batches) if (batches := list(batches)) else None
-        if tables is None:
-            return
-        ids, sizes = tables["id"].to_numpy(), tables["size"].to_numpy()
-        lists = tables["v"].combine_chunks()
-        lists = lists if isinstance(lists, pa.Array) else pa.concat_arrays(lists.chunks)
-        flat, ends = lists.flatten().to_numpy(), np.cumsum(sizes)
-        for size in np.unique(sizes):
-            mine = np.flatnonzero(sizes == size)
-            vectors = flat[(ends[mine] - size)[:, None] + np.arange(size)]
-            # Squares of very large or small components stay finite; powers of two change no digit.
-            vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-            turned = _unit(vectors) @ rotation(size)
-            edges = block_edges(int(size))
-            for block, (lo, hi) in enumerate(zip(edges, edges[1:])):
-                points = turned[:, lo:hi]
-                for leaf in leaves(points, np.arange(len(mine))):
-                    low, high = points[leaf].min(axis=0), points[leaf].max(axis=0)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([int(size)], pa.int32()), pa.array([block], pa.int32()),
-                         pa.array([low.tolist()]), pa.array([high.tolist()]), pa.array([ids[mine[leaf]].tobytes()], pa.binary()),
-                         pa.array([vectors[leaf].tobytes()], pa.binary())],
-                        ["size", "block", "low", "high", "ids", "vectors"])
-
-    # A task cuts leaves from about eight of them, so memory is bounded and few are left half full.
-    tasks = max(1, usable.count() // (8 * LEAF))
-    cells = usable.repartition(tasks).mapInArrow(
-        cut, "size int, block int, low array<double>, high array<double>, ids binary, vectors binary")
-    cells = settle(cells.withColumn("leaf", F.expr("uuid()")), f"{folder}/leaves")
-
-    reach = float(np.sqrt(2 - 2 * cosine))
-    boxes = cells.select("size", "block", "leaf", "low", "high")
-    bin_of = lambda x: F.floor((x + 1) * (BINS / 2)).cast("int")
-    left = boxes.withColumn("bin", F.explode(F.sequence(bin_of(F.col("low")[0] - reach), bin_of(F.col("high")[0] + reach))))
-    right = boxes.select("size", "block", F.col("leaf").alias("other"), F.col("low").alias("low2"), F.col("high").alias("high2"),
-                         F.explode(F.sequence(bin_of(F.col("low")[0]), bin_of(F.col("high")[0]))).alias("bin"))
-    gap = F.aggregate(F.sequence(F.lit(0), F.size("low") - 1), F.lit(0.0), lambda total, i: total + F.pow(F.greatest(
-        F.lit(0.0), F.col("low")[i] - F.col("high2")[i], F.col("low2")[i] - F.col("high")[i]), F.lit(2.0)))
-    meeting = left.join(right, ["size", "block", "bin"]).where("leaf <= other")
-    meeting = meeting.where(gap <= (2 - 2 * cosine) * F.size("low") / F.col("size") + 2 * SLACK)
-    meeting = meeting.select("block", "size", "leaf", "other").distinct()
-    held = cells.select("leaf", "ids", "vectors")
-    meeting = meeting.join(held, "leaf").join(held.select(F.col("leaf").alias("other"), F.col("ids").alias("ids2"),
-                                                          F.col("vectors").alias("vectors2")), "other")
+    odd = F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    links_at_all = F.coalesce(F.col("id").isNotNull() & ~odd & F.exists("v", lambda x: x != 0), F.lit(False))
+    usable = rows.where(links_at_all)
+    distinct = usable.groupBy("v").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Vectors at a length that keeps squares finite, and turned ones of length one."""
         for batch in batches:
-            for i in range(len(batch)):
-                block, size, leaf, other = (batch.column(c)[i].as_py() for c in ("block", "size", "leaf", "other"))
-                a, b = (np.frombuffer(batch.column(c)[i].as_buffer(), np.int64) for c in ("ids", "ids2"))
-                x, y = (np.frombuffer(batch.column(c)[i].as_buffer()).reshape(-1, size) for c in ("vectors", "vectors2"))
-                same, ids = leaf == other, np.concatenate([a, b])
-                counts, forest = np.zeros(len(ids), np.int64), Forest(len(ids))
-                if same:
-                    forest.link(np.arange(len(a)), np.arange(len(a), len(ids)))
-                for r, o in compare(x, y, same, block, cosine):
-                    counts += np.bincount(r, minlength=len(ids)) + np.bincount(o + len(a), minlength=len(ids))
-                    forest.link(r, o + len(a))
-                p, q = forest.links()
-                linked = np.flatnonzero(counts)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([ids[linked], ids[p]])), pa.array(np.concatenate([counts[linked], np.zeros(len(p), np.int64)])),
-                     pa.array(np.concatenate([ids[linked], ids[q]]))], ["id", "links", "other"])
-
-    found = settle(meeting.mapInArrow(link, "id long, links long, other long"), f"{folder}/links")
-    links = found.groupBy("id").agg(F.sum("links").alias("n_links"))
+            kept, turned = [], []
+            for v in batch.column("v").to_pylist():
+                v = np.array(v)
+                v = np.ldexp(v, -np.frexp(np.abs(v).max())[1])  # powers of two change no digit
+                kept.append(v.tobytes())
+                turned.append((v / np.linalg.norm(v) @ turns.setdefault(len(v), rotation(len(v)))).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("copies"), pa.array(kept, pa.binary()),
+                                              pa.array(turned, pa.binary())], ["id", "copies", "v", "turned"])
+
+    turns: dict[int, np.ndarray] = {}
+    vectors = settle(distinct.mapInArrow(turn, "id long, copies long, v binary, turned binary"), f"{folder}/distinct")
+    bits = max(1, (vectors.count() // CELL).bit_length())
+
+    def place(visiting: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each vector as a resident of its cell, and as a visitor of all cells within reach, for each block."""
+        for batch in batches:
+            sizes = np.array([len(t) // 8 for t in batch.column("turned").to_pylist()])
+            for size in np.unique(sizes):
+                mine = np.flatnonzero(sizes == size)
+                turned, ids = _matrix(batch.column("turned").take(pa.array(mine)), np.float64), batch.column("id").to_numpy()[mine]
+                edges = block_edges(int(size))
+                for block, share in enumerate(shares(int(size), cosine)):
+                    own = turned[:, edges[block]:edges[block + 1]]
+                    coarse = np.rint(own * STEPS).astype(np.int8)
+                    for at in range(0, len(own), 256):
+                        near, cells = visits(own[at:at + 256, :bits], share / 2 + SLACK if visiting else -1.0)
+                        homes = np.arange(len(own[at:at + 256]))
+                        who = np.concatenate([homes, near]) + at
+                        yield pa.RecordBatch.from_arrays([
+                            pa.array(np.full(len(who), size, np.int32)), pa.array(np.full(len(who), block, np.int32)),
+                            pa.array(np.concatenate([cell_of(own[at:at + 256, :bits]), cells])),
+                            pa.array(np.repeat(np.int32([0, 1]), [len(homes), len(near)])), pa.array(ids[who]),
+                            pa.array([c.tobytes() for c in coarse[who]], pa.binary())], ["size", "block", "cell", "visitor", "id", "coarse"])
+
+    cells, homes = (vectors.select("id", "turned").mapInArrow(
+        partial(place, visiting), "size int, block int, cell long, visitor int, id long, coarse binary") for visiting in (True, False))
+    crowded = homes.where("visitor = 0").groupBy("size", "block", "cell").agg(F.ceil(F.count("*") / RESIDENTS).alias("parts")).where("parts > 1")
+    # There is a crowded cell for each RESIDENTS vectors of a block at most.
+    parts = F.coalesce("parts", F.lit(1))
+    part = F.when(F.col("visitor") == 0, F.array(F.pmod(F.xxhash64("id"), parts))).otherwise(F.sequence(F.lit(0).cast("long"), parts - 1))
+    cells = cells.join(F.broadcast(crowded), ["size", "block", "cell"], "left").select(
+        "size", "block", "cell", F.explode(part).alias("part"), "visitor", "id", "coarse")
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Residents and visitors that may be near one another."""
+        read = lambda batch: (batch.column("id").to_numpy(), _matrix(batch.column("coarse"), np.int8).astype(np.float32))
+        found = []
+        for (size, block, *where), (ids, here), (guests, there) in _meetings(batches, read):
+            reach = np.sqrt(shares(size, cosine)[block]) * STEPS + np.sqrt(here.shape[1])
+            far = (here * here).sum(axis=1) + (there * there).sum(axis=1)[:, None] - 2 * there @ here.T
+            near = (far <= reach * reach) & (guests[:, None] != ids)
+            for visitor, who in enumerate((ids[near.any(axis=0)], guests[near.any(axis=1)])):
+                found += [(size, block, *where, visitor, i) for i in who.tolist()]
+            if len(found) > 8192:
+                yield rows_of(found)
+                found = []
+        if found:
+            yield rows_of(found)
+
+    def rows_of(found: list[tuple]) -> pa.RecordBatch:
+        kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), kinds)], [*PLACE, "visitor", "id"])
+
+    def sorted_by_place(table: DataFrame) -> DataFrame:
+        return table.repartition(*PLACE).sortWithinPartitions(*PLACE, "visitor")
+
+    near = sorted_by_place(cells).mapInArrow(screen, "size int, block int, cell long, part long, visitor int, id long").distinct()
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links found in each place; a pair counts in its first block within budget, where the nearer to zero visits."""
+        read = lambda batch: (batch.column("id").to_numpy(), batch.column("copies").to_numpy(),
+                              _matrix(batch.column("v"), np.float64), _matrix(batch.column("turned"), np.float64))
+        for (size, block, *_), (a, m, v, x), (b, n, w, y) in _meetings(batches, read):
+            length = np.einsum("ij,ij->i", w, w)[:, None] * np.einsum("ij,ij->i", v, v)
+            guest, host = np.nonzero((w @ v.T >= (cosine - SLACK) * np.sqrt(length)) & (b[:, None] != a))
+            dot = np.einsum("ij,ij->i", w[guest], v[host])
+            linked = dot / np.sqrt(np.einsum("ij,ij->i", w[guest], w[guest]) * np.einsum("ij,ij->i", v[host], v[host])) >= cosine
+            guest, host = guest[linked], host[linked]
+            edges, p, q = block_edges(size), y[guest], x[host]
+            inside = np.add.reduceat((p - q) ** 2, edges[:-1], axis=1) <= shares(size, cosine)
+            own = slice(edges[block], min(edges[block] + bits, edges[block + 1]))
+            crossed = (p[:, own] > 0) != (q[:, own] > 0)
+            ours, theirs = (np.where(crossed, z[:, own] ** 2, 0).sum(axis=1) for z in (p, q))
+            mine = inside[:, block] & ~inside[:, :block].any(axis=1) & ((ours < theirs) | (ours == theirs) & (b[guest] < a[host]))
+            guest, host = guest[mine], host[mine]
+            if not len(guest):
+                continue
+            ids, forest = np.concatenate([a, b]), Forest(len(a) + len(b))
+            counts = np.bincount(np.concatenate([host, guest + len(a)]), np.concatenate([n[guest], m[host]]), len(ids)).astype(np.int64)
+            forest.link(host, guest + len(a))
+            some, (i, j) = np.flatnonzero(counts), forest.links()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([ids[some], ids[i]])), pa.array(np.concatenate([counts[some], np.zeros(len(i), np.int64)])),
+                 pa.array(np.concatenate([ids[some], ids[j]]))], ["id", "links", "other"])
+
+    found = sorted_by_place(near.join(vectors, "id")).mapInArrow(link, "id long, links long, other long")
+    found = settle(found, f"{folder}/links")
+    links = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(found, "id", "other")
-    named = rows.select("id").join(links, "id", "left").join(groups, groups.node == F.col("id"), "left")
-    return named.select(F.col("id").alias(key), F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                        F.coalesce("component", "id").alias("component_id"),
-                        F.coalesce(F.coalesce("component", "id") == F.col("id"), F.lit(True)).alias("kept"))
+    first = distinct.join(links, "id", "left").join(groups, groups.node == F.col("id"), "left").select(
+        "v", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component"))
+    named = usable.join(first, "v").select("id", "n_links", "component")
+    alone = rows.where(~links_at_all).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
+    return named.union(alone).select(F.col("id").alias(key), "n_links", F.col("component").alias("component_id"),
+                                     F.coalesce(F.col("component") == F.col("id"), F.lit(True)).alias("kept"))
