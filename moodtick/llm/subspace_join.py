@@ -28,10 +28,10 @@ from moodtick.llm.storage import new_folder, settle
 
 BLOCKS = 4
 #: Vectors that a cell should hold on average, and residents of a cell compared in one place.
-CELL = 16
+CELL = 256
 RESIDENTS = 4096
 #: Visitors compared at once.
-TILE = 512
+TILE = 2048
 #: Slack of squared distances, far above rounding and far below any share.
 SLACK = 1e-9
 #: Steps of a coordinate in the first comparison.
@@ -72,7 +72,15 @@ def visits(points: np.ndarray, most: float) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _matrix(column: pa.Array, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
+    """Rows of equal length from a binary column."""
+    _, offsets, data = column.buffers()
+    ends = np.frombuffer(offsets, np.int32)[column.offset:column.offset + len(column) + 1]
+    return np.frombuffer(data, np.uint8)[ends[0]:ends[-1]].view(kind).reshape(len(column), -1)
+
+
+def _binary(rows: np.ndarray) -> pa.Array:
+    ends = np.arange(len(rows) + 1, dtype=np.int32) * (rows.shape[1] * rows.itemsize)
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(rows))])
 
 
 def _meetings(batches: Iterator[pa.RecordBatch], read: Callable[[pa.RecordBatch], tuple]) -> Iterator[tuple[tuple, tuple, tuple]]:
@@ -153,7 +161,7 @@ def near_duplicate_vectors(df: DataFrame, key: str = "vec_id", vector: str = "em
                             pa.array(np.full(len(who), size, np.int32)), pa.array(np.full(len(who), block, np.int32)),
                             pa.array(np.concatenate([cell_of(own[at:at + 256, :bits]), cells])),
                             pa.array(np.repeat(np.int32([0, 1]), [len(homes), len(near)])), pa.array(ids[who]),
-                            pa.array([c.tobytes() for c in coarse[who]], pa.binary())], ["size", "block", "cell", "visitor", "id", "coarse"])
+                            _binary(coarse[who])], ["size", "block", "cell", "visitor", "id", "coarse"])
 
     cells, homes = (vectors.select("id", "turned").mapInArrow(
         partial(place, visiting), "size int, block int, cell long, visitor int, id long, coarse binary") for visiting in (True, False))
