@@ -30,8 +30,9 @@ BLOCKS = 4
 #: Vectors that a cell should hold on average, and residents of a cell compared in one place.
 CELL = 256
 RESIDENTS = 4096
-#: Visitors compared at once.
-TILE = 2048
+#: Visitors compared at once, and pairs verified at once.
+TILE = 1024
+PAIRS = 1 << 14
 #: Slack of squared distances, far above rounding and far below any share.
 SLACK = 1e-9
 #: Steps of a coordinate in the first comparison.
@@ -202,23 +203,27 @@ def near_duplicate_vectors(df: DataFrame, key: str = "vec_id", vector: str = "em
         read = lambda batch: (batch.column("id").to_numpy(), batch.column("copies").to_numpy(),
                               _matrix(batch.column("v"), np.float64), _matrix(batch.column("turned"), np.float64))
         for (size, block, *_), (a, m, v, x), (b, n, w, y) in _meetings(batches, read):
-            length = np.einsum("ij,ij->i", w, w)[:, None] * np.einsum("ij,ij->i", v, v)
-            guest, host = np.nonzero((w @ v.T >= (cosine - SLACK) * np.sqrt(length)) & (b[:, None] != a))
-            dot = np.einsum("ij,ij->i", w[guest], v[host])
-            linked = dot / np.sqrt(np.einsum("ij,ij->i", w[guest], w[guest]) * np.einsum("ij,ij->i", v[host], v[host])) >= cosine
-            guest, host = guest[linked], host[linked]
-            edges, p, q = block_edges(size), y[guest], x[host]
-            inside = np.add.reduceat((p - q) ** 2, edges[:-1], axis=1) <= shares(size, cosine)
+            length = np.sqrt(np.einsum("ij,ij->i", w, w)[:, None] * np.einsum("ij,ij->i", v, v))
+            guests, hosts = np.nonzero((w @ v.T >= (cosine - SLACK) * length) & (b[:, None] != a))
+            ids, counts, forest = np.concatenate([a, b]), np.zeros(len(a) + len(b), np.int64), Forest(len(a) + len(b))
+            edges = block_edges(size)
             own = slice(edges[block], min(edges[block] + bits, edges[block + 1]))
-            crossed = (p[:, own] > 0) != (q[:, own] > 0)
-            ours, theirs = (np.where(crossed, z[:, own] ** 2, 0).sum(axis=1) for z in (p, q))
-            mine = inside[:, block] & ~inside[:, :block].any(axis=1) & ((ours < theirs) | (ours == theirs) & (b[guest] < a[host]))
-            guest, host = guest[mine], host[mine]
-            if not len(guest):
+            for at in range(0, len(guests), PAIRS):
+                guest, host = guests[at:at + PAIRS], hosts[at:at + PAIRS]
+                dot = np.einsum("ij,ij->i", w[guest], v[host])
+                linked = dot / np.sqrt(np.einsum("ij,ij->i", w[guest], w[guest]) * np.einsum("ij,ij->i", v[host], v[host])) >= cosine
+                p, q = y[guest], x[host]
+                inside = np.add.reduceat((p - q) ** 2, edges[:-1], axis=1) <= shares(size, cosine)
+                crossed = (p[:, own] > 0) != (q[:, own] > 0)
+                ours, theirs = (np.where(crossed, z[:, own] ** 2, 0).sum(axis=1) for z in (p, q))
+                first = inside[:, block] & ~inside[:, :block].any(axis=1)
+                mine = linked & first & ((ours < theirs) | (ours == theirs) & (b[guest] < a[host]))
+                guest, host = guest[mine], host[mine]
+                np.add.at(counts, host, n[guest])
+                np.add.at(counts, guest + len(a), m[host])
+                forest.link(host, guest + len(a))
+            if not counts.any():
                 continue
-            ids, forest = np.concatenate([a, b]), Forest(len(a) + len(b))
-            counts = np.bincount(np.concatenate([host, guest + len(a)]), np.concatenate([n[guest], m[host]]), len(ids)).astype(np.int64)
-            forest.link(host, guest + len(a))
             some, (i, j) = np.flatnonzero(counts), forest.links()
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([ids[some], ids[i]])), pa.array(np.concatenate([counts[some], np.zeros(len(i), np.int64)])),
