@@ -69,11 +69,11 @@ def quarantined_rows(spark: SparkSession, root: str) -> DataFrame:
     wh = _warehouse(spark, "quarantine")
     lex = wh_tables.lexicons(spark, root)
     found = []
-    for source, table, key in (("tweets", "quarantine_tweets", "tweet_id"), ("forum_posts", "quarantine_posts", "reddit_post_id")):
+    for source in ("tweets", "forum_posts"):
         # Only rows that break a rule are of interest here, so the others need no load.
         loads.load_runs(spark, wh, source, loads.rule_breakers(tables.read_table(spark, root, source), source), lex=lex)
-        found.append(loads.quarantined(spark, wh, table, source).select(
-            F.lit(source).alias("source_table"), hour_start("fetched_at").alias("run_hour"), F.col(key).alias("id"), "fetched_at",
+        found.append(loads.quarantined(spark, wh, source).select(
+            F.lit(source).alias("source_table"), hour_start("fetched_at").alias("run_hour"), "id", "fetched_at",
             F.array_join("violations", ",").alias("broken_rules")))
     return found[0].union(found[1])
 

@@ -119,9 +119,9 @@ def _log(spark: SparkSession, wh: Warehouse, source: str | None) -> DataFrame:
     return log if source is None else log.where(F.col("source") == source)
 
 
-def _of_runs_in_force(spark: SparkSession, wh: Warehouse, table: str, source: str) -> DataFrame:
+def _of_runs_in_force(spark: SparkSession, wh: Warehouse, table: str, source: str, schema: str = "") -> DataFrame:
     """Rows that runs left in a table with ``fetched_at``, each from the latest batch of its run."""
-    rows = lake.read_table_or_empty(spark, wh.path(table), "fetched_at timestamp, load_batch bigint")
+    rows = lake.read_table_or_empty(spark, wh.path(table), f"{schema}fetched_at timestamp, load_batch bigint")
     log = committed(spark, wh, source).select("load_batch", F.unix_seconds("run_hour").alias("run"))
     return rows.withColumn("run", run_of("fetched_at")).join(F.broadcast(log), ["load_batch", "run"], "left_semi")
 
@@ -461,9 +461,11 @@ def rule_breakers(raw: DataFrame, source: str) -> DataFrame:
     return raw.where(F.exists(F.array(*[F.col(c).isNull() for c in columns]), lambda missing: missing))
 
 
-def quarantined(spark: SparkSession, wh: Warehouse, table: str, source: str) -> DataFrame:
-    """Rows that the runs in force set aside, with the rules they broke."""
-    return _of_runs_in_force(spark, wh, table, source).drop("run", "load_batch")
+def quarantined(spark: SparkSession, wh: Warehouse, source: str) -> DataFrame:
+    """``id, fetched_at, violations`` of the rows that the runs in force of tweets or posts set aside."""
+    table, key = {"tweets": ("quarantine_tweets", "tweet_id"), "forum_posts": ("quarantine_posts", "reddit_post_id")}[source]
+    rows = _of_runs_in_force(spark, wh, table, source, f"{key} string, violations array<string>, ")
+    return rows.select(F.col(key).alias("id"), "fetched_at", "violations")
 
 
 def final_table(spark: SparkSession, wh: Warehouse, table: str) -> DataFrame:
