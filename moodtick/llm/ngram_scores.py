@@ -11,7 +11,8 @@ are counted where the texts are, and only distinct pairs travel to build the
 second level.  Texts are looked up in the first level as they are read, and their
 word pairs travel to tasks that look them up in one part of the second level.  A
 very common pair is dealt to several such tasks, and none holds more than a block
-of pairs at once.
+of pairs at once.  What a task finds goes back in one packet for each slice of
+texts, and is added up there.
 """
 
 from __future__ import annotations
@@ -37,12 +38,16 @@ PRIOR = 200.0
 #: Steps of a stored log10 probability.
 STEPS = 4096
 END = np.uint64(1)
-#: What travels to a lookup: pairs of word ids, and for each text there its number of pairs and its number.
-BLOBS = ("contexts", "words", "lengths", "numbers")
+#: What travels to a lookup: pairs of word ids, and for each text there its number of pairs and its place in its slice.
+BLOBS = ("contexts", "words", "lengths", "places")
+#: What comes back: what is known of a slice's texts, or sums of scores for some of them.
+PACKETS = {"slice": "binary", "texts": "binary", "places": "binary", "sums": "binary"}
 SEED = 11
 #: Pairs that travel together at most, and bytes of word ids looked up at once, or little more.
 MOST_PAIRS = 1 << 16
 BLOCK_BYTES = 4 << 20
+#: Bytes of text in a slice whose word pairs travel together.
+SLICE_BYTES = 8 << 20
 
 
 def hashed_words(texts: pa.Array, lower: bool = True, with_words: bool = False) -> tuple:
@@ -160,13 +165,14 @@ def score_texts(df: DataFrame, training: str, key: str = "doc_id", text: str = "
 
     A null text is its end mark alone.  Null and repeated keys each keep their
     row.  Without training rows, every word is unknown.  Other columns are ignored.
+    More than 4 billion distinct words are refused.
     """
     folder = new_folder(df.sparkSession, "ngrams")
     rows = df.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"),
                      F.coalesce(F.expr(training), F.lit(False)).alias("trained"))
-    kinds = {"number": "long", "id": rows.schema["id"].dataType.simpleString().replace("bigint", "long"), "trained": "boolean",
-             "n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
-    travelling = {**{k: v for k, v in kinds.items() if k != "score"}, "part": "long", "piece": "long", **dict.fromkeys(BLOBS, "binary")}
+    kinds = {"id": rows.schema["id"].dataType.simpleString().replace("bigint", "long"), "trained": "boolean",
+             "n_tokens": "long", "n_known": "long", "base_score": "double"}
+    travelling = {"slice": "binary", "texts": "binary", "part": "long", "piece": "long", **dict.fromkeys(BLOBS, "binary")}
     parts = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,6 +200,8 @@ def score_texts(df: DataFrame, training: str, key: str = "doc_id", text: str = "
     files = settle(counted.repartition("part").sortWithinPartitions("part").mapInArrow(
         keep_words, "part long, file string, size long, tokens long, singles long"), f"{folder}/words").collect()
     tokens, singles = sum(f.tokens for f in files), sum(f.singles for f in files)
+    if sum(f.size for f in files) >= 2**32 - 1:
+        raise ValueError("word ids of 32 bits hold fewer than 2**32 - 1 distinct words")
     level = folder, [(f.part, f.file, f.size) for f in files], parts, tokens, singles
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,22 +233,22 @@ def score_texts(df: DataFrame, training: str, key: str = "doc_id", text: str = "
     def pair_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(*level)
         for batch in batches:
-            for start, stop, texts in slices(batch.column("text")):
-                part = batch.slice(start, stop - start)
+            for start, stop, texts in slices(batch.column("text"), SLICE_BYTES):
+                part, number = batch.slice(start, stop - start), batch.column("number")[start].as_py()
+                own_slice = [number.to_bytes(8, "big")]
                 hashes, codes, ends = hashed_words(texts)
                 ids, counts = vocabulary.find(hashes)
                 known, lengths = (counts > 0)[codes], np.diff(ends, prepend=0)
                 base, first = np.log10((counts + 1) / (tokens + vocabulary.size + 1))[codes], ends - lengths
-                yield _batch(travelling, len(part), {
-                    "number": part.column("number"), "id": part.column("id"), "trained": part.column("trained"), "n_tokens": lengths,
-                    "n_known": np.add.reduceat(known.astype(np.int64), first), "base_score": np.add.reduceat(base, first),
-                    "part": np.full(len(part), -1), "piece": np.arange(len(part))})
+                texts = pa.RecordBatch.from_arrays(
+                    [part.column("id"), part.column("trained"), pa.array(lengths), pa.array(np.add.reduceat(known.astype(np.int64), first)),
+                     pa.array(np.add.reduceat(base, first))], list(kinds))
+                yield _batch(travelling, 1, {"slice": own_slice, "texts": [_written(texts)], "part": [-1], "piece": [number]})
                 before, words = _neighbours(vocabulary, ids[codes], ends)
-                row, numbers = np.repeat(np.arange(len(part)), lengths), part.column("number").to_numpy()
-                for pieces in dealt_pairs(before, words, row, parts):
-                    texts_, own = np.unique(np.frombuffer(pieces.pop("rows")[0], np.int64), return_counts=True)
-                    pieces |= {"lengths": [own.astype("<u4").tobytes()], "numbers": [numbers[texts_].tobytes()]}
-                    yield _batch(travelling, 1, pieces)
+                for pieces in dealt_pairs(before, words, np.repeat(np.arange(len(part)), lengths), parts):
+                    places, own = np.unique(np.frombuffer(pieces.pop("rows")[0], np.int64), return_counts=True)
+                    yield _batch(travelling, 1, pieces | {
+                        "slice": own_slice, "lengths": [own.astype("<u4").tobytes()], "places": [places.astype("<u4").tobytes()]})
 
     def score_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(*level)
@@ -248,14 +256,19 @@ def score_texts(df: DataFrame, training: str, key: str = "doc_id", text: str = "
         def pairs_only() -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 texts = pc.less(batch.column("part"), 0)
-                done.append(batch.filter(texts).select(list(kinds)[:-1]))
+                told.append(batch.filter(texts))
                 yield batch.filter(pc.invert(texts))
 
-        done: list[pa.RecordBatch] = []
+        def passed_on() -> Iterator[pa.RecordBatch]:
+            while told:
+                own = told.pop()
+                yield _batch(PACKETS, len(own), {name: own.column(name) for name in ("slice", "texts")})
+
+        told: list[pa.RecordBatch] = []
         opened, trie = None, None
-        for columns in _gathered(pairs_only(), BLOBS, BLOCK_BYTES):
-            contexts, words, lengths, numbers = (
-                np.concatenate([np.frombuffer(b, kind) for b in column]) for column, kind in zip(columns, ("<u4", "<u4", "<u4", "<i8")))
+        for *columns, numbers in _gathered(pairs_only(), (*BLOBS, "slice"), BLOCK_BYTES):
+            sizes = [b.size // 4 for b in columns[2]]
+            contexts, words, lengths, places = (np.concatenate([np.frombuffer(b, "<u4") for b in column]) for column in columns)
             pairs, place = np.unique(_joined(contexts, words), return_inverse=True)
             contexts, words = _parted(pairs)
             prior, whole = _prior(vocabulary, contexts, words)
@@ -266,22 +279,42 @@ def score_texts(df: DataFrame, training: str, key: str = "doc_id", text: str = "
                 found, known = trie.find(contexts, words)
                 scores = np.where(known, found, scores)
             sums = np.add.reduceat(scores[place], np.cumsum(lengths, dtype=np.int64) - lengths)
-            yield from _finished(done)
-            yield _batch(kinds, len(sums), {"number": numbers, "score": sums})
-        yield from _finished(done)
-
-    def _finished(done: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while done:
-            batch = done.pop()
-            yield _batch(kinds, len(batch), dict(zip(list(kinds)[:-1], batch.columns)))
-
-    # A row's number stands for it on the way; it depends on the files alone.
+            cuts = np.cumsum(sizes)[:-1]
+            yield from passed_on()
+            yield _batch(PACKETS, len(sizes), {"slice": [n.to_pybytes() for n in numbers], "places": [p.tobytes() for p in np.split(places, cuts)],
+                                               "sums": [p.tobytes() for p in np.split(sums, cuts)]})
+        yield from passed_on()
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Texts of each slice with their sums; a slice's texts come before its packets."""
+        texts, scores = None, None
+        for batch in batches:
+            for own, places, sums in zip(*(batch.column(name) for name in ("texts", "places", "sums"))):
+                if own.is_valid:
+                    if texts:
+                        yield texts.append_column("score", pa.array(scores))
+                    texts = pa.ipc.open_stream(own.as_buffer()).read_next_batch()
+                    scores = np.zeros(len(texts))
+                else:
+                    scores[np.frombuffer(places.as_buffer(), "<u4")] += np.frombuffer(sums.as_buffer(), "<f8")
+        if texts:
+            yield texts.append_column("score", pa.array(scores))
+
+    # The number of its first text stands for a slice on the way; it depends on the files alone.
     numbered = rows.withColumn("number", F.monotonically_increasing_id())
     paired = numbered.mapInArrow(pair_words, _ddl(travelling))
-    scored = paired.repartition("part", "piece").sortWithinPartitions("part").mapInArrow(score_pairs, _ddl(kinds))
-    return scored.groupBy("number").agg(
-        F.max("id").alias(key), F.max("trained").alias("trained"), F.max("n_tokens").alias("n_tokens"), F.max("n_known").alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), F.max("base_score").alias("base_score"), F.sum("score").alias("score")).drop("number")
+    packets = paired.repartition("part", "piece").sortWithinPartitions("part").mapInArrow(score_pairs, _ddl(PACKETS))
+    scored = packets.repartition("slice").sortWithinPartitions("slice", F.asc_nulls_first("places"), "sums").mapInArrow(
+        add_up, _ddl({**kinds, "score": "double"}))
+    return scored.select(F.col("id").alias(key), "trained", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
+                         "base_score", "score")
+
+
+def _written(batch: pa.RecordBatch) -> bytes:
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, batch.schema) as writer:
+        writer.write_batch(batch)
+    return out.getvalue().to_pybytes()
 
 
 def _neighbours(vocabulary: Vocabulary, words: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
