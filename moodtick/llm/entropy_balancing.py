@@ -118,7 +118,7 @@ def repeat_documents(df: DataFrame, key: str = "doc_id", source: str = "source",
                      weights: tuple[float, ...] = (5, 2, 1)) -> DataFrame:
     """The mix itself: each row of ``df`` as often as it is taken, with the columns of ``df``."""
     copies = mixed_documents(df, key, source, text, weights).select(
-        F.struct(F.col(key), F.col("source"), F.col("size")).alias("_mixed"), F.col("copies").alias("_copies")).distinct()
+        F.struct(F.col(key), F.col("source"), F.col("size")).alias("mixed"), "copies").distinct()
     own = F.struct(F.col(key), F.col(source).cast("string").alias("source"), word_count(F.col(text)).alias("size"))
-    rows = df.withColumn("_own", own).join(copies, F.col("_own").eqNullSafe(F.col("_mixed"))).where("_copies > 0")
-    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies")))).select(*df.columns)
+    rows = df.select(F.struct("*").alias("row"), own.alias("own")).join(copies, F.col("own").eqNullSafe(F.col("mixed"))).where("copies > 0")
+    return rows.select("row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))).select("row.*")

@@ -57,12 +57,13 @@ def assign_shards(df: DataFrame, key: str = "doc_id", text: str = "text", limit_
             break
         depth, step = last, 2 * STEP
     # The directory has a few entries for each shard, so that texts mostly stay where they are for this join.
-    rows = df.drop("shard", "shard_bytes").withColumn("_bits", name).withColumn("_own", F.lit(None).cast("struct<shard:string,shard_bytes:long>"))
+    kept = df.drop("shard", "shard_bytes")
+    rows = kept.select(F.struct("*").alias("_row"), name.alias("_bits"), F.lit(None).cast("struct<shard:string,shard_bytes:long>").alias("_own"))
     for last, own in found:
         entries = own.select(F.col("prefix").alias("_prefix"), F.struct("shard", "shard_bytes").alias("_found"))
         rows = rows.join(entries, F.substring("_bits", 1, last) == F.col("_prefix"), "left")
         rows = rows.withColumn("_own", F.coalesce("_own", "_found")).drop("_prefix", "_found")
-    return rows.select("*", "_own.shard", "_own.shard_bytes").drop("_bits", "_own")
+    return rows.select("_row.*", "_own.shard", "_own.shard_bytes")
 
 
 def write_shards(df: DataFrame, folder: str, key: str = "doc_id", text: str = "text", limit_bytes: int = LIMIT_BYTES) -> DataFrame:

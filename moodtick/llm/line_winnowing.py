@@ -149,13 +149,13 @@ def drop_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text",
     """
     removed = settle(repeated_lines(df, key, text, min_words).distinct().groupBy("id", "version").agg(
         F.collect_list(F.struct("first_line", "last_line")).alias("runs")), new_folder(df.sparkSession, "repeated"))
-    removed = removed.select(F.struct("id", "version").alias("_row"), F.col("runs").alias("_runs"))
-    rows = df.withColumn("_row", F.struct(F.col(key).cast("long").alias("id"), F.xxhash64(text).alias("version")))
-    joined = rows.join(removed, "_row", "left")
-    lines = F.split(text, "\n")
-    stay = F.filter(lines, lambda line, i: ~F.exists("_runs", lambda run: i.between(run.first_line, run.last_line)))
-    cut = F.col("_runs").isNotNull()
-    joined = joined.withColumn("_stay", F.when(cut, stay))
-    joined = joined.withColumn("lines_removed", F.when(cut, F.size(lines) - F.size("_stay")).otherwise(0))
-    joined = joined.withColumn(text, F.when(cut, F.array_join("_stay", "\n")).otherwise(F.col(text)))
-    return joined.select(*df.columns, *["lines_removed"][:"lines_removed" not in df.columns])
+    removed = removed.select(F.struct("id", "version").alias("place"), "runs")
+    rows = df.select(F.struct("*").alias("row"), F.struct(F.col(key).cast("long").alias("id"), F.xxhash64(text).alias("version")).alias("place"))
+    joined, whole, cut = rows.join(removed, "place", "left"), F.col("row")[text], F.col("runs").isNotNull()
+    lines = F.split(whole, "\n")
+    stay = F.filter(lines, lambda line, i: ~F.exists("runs", lambda run: i.between(run.first_line, run.last_line)))
+    joined = joined.withColumn("stay", F.when(cut, stay))
+    columns = {name: F.col("row")[name] for name in df.columns} | {
+        text: F.when(cut, F.array_join("stay", "\n")).otherwise(whole),
+        "lines_removed": F.when(cut, F.size(lines) - F.size("stay")).otherwise(0)}
+    return joined.select(*[value.alias(name) for name, value in columns.items()])

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from moodtick.llm import entropy_balancing, extendible_shards, likelihood_rules, ngram_scores, weak_labels
+from moodtick.llm import entropy_balancing, extendible_shards, likelihood_rules, line_winnowing, ngram_scores, weak_labels
 from moodtick.llm.elias_fano import EliasFano
 
 from .conftest import prose
@@ -107,3 +107,14 @@ def test_shards_stay_within_the_limit_and_keep_equal_rows_together(spark):
     assert sizes[sizes.n > 4000].n.tolist() == [18000] and sizes[sizes.n > 4000].texts.tolist() == [1]
     names = sorted(sizes.index)
     assert not any(b.startswith(a) for a, b in zip(names, names[1:]))
+
+
+def test_columns_named_like_internal_ones_pass_through(spark):
+    # Made-up rows; the second repeats the first, so line dedup empties it.
+    names = ["_runs", "_row", "_own", "_bits", "_copies", "runs", "row", "own", "copies", "place", "a.b"]
+    df = spark.createDataFrame([(i, prose(3, 60), "s", *[f"{n}{i}" for n in names]) for i in range(2)], ["doc_id", "text", "source", *names])
+    deduped = line_winnowing.drop_repeated_lines(df)
+    for found in (deduped, entropy_balancing.repeat_documents(df), extendible_shards.assign_shards(df)):
+        assert found.columns[:len(df.columns)] == df.columns
+        assert {(r[0], *r[3:3 + len(names)]) for r in found.collect()} <= {(i, *[f"{n}{i}" for n in names]) for i in range(2)}
+    assert sorted((r.doc_id, r.text != "", r.lines_removed) for r in deduped.collect()) == [(0, True, 0), (1, False, 1)]
