@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtick.functions.text import clean_text
 from moodtick.functions.time import epoch_seconds_to_ts
 from moodtick.operators import quality, social
+from moodtick.operators.coverage import missing_hours
 from moodtick.plans import warehouse as wh
 from moodtick.sources import candles as candle_source
 from moodtick.sources import tables
+from moodtick.sources.listings import coin_elements
 from moodtick.sources.tables import INPUT_TABLES
 
 TWEET_NOT_NULL = ["tweet_id", "text", "clean_text", "created_at", "source", "retweets", "replies", "likes",
@@ -89,3 +93,16 @@ def key_report(spark: SparkSession, root: str) -> DataFrame:
         .unionByName(orphan("hashtags_tweet", wh.first_hashtags(spark, root), loaded, "tweet_id", False))
         .unionByName(orphan("tags_symbol", wh.final_coin_tags(spark, root), market, "symbol", True))
     )
+
+
+def backfill_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Ranges of hours that the runs of each source, and of each trading pair, missed."""
+    coins = coin_elements(wh.parsed_listings(spark, root))
+    covered = [
+        tables.tweets(spark, root).select(F.lit("tweets"), F.lit(""), "fetched_at"),
+        tables.forum_posts(spark, root).select(F.lit("forum_posts"), F.lit(""), "fetched_at"),
+        coins.select(F.lit("listing_responses"), F.lit(""), "fetched_at"),
+        wh.loaded_candles(spark, root).select(F.lit("candle_responses"), "symbol", "open_time"),
+    ]
+    rows = reduce(DataFrame.union, covered).toDF("source_table", "symbol", "at")
+    return missing_hours(rows, ["source_table", "symbol"], "at")

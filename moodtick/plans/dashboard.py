@@ -8,9 +8,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodtick.functions.text import clean_text
 from moodtick.functions.time import hour_start
-from moodtick.operators import forecast, views
+from moodtick.operators import forecast, social, trends, views
+from moodtick.operators.nearest import join_nearest
+from moodtick.operators.rows import descending_long, first_by
+from moodtick.operators.search import TERM
+from moodtick.operators.word_odds import term_odds
 from moodtick.plans import warehouse as wh
+from moodtick.sources import tables
 
 
 def price_vs_sentiment(spark: SparkSession, root: str, symbol: str = "BTC") -> DataFrame:
@@ -130,3 +136,35 @@ def forecast_next_hour_return(spark: SparkSession, root: str, pair: str = "BTCUS
     found = forecast.forecast_hours(hourly.where("x is not null").join(returns, "hour_start", "left"))
     return found.select((F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("forecast_hour"), "training_hours",
                         F.col("forecast").alias("forecast_return"), F.col("y").alias("actual_return"))
+
+
+def price_reaction(spark: SparkSession, root: str) -> DataFrame:
+    """Each mention of a coin in a tweet, with the coin's last price before it and its first price an hour or more later."""
+    market, tags = wh.final_market(spark, root), wh.all_hashtags(spark, root)
+    mentions = trends.symbol_mentions(wh.final_tweets(spark, root), tags, trends.hashtag_symbols(tags, market))
+    return price_moves(mentions, market)
+
+
+def price_moves(mentions: DataFrame, market: DataFrame) -> DataFrame:
+    """``mentions`` with the quotes before and an hour after ``created_at``, and the return between them."""
+    quotes = first_by(
+        market.where("symbol is not null and price is not null and last_updated is not null").select(
+            "symbol", F.col("last_updated").alias("quoted_at"), "price", "response_id", "cmc_rank", "name"),
+        ["symbol", "quoted_at"], [descending_long("response_id"), F.col("cmc_rank").isNull(), F.col("cmc_rank"), F.col("name").isNull(), F.col("name")])
+    later = mentions.withColumn("later", F.col("created_at") + F.expr("INTERVAL 1 HOUR"))
+    found = join_nearest(later, quotes, "symbol", "created_at", "earlier_quote", before=True)
+    found = join_nearest(found, quotes, "symbol", "later", "later_quote", before=False)
+    return found.select(
+        "tweet_id", "symbol", "created_at", "compound",
+        F.col("earlier_quote.price").alias("price_before"), F.col("earlier_quote.quoted_at").alias("quoted_before"),
+        F.col("later_quote.price").alias("price_after"), F.col("later_quote.quoted_at").alias("quoted_after"),
+        (F.try_divide("later_quote.price", "earlier_quote.price") - 1).alias("price_return"))
+
+
+def words_before_price_moves(spark: SparkSession, root: str, pair: str = "BTCUSDT") -> DataFrame:
+    """How much likelier each word is in tweets before an hour in which a pair rose than before one in which it fell."""
+    moves = wh.loaded_candles(spark, root).where((F.col("symbol") == pair) & (F.col("close") != F.col("open"))).select(
+        (F.col("open_time") - F.expr("INTERVAL 1 HOUR")).alias("hour"), (F.col("close") > F.col("open")).alias("rising"))
+    tweets = social.first_landed_tweets(tables.tweets(spark, root), ("text", "created_at")).select(
+        hour_start("created_at").alias("hour"), F.regexp_extract_all(F.lower(clean_text("text")), F.lit(TERM), F.lit(0)).alias("terms"))
+    return term_odds(tweets.join(moves, "hour"), "terms", "rising")

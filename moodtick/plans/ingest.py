@@ -217,14 +217,14 @@ def cluster_tweet_facts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def write_clustered(df: DataFrame, path: str, ts: str, files_per_date: int = 1) -> None:
+def write_clustered(df: DataFrame, path: str, ts: str) -> None:
     """Write ``df`` partitioned by the UTC date of ``ts``, rows ordered by ``ts`` inside every file.
 
     A range repartition on ``(date, ts)`` gives each task a contiguous time
     slice, so each date folder holds few files whose min/max statistics do
-    not overlap, which lets readers skip files by time.
+    not overlap, which lets readers skip files by time.  Adaptive execution
+    joins small slices, so the number of files follows the data.
     """
     dated = df.withColumn("created_date", F.to_date(F.col(ts)))
-    n = max(1, df.sparkSession.sparkContext.defaultParallelism * files_per_date)
-    laid = dated.repartitionByRange(n, "created_date", ts).sortWithinPartitions("created_date", ts)
+    laid = dated.repartitionByRange("created_date", ts).sortWithinPartitions("created_date", ts)
     laid.write.mode("overwrite").partitionBy("created_date").parquet(path)
