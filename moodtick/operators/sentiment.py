@@ -1,34 +1,30 @@
-"""Lexicon- and rule-based sentiment scoring as a relational Spark job.
+"""Lexicon- and rule-based sentiment scoring as Spark column expressions.
 
 The method is the published VADER rule set (Hutto and Gilbert, ICWSM 2014):
 a valence lexicon, booster and negation words within three tokens, capital
 emphasis, a contrast rule for "but", punctuation emphasis and a normalised
-compound score.  Here it runs as DataFrame operations over a corpus:
-
-1. distinct texts are taken once (one shuffle, keyed by the text itself);
-2. single-code-point emoji are replaced by their descriptions through a
-   broadcast join on exploded characters, regrouped on the same partitioning;
-3. texts are split into tokens, tokens join the word lexicon (broadcast), and
-   neighbours ``w-3 .. w+2`` come from ``lag``/``lead`` over one window whose
-   partitioning matches step 1, so no further shuffle happens;
-4. each rule is its own projection over the token table;
-5. valences are folded in token order per text and turned into the four scores;
-6. scores join back to the rows that carry the text.
-
-The per-text work is bounded by the length of one text, so a hot text (the
-same alert posted many times) costs one scoring and one skew-aware join.
+compound score.  Here each row's text is scored where the row is:
+
+1. single-code-point emoji are replaced by their descriptions;
+2. the text is split into an array of tokens, which are looked up in the lexicon;
+3. the rules go over the tokens with a valence alone, each with the tokens ``-3 .. +2`` around it;
+4. valences are folded in token order and turned into the four scores.
+
+So scoring needs no shuffle or sort, and its work is linear in the length of the texts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import json
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtick.functions.text import (
     WHITESPACE_CLASS,
     count_char,
     is_upper,
-    split_whitespace,
     strip_punctuation,
     strip_whitespace,
 )
@@ -115,22 +111,13 @@ SPECIAL_PHRASES = {
 SCORE_COLUMNS = ("neg", "neu", "pos", "compound")
 
 
-def _sql_string(s: str) -> str:
-    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _sql_list(words) -> str:
-    return ", ".join(_sql_string(w) for w in words)
-
+def _constant(table: dict[str, float]) -> Column:
+    return F.from_json(F.lit(json.dumps(table)), "map<string,double>")
 
-def _sql_map(d: dict[str, float]) -> str:
-    return "map(" + ", ".join(f"{_sql_string(k)}, CAST({float(v)!r} AS DOUBLE)" for k, v in d.items()) + ")"
 
-
-def _is_negator(name: str) -> Column:
-    """``name`` (a lower-cased token column) is a negation word or contains "n't"."""
-    contraction = _sql_string("n't")
-    return F.expr(f"({name} IN ({_sql_list(NEGATORS)}) OR contains({name}, {contraction}))")
+def _is_negator(word: Column) -> Column:
+    """``word`` (a lower-cased token) is a negation word or contains "n't"."""
+    return word.isin(NEGATORS) | word.contains("n't")
 
 
 def _punctuation_amplifier(text: Column) -> Column:
@@ -147,288 +134,177 @@ def distinct_texts(df: DataFrame, text_col: str = "text") -> DataFrame:
     return df.select(F.col(text_col).alias("text")).where(F.col("text").isNotNull()).distinct()
 
 
-# Every distinct text is identified by a 128-bit key, two independent 64-bit
-# hashes (the salt comes first, as each value's hash seeds the next), so token rows carry 16 bytes instead of the whole text.
-TEXT_KEY = ("tk1", "tk2")
-_KEY_SALT = "moodtick-text-key"
-
-
-def text_key(text: Column) -> list[Column]:
-    """The two key columns of a text (null for null text)."""
-    return [
-        F.when(text.isNotNull(), F.xxhash64(text)).alias("tk1"),
-        F.when(text.isNotNull(), F.xxhash64(F.lit(_KEY_SALT), text)).alias("tk2"),
-    ]
-
-
-def keyed_texts(df: DataFrame, text_col: str = "text") -> DataFrame:
-    """Distinct non-null texts with their key, hash-partitioned by the key.
-
-    The distinct combines repeats map-side first; the repartition then moves
-    one row per distinct text, and every later per-text step (emoji
-    regrouping, token windows, the fold) runs on this partitioning.
-    """
-    texts = distinct_texts(df, text_col)
-    return texts.select("text", *text_key(F.col("text"))).repartition(*TEXT_KEY)
-
-
-def _booster_table(lex: Lexicons) -> DataFrame:
-    """Single-word boosters as a small broadcast table (``b_token, b_value``)."""
-    spark = lex.words.sparkSession
-    rows = [(k, float(v)) for k, v in BOOSTERS.items() if " " not in k]
-    return F.broadcast(spark.createDataFrame(rows, "b_token string, b_value double"))
-
-
-def _guarded_lookup(table: dict[str, float], key_sql: str) -> Column:
-    """``table[key]`` with a hashed membership test first, so most keys skip the map scan."""
-    return F.expr(f"CASE WHEN ({key_sql}) IN ({_sql_list(table)}) THEN {_sql_map(table)}[{key_sql}] END")
-
-
 # A character that is not ASCII: emoji keys are non-ASCII code points.
 _NON_ASCII = r"[^\x00-\x7F]"
 # ASCII runs stay whole; every other code point is its own piece.
 _EMOJI_PIECES = r"(?s)[\x00-\x7F]+|."
 
 
-def replace_emoji(texts: DataFrame, lex: Lexicons) -> DataFrame:
-    """``tk1, tk2, text, scored_text``: each known emoji replaced by its description.
+def _replace_emoji(text: Column, pieces: Column, lex: Lexicons) -> Column:
+    """The text with each known emoji replaced by its description, without outer white space.
 
-    Input: ``keyed_texts``.  A space goes before a description unless the
-    text starts there or the previous character is a space; none goes after
-    it.  Outer white space is then stripped.  Only texts holding a non-ASCII
-    character are cut into pieces, and piece rows carry the key, not the
-    text; the regrouping keys on the text key, which is how ``texts`` is
-    already partitioned, so it adds no shuffle.
+    A space goes before a description unless the text starts there or the
+    previous character is a space; none goes after it.
     """
-    arr = F.when(F.col("text").rlike(_NON_ASCII), F.regexp_extract_all("text", F.lit(_EMOJI_PIECES), 0))
-    exploded = texts.select(*TEXT_KEY, "text", F.posexplode_outer(arr).alias("pidx", "piece"))
-    pieces = exploded.select(
-        *TEXT_KEY,
-        F.when(F.col("pidx").isNull() | (F.col("pidx") == 0), F.col("text")).alias("first_text"),
-        "pidx", "piece",
-    )
-    hits = pieces.join(lex.emoji, pieces["piece"] == lex.emoji["emoji"], "left")
-    grouped = hits.groupBy(*TEXT_KEY).agg(
-        F.get(F.collect_list("first_text"), 0).alias("text"),
-        F.map_from_entries(
-            F.collect_list(F.when(F.col("description").isNotNull(), F.struct("pidx", "description")))
-        ).alias("hits"),
-    )
-
-    def rebuilt(all_pieces: Column) -> Column:
-        def piece(p: Column, i: Column) -> Column:
-            desc = F.element_at(F.col("hits"), i)
-            prev_is_space = F.substring(F.get(all_pieces, i - 1), -1, 1) == " "
-            lead = F.when((i == 0) | prev_is_space, F.lit("")).otherwise(F.lit(" "))
-            return F.when(desc.isNotNull(), F.concat(lead, desc)).otherwise(p)
-
-        return F.array_join(F.transform(all_pieces, piece), "")
-
-    replaced = F.when(F.size("hits") == 0, F.col("text")).otherwise(
-        rebuilt(F.regexp_extract_all("text", F.lit(_EMOJI_PIECES), 0)))
-    return grouped.select(*TEXT_KEY, "text", strip_whitespace(replaced).alias("scored_text"))
-
-
-def token_table(texts: DataFrame, lex: Lexicons) -> DataFrame:
-    """One row per token of each distinct text with its valence in context.
-
-    Input: ``keyed_texts``.  Output columns: the text key ``tk1, tk2``,
-    ``amp`` (the text's punctuation emphasis), ``i`` (0-based position, null
-    for a text with no tokens), ``token``, ``valence`` and ``last_i`` (the
-    text's last position).  Rows stay sorted by key and position within
-    partitions.
+    def described(piece: Column, i: Column) -> Column:
+        after_space = (i == 0) | F.endswith(F.get(pieces, i - 1), F.lit(" "))
+        return F.coalesce(F.concat(F.when(after_space, "").otherwise(" "), lex.description(piece)), piece)
+
+    return strip_whitespace(F.when(pieces.isNull(), text).otherwise(F.array_join(F.transform(pieces, described), "")))
+
+
+def _valence_rules() -> list[Callable[[Column, Column], Column]]:
+    """The rules in their order. Each takes a token's surroundings and its valence so far, and gives the new one."""
+    boosters = _constant({k: v for k, v in BOOSTERS.items() if " " not in k})
+    phrase_boosters = _constant({k: v for k, v in BOOSTERS.items() if " " in k})
+    phrases = _constant(SPECIAL_PHRASES)
+    scalar, caps = F.lit(NEGATION_SCALAR), F.lit(CAPS_INCREMENT)
+
+    def joined(c: Column, *names: str) -> Column:
+        return F.concat_ws(" ", *[c[n] for n in names])
+
+    def no_before(c: Column, v: Column) -> Column:
+        # "no" before a lexicon word gives its own valence up; one or two words back, or three
+        # back with "or"/"nor" in between, it negates.
+        before = (c["w_1"] == "no") | (c["w_2"] == "no") | ((c["w_3"] == "no") & c["w_1"].isin("or", "nor"))
+        return F.when(before, v * scalar).when((c["w0"] == "no") & c["lex1"], 0.0).otherwise(v)
+
+    def capitals(c: Column, v: Column) -> Column:
+        return F.when(c["up0"] & c["cap_diff"], F.when(v > 0, v + caps).otherwise(v - caps)).otherwise(v)
+
+    def gate(c: Column, d: int) -> Column:
+        return c[f"w_{d}"].isNotNull() & ~c[f"lex_{d}"]
+
+    def boosted(d: int) -> Callable[[Column, Column], Column]:
+        def rule(c: Column, v: Column) -> Column:
+            step = F.element_at(boosters, c[f"w_{d}"])
+            step = F.when(v < 0, -step).otherwise(step) + F.when(
+                c[f"up_{d}"] & c["cap_diff"], F.when(v > 0, caps).otherwise(-caps)).otherwise(0.0)
+            return F.when(gate(c, d), v + F.coalesce(step * {1: 1.0, 2: 0.95, 3: 0.9}[d], F.lit(0.0))).otherwise(v)
+        return rule
+
+    def negated(d: int) -> Callable[[Column, Column], Column]:
+        def rule(c: Column, v: Column) -> Column:
+            w_1, w_2, w_3 = c["w_1"], c["w_2"], c["w_3"]
+            out = F.when(~gate(c, d), v)
+            if d == 2:
+                out = out.when((w_2 == "never") & w_1.isin("so", "this"), v * 1.25).when((w_2 == "without") & (w_1 == "doubt"), v)
+            elif d == 3:
+                out = out.when(((w_3 == "never") & w_2.isin("so", "this")) | w_1.isin("so", "this"), v * 1.25).when(
+                    (w_3 == "without") & ((w_2 == "doubt") | (w_1 == "doubt")), v)
+            return out.when(_is_negator(c[f"w_{d}"]), v * scalar).otherwise(v)
+        return rule
+
+    def special_phrases(c: Column, v: Column) -> Column:
+        spans = [("w0", "w1", "w2"), ("w0", "w1"), ("w_1", "w0"), ("w_2", "w_1", "w0"), ("w_2", "w_1"), ("w_3", "w_2", "w_1"), ("w_3", "w_2")]
+        found = [F.when(c[names[-1]].isNotNull(), F.element_at(phrases, joined(c, *names))) for names in spans]
+        return F.when(gate(c, 3), F.coalesce(*found, v)).otherwise(v)
+
+    def booster_phrases(c: Column, v: Column) -> Column:
+        for names in (("w_3", "w_2", "w_1"), ("w_3", "w_2"), ("w_2", "w_1")):
+            v = v + F.coalesce(F.element_at(phrase_boosters, joined(c, *names)), F.lit(0.0))
+        return v
+
+    def least(c: Column, v: Column) -> Column:
+        # "least" one back negates, unless it reads "at least" or "very least".
+        kept = F.coalesce(c["w_2"].isin("at", "very"), F.lit(False))
+        return F.when((c["w_1"] == "least") & ~c["lex_1"] & ~kept, v * scalar).otherwise(v)
+
+    def contrast(c: Column, v: Column) -> Column:
+        # Halve before the first "but", one and a half times after it.
+        return F.when(c["i"] < c["first_but"], v * 0.5).when(c["i"] > c["first_but"], v * 1.5).otherwise(v)
+
+    return [no_before, capitals, boosted(1), negated(1), boosted(2), negated(2), boosted(3), negated(3), special_phrases,
+            lambda c, v: F.when(gate(c, 3), booster_phrases(c, v)).otherwise(v), least, contrast]
+
+
+def _with_valences(df: DataFrame, text_col: str, lex: Lexicons) -> DataFrame:
+    """Add what scores are made of: ``_amp``, the text's punctuation emphasis; ``_tokens``; ``_at``, the position
+    of each token that has a valence and null for the others; and ``_hits``, the position ``i`` of each of
+    the former with ``v``, its valence in context.
     """
-    phrase_boosters = {k: v for k, v in BOOSTERS.items() if " " in k}
-    replaced = replace_emoji(texts, lex)
+    text = F.col(text_col)
+    # Each step is a projection of its own, so that lambdas read arrays that are there already.
+    df = df.withColumn("_pieces", F.when(text.rlike(_NON_ASCII), F.regexp_extract_all(text, F.lit(_EMOJI_PIECES), F.lit(0))))
+    df = df.withColumn("_scored", _replace_emoji(text, F.col("_pieces"), lex)).drop("_pieces")
+    split = F.transform(F.split("_scored", WHITESPACE_CLASS + "+"), strip_punctuation)
+    df = df.withColumns({"_amp": _punctuation_amplifier(F.col("_scored")),
+                         "_tokens": F.when(F.col("_scored") == "", F.array().cast("array<string>")).otherwise(split)}).drop("_scored")
+    df = df.withColumn("_lower", F.transform("_tokens", F.lower))
+
+    def upper(token: Column, i: Column) -> Column:
+        lowered = F.get("_lower", i)
+        return (token != lowered) & is_upper(token, lowered)  # most tokens are told by the first test
+
+    df = df.withColumns({"_upper": F.transform("_tokens", upper), "_lex": F.transform("_lower", lex.valence)})
+    df = df.withColumns({"_cap_diff": F.exists("_upper", lambda u: u) & F.exists("_upper", lambda u: ~u),
+                         "_first_but": F.nullif(F.array_position("_lower", "but"), F.lit(0)) - 1})
+
+    def active(valence: Column, i: Column) -> Column:
+        word = F.get("_lower", i)
+        kind_of = (word == "kind") & F.coalesce(F.get("_lower", i + 1) == "of", F.lit(False))
+        return F.when(valence.isNotNull() & ~word.isin([b for b in BOOSTERS if " " not in b]) & ~kind_of, i)
+
+    def surroundings(i: Column) -> Column:
+        fields = {"i": i, "up0": F.get("_upper", i), "lex1": F.get("_lex", i + 1).isNotNull(), "cap_diff": F.col("_cap_diff"),
+                  "first_but": F.col("_first_but"), "w0": F.get("_lower", i), "w1": F.get("_lower", i + 1), "w2": F.get("_lower", i + 2)}
+        for d in (1, 2, 3):
+            fields |= {f"w_{d}": F.get("_lower", i - d), f"up_{d}": F.get("_upper", i - d), f"lex_{d}": F.get("_lex", i - d).isNotNull()}
+        return F.struct(*[v.alias(k) for k, v in fields.items()], F.get("_lex", i).alias("lex"))
+
+    def in_context(c: Column) -> Column:
+        v = F.array(c["lex"])
+        for rule in _valence_rules():
+            v = F.transform(v, lambda value: rule(c, value))
+        return F.struct(c["i"].alias("i"), F.get(v, 0).alias("v"))
+
+    df = df.withColumn("_at", F.transform("_lex", active))
+    hits = F.transform(F.transform(F.filter("_at", lambda i: i.isNotNull()), surroundings), in_context)
+    return df.withColumn("_hits", hits).drop("_lower", "_upper", "_lex", "_cap_diff", "_first_but")
 
-    toks = replaced.select(
-        *TEXT_KEY,
-        _punctuation_amplifier(F.col("scored_text")).alias("amp"),
-        F.posexplode_outer(split_whitespace("scored_text")).alias("i", "raw"),
-    )
-    toks = toks.select(*TEXT_KEY, "amp", "i", strip_punctuation("raw").alias("token"))
-    toks = toks.select("*", F.lower("token").alias("lower"))
-    toks = toks.select("*", is_upper("token", F.col("lower")).alias("upper"))
-    words = lex.words.select(F.col("token").alias("lex_token"), F.col("valence").alias("lex_valence"))
-    t = toks.join(words, toks["lower"] == words["lex_token"], "left").drop("lex_token")
-    boosters = _booster_table(lex)
-    t = t.join(boosters, t["lower"] == boosters["b_token"], "left").drop("b_token")
-    t = t.withColumn("in_lex", F.col("lex_valence").isNotNull())
-
-    ordered = Window.partitionBy(*TEXT_KEY).orderBy("i")
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    n_upper = F.sum(F.col("upper").cast("int")).over(whole)
-    neighbours = {
-        "cap_diff": (n_upper > 0) & (n_upper < F.count("token").over(whole)),
-        "first_but": F.min(F.when(F.col("lower") == "but", F.col("i"))).over(whole),
-        "last_i": F.max("i").over(whole),
-        "w1": F.lead("lower", 1).over(ordered),
-        "w2": F.lead("lower", 2).over(ordered),
-        "lex1": F.lead("in_lex", 1).over(ordered),
-    }
-    for d in (1, 2, 3):
-        neighbours[f"w_{d}"] = F.lag("lower", d).over(ordered)
-        neighbours[f"lex_{d}"] = F.lag("in_lex", d).over(ordered)
-        neighbours[f"up_{d}"] = F.lag("upper", d).over(ordered)
-        neighbours[f"b_{d}"] = F.lag("b_value", d).over(ordered)
-    t = t.withColumns(neighbours)
-
-    w0, w_1, w_2, w_3 = F.col("lower"), F.col("w_1"), F.col("w_2"), F.col("w_3")
-    w1, w2 = F.col("w1"), F.col("w2")
-    v = F.col("v")
-    cap_diff = F.col("cap_diff")
-    n_scalar = F.lit(NEGATION_SCALAR)
-    c_incr = F.lit(CAPS_INCREMENT)
-
-    active = (
-        F.col("in_lex")
-        & F.col("b_value").isNull()
-        & ~F.coalesce((w0 == "kind") & (w1 == "of"), F.lit(False))
-    )
-    # Lookup; "no" before a lexicon word gives its own valence up.
-    t = t.withColumn("v", F.when((w0 == "no") & F.coalesce(F.col("lex1"), F.lit(False)), F.lit(0.0))
-                     .otherwise(F.col("lex_valence")))
-    # "no" one or two words back, or three back with "or"/"nor" in between.
-    no_before = F.coalesce(
-        (w_1 == "no") | (w_2 == "no") | ((w_3 == "no") & w_1.isin("or", "nor")), F.lit(False))
-    t = t.withColumn("v", F.when(no_before, F.col("lex_valence") * n_scalar).otherwise(v))
-    # Capital emphasis in mixed-case text.
-    t = t.withColumn("v", F.when(F.col("upper") & cap_diff,
-                                 F.when(v > 0, v + c_incr).otherwise(v - c_incr)).otherwise(v))
-    # Boosters and negations up to three tokens back, phrases at the third.
-    for d in (1, 2, 3):
-        prev_in_lex, prev_up, b = F.col(f"lex_{d}"), F.col(f"up_{d}"), F.col(f"b_{d}")
-        gate = F.col(f"w_{d}").isNotNull() & ~prev_in_lex
-        s = F.when(b.isNull(), F.lit(0.0)).otherwise(
-            F.when(v < 0, -b).otherwise(b)
-            + F.when(prev_up & cap_diff, F.when(v > 0, c_incr).otherwise(-c_incr)).otherwise(F.lit(0.0))
-        )
-        if d == 2:
-            s = F.when(s != 0, s * F.lit(0.95)).otherwise(s)
-        elif d == 3:
-            s = F.when(s != 0, s * F.lit(0.9)).otherwise(s)
-        t = t.withColumn("v", F.when(gate, v + s).otherwise(v))
-        if d == 1:
-            negated = F.when(_is_negator("w_1"), v * n_scalar).otherwise(v)
-        elif d == 2:
-            negated = (F.when((w_2 == "never") & w_1.isin("so", "this"), v * F.lit(1.25))
-                       .when((w_2 == "without") & (w_1 == "doubt"), v)
-                       .when(_is_negator("w_2"), v * n_scalar).otherwise(v))
-        else:
-            negated = (F.when(((w_3 == "never") & w_2.isin("so", "this")) | w_1.isin("so", "this"), v * F.lit(1.25))
-                       .when((w_3 == "without") & ((w_2 == "doubt") | (w_1 == "doubt")), v)
-                       .when(_is_negator("w_3"), v * n_scalar).otherwise(v))
-        t = t.withColumn("v", F.when(gate, negated).otherwise(v))
-        if d == 3:
-            two_one = "concat_ws(' ', w_2, w_1)"
-            three_two_one = "concat_ws(' ', w_3, w_2, w_1)"
-            three_two = "concat_ws(' ', w_3, w_2)"
-            t = t.withColumns({
-                "g3": gate,
-                "phrase_before": F.coalesce(
-                    _guarded_lookup(SPECIAL_PHRASES, "concat_ws(' ', w_1, lower)"),
-                    _guarded_lookup(SPECIAL_PHRASES, "concat_ws(' ', w_2, w_1, lower)"),
-                    _guarded_lookup(SPECIAL_PHRASES, two_one),
-                    _guarded_lookup(SPECIAL_PHRASES, three_two_one),
-                    _guarded_lookup(SPECIAL_PHRASES, three_two)),
-                "phrase_after1": F.when(w1.isNotNull(),
-                                        _guarded_lookup(SPECIAL_PHRASES, "concat_ws(' ', lower, w1)")),
-                "phrase_after2": F.when(w2.isNotNull(),
-                                        _guarded_lookup(SPECIAL_PHRASES, "concat_ws(' ', lower, w1, w2)")),
-                "ngram_a": F.coalesce(_guarded_lookup(phrase_boosters, three_two_one), F.lit(0.0)),
-                "ngram_b": F.coalesce(_guarded_lookup(phrase_boosters, three_two), F.lit(0.0)),
-                "ngram_c": F.coalesce(_guarded_lookup(phrase_boosters, two_one), F.lit(0.0)),
-            })
-            g3 = F.col("g3")
-            t = t.withColumn("v", F.when(g3, F.coalesce(
-                F.col("phrase_after2"), F.col("phrase_after1"), F.col("phrase_before"), v)).otherwise(v))
-            t = t.withColumn("v", F.when(
-                g3, ((v + F.col("ngram_a")) + F.col("ngram_b")) + F.col("ngram_c")).otherwise(v))
-    # "least" one back negates, unless it reads "at least" or "very least".
-    least = F.coalesce((w_1 == "least") & ~F.col("lex_1"), F.lit(False))
-    keep = F.coalesce(w_2.isin("at", "very"), F.lit(False))
-    t = t.withColumn("v", F.when(least & ~keep, v * n_scalar).otherwise(v))
-    t = t.withColumn("v", F.when(active, v).otherwise(F.when(F.col("i").isNotNull(), F.lit(0.0))))
-    # Contrast: halve before the first "but", one and a half times after it.
-    fb = F.col("first_but")
-    t = t.withColumn("valence", F.when(fb.isNotNull() & (F.col("i") < fb), v * F.lit(0.5))
-                     .when(fb.isNotNull() & (F.col("i") > fb), v * F.lit(1.5)).otherwise(v))
-    return t.select(*TEXT_KEY, "amp", "i", "token", "valence", "last_i")
-
-
-def scores_from_tokens(tokens: DataFrame) -> DataFrame:
-    """Fold valences in token order into ``neg, neu, pos, compound`` per text.
-
-    Running sums over a ROWS frame add one token at a time in position
-    order, so the totals equal a left fold over the text; the window shares
-    the token table's partitioning and ordering, so it adds no shuffle or
-    sort.  The last token of each text carries the totals.
-    """
-    ordered = Window.partitionBy(*TEXT_KEY).orderBy("i")
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    val = F.col("valence")
-    sums = tokens.withColumns({
-        "s": F.sum(val).over(running),
-        "p": F.sum(F.when(val > 0, val + 1).otherwise(F.lit(0.0))).over(running),
-        "q": F.sum(F.when(val < 0, val - 1).otherwise(F.lit(0.0))).over(running),
-        "z": F.sum(F.when(val == 0, 1).otherwise(0)).over(running),
-    })
-    s = sums.where(F.col("i").isNull() | (F.col("i") == F.col("last_i")))
-    s = s.withColumn("n", F.when(F.col("i").isNull(), F.lit(0)).otherwise(F.col("i") + 1))
-    amp = F.col("amp")
-    sv = F.col("s")
-    s = s.withColumn("s2", F.when(sv > 0, sv + amp).when(sv < 0, sv - amp).otherwise(sv))
-    s2 = F.col("s2")
-    raw_compound = s2 / F.sqrt(s2 * s2 + F.lit(NORMALIZATION_ALPHA))
-    p, q = F.col("p"), F.col("q")
-    s = s.withColumns({
-        "c": F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw_compound)),
-        "p2": F.when(p > F.abs(q), p + amp).otherwise(p),
-        "q2": F.when(p < F.abs(q), q - amp).otherwise(q),
-    })
-    s = s.withColumn("tot", F.col("p2") + F.abs(F.col("q2")) + F.col("z").cast("double"))
-    has = F.col("n") > 0
-    return s.select(
-        *TEXT_KEY,
-        F.when(has, F.round(F.abs(F.col("q2") / F.col("tot")), 3)).otherwise(F.lit(0.0)).alias("neg"),
-        F.when(has, F.round(F.abs(F.col("z") / F.col("tot")), 3)).otherwise(F.lit(0.0)).alias("neu"),
-        F.when(has, F.round(F.abs(F.col("p2") / F.col("tot")), 3)).otherwise(F.lit(0.0)).alias("pos"),
-        F.when(has, F.round(F.col("c"), 4)).otherwise(F.lit(0.0)).alias("compound"),
-    )
 
+def with_scores(df: DataFrame, text_col: str, lex: Lexicons, names: dict[str, str] | None = None) -> DataFrame:
+    """Append the four scores of ``text_col`` to every row of ``df`` (null text: null scores).
 
-def _scores_by_key(keyed: DataFrame, lex: Lexicons) -> DataFrame:
-    return scores_from_tokens(token_table(keyed, lex))
+    ``names`` renames the score columns, e.g. ``{"neu": "neutral_score"}``.
+    """
+    names = names or {}
+    zero = F.struct(F.lit(0.0).alias("s"), F.lit(0.0).alias("p"), F.lit(0.0).alias("q"), F.lit(0).alias("k"))
+
+    def add(sums: Column, hit: Column) -> Column:
+        v = hit["v"]
+        return F.struct((sums["s"] + v).alias("s"), F.when(v > 0, sums["p"] + (v + 1)).otherwise(sums["p"]).alias("p"),
+                        F.when(v < 0, sums["q"] + (v - 1)).otherwise(sums["q"]).alias("q"), (sums["k"] + (v != 0).cast("int")).alias("k"))
+
+    t = _with_valences(df, text_col, lex).select(*df.columns, "_amp", F.size("_tokens").alias("_n"), F.aggregate("_hits", zero, add).alias("_sums"))
+    amp, s, p, q = F.col("_amp"), F.col("_sums.s"), F.col("_sums.p"), F.col("_sums.q")
+    z = F.col("_n") - F.col("_sums.k")
+    t = t.select(*df.columns, "_n", z.alias("_z"), F.when(s > 0, s + amp).when(s < 0, s - amp).otherwise(s).alias("_s"),
+                 F.when(p > F.abs(q), p + amp).otherwise(p).alias("_p"), F.when(p < F.abs(q), q - amp).otherwise(q).alias("_q"))
+    s, p, q, z = F.col("_s"), F.col("_p"), F.col("_q"), F.col("_z")
+    total = p + F.abs(q) + z.cast("double")
+    compound = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), s / F.sqrt(s * s + F.lit(NORMALIZATION_ALPHA))))
+    values = {"neg": F.round(F.abs(q / total), 3), "neu": F.round(F.abs(z / total), 3), "pos": F.round(F.abs(p / total), 3),
+              "compound": F.round(compound, 4)}
+    scores = F.struct(*[F.when(F.col("_n") > 0, v).when(F.col("_n") == 0, 0.0).alias(names.get(c, c)) for c, v in values.items()])
+    # A generator keeps filters on scores above the scoring; else they would be copied into it.
+    return t.select(*df.columns, F.inline_outer(F.array(scores)))
 
 
 def score_texts(df: DataFrame, lex: Lexicons, text_col: str = "text") -> DataFrame:
     """``text, neg, neu, pos, compound`` for every distinct non-null text of ``df``."""
-    keyed = keyed_texts(df, text_col)
-    scores = _scores_by_key(keyed, lex)
-    return keyed.select(*TEXT_KEY, "text").join(scores, list(TEXT_KEY)).select("text", *SCORE_COLUMNS)
+    return with_scores(distinct_texts(df, text_col), "text", lex)
 
 
 def token_valences(df: DataFrame, lex: Lexicons, text_col: str = "text") -> DataFrame:
-    """``text, position, token, valence``: the token table behind the scores (1-based positions)."""
-    keyed = keyed_texts(df, text_col)
-    t = token_table(keyed, lex).where(F.col("i").isNotNull())
-    t = keyed.select(*TEXT_KEY, "text").join(t, list(TEXT_KEY))
-    return t.select("text", (F.col("i") + 1).cast("int").alias("position"), "token", "valence")
-
-
-def with_scores(df: DataFrame, text_col: str, lex: Lexicons, names: dict[str, str] | None = None) -> DataFrame:
-    """Append the four scores of ``text_col`` to every row of ``df`` (null text: null scores).
-
-    Scores are computed once per distinct text and joined back on the text
-    key.  The join key is a struct, by which the scores are not partitioned yet:
-    Spark then shuffles both sides for the join and can split a hot text.  ``names`` renames the score columns, e.g. ``{"neu": "neutral_score"}``.
-    """
-    names = names or {}
-    scores = _scores_by_key(keyed_texts(df, text_col), lex).select(
-        *TEXT_KEY, *[F.col(c).alias(names.get(c, c)) for c in SCORE_COLUMNS])
-    scores = scores.withColumn("text_key", F.struct(*TEXT_KEY)).drop(*TEXT_KEY)
-    keyed_rows = df.select("*", F.struct(*text_key(F.col(text_col))).alias("text_key"))
-    return keyed_rows.join(scores, "text_key", "left").drop("text_key")
+    """``text, position, token, valence``: every token of each distinct text with its valence in context (1-based positions)."""
+    t = _with_valences(distinct_texts(df, text_col), "text", lex)
+    def row(i: Column, valence: Column) -> Column:
+        return F.struct((i + 1).cast("int").alias("position"), F.get("_tokens", i).alias("token"), valence.alias("valence"))
+
+    rated = F.transform("_hits", lambda h: row(h["i"], h["v"]))
+    others = F.filter(F.transform("_at", lambda at, i: F.when(at.isNull(), i)), lambda i: i.isNotNull())
+    return t.select("text", F.inline(F.concat(rated, F.transform(others, lambda i: row(i, F.lit(0.0))))))
 
 
 # A sentence ends after a run of ".", "!" or "?" followed by white space or

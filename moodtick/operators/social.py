@@ -83,7 +83,9 @@ def stage_tweets(raw: DataFrame, lex: Lexicons) -> DataFrame:
 
     Scores are those of the raw text; rows are neither deduplicated nor validated.
     """
-    staged = with_scores(raw.select(*_tweet_fields(raw)), "text", lex)
+    # Landed files can hold all their rows in a few row groups, so rows are dealt to more tasks before the costly part.
+    rows = raw.repartition("id", "fetched_at")
+    staged = with_scores(rows.select(*_tweet_fields(rows)), "text", lex)
     return staged.select(*STAGED_TWEET_COLUMNS, "fetched_at")
 
 
@@ -165,7 +167,7 @@ def filter_topic(raw: DataFrame, currency: str = "bitcoin", symbol: str = "BTC")
 
 def stage_posts(raw: DataFrame, lex: Lexicons) -> DataFrame:
     """Staging shape of every landed post row, bound by name; title scores appended."""
-    rows = raw.select(
+    rows = raw.repartition("id", "fetched_at").select(
         F.col("id").alias("reddit_post_id"),
         epoch_seconds_to_ts("created_utc").alias("created_utc"),
         "author", "title", "fetched_at",

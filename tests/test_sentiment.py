@@ -81,3 +81,9 @@ def test_shares_sum_to_one(texts, lex):
         total = r["neg"] + r["neu"] + r["pos"]
         assert total == 0 or math.isclose(total, 1.0, abs_tol=0.002)
         assert -1 <= r["compound"] <= 1
+
+
+def test_scoring_moves_no_rows(spark, small_root, lex):
+    rows = spark.read.parquet(f"{small_root}/tweets.parquet")
+    plan = sentiment.with_scores(rows, "text", lex)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Window" not in plan
