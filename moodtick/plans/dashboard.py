@@ -16,7 +16,9 @@ from moodtick.operators.rows import descending_long, first_by
 from moodtick.operators.search import TERM
 from moodtick.operators.word_odds import term_odds
 from moodtick.plans import warehouse as wh
+from moodtick.session import new_work_dir
 from moodtick.sources import tables
+from moodtick.sources.tables import settled
 
 
 def price_vs_sentiment(spark: SparkSession, root: str, symbol: str = "BTC") -> DataFrame:
@@ -130,6 +132,7 @@ def sentiment_price_correlation(spark: SparkSession, root: str, symbol: str = "B
 def forecast_next_hour_return(spark: SparkSession, root: str, pair: str = "BTCUSDT") -> DataFrame:
     """Each next hour's return of one pair, forecast from tweet sentiment by the hours before, beside the return that came."""
     hourly = wh.final_tweets(spark, root).groupBy(hour_start("created_at").alias("hour_start")).agg(F.avg("compound").alias("x"))
+    hourly = settled(hourly, new_work_dir(spark, "hours"))
     candles = wh.loaded_candles(spark, root).where(F.col("symbol") == pair)
     returns = candles.select((F.col("open_time") - F.expr("INTERVAL 1 HOUR")).alias("hour_start"),
                              (F.try_divide("close", "open") - 1).alias("y"))

@@ -19,6 +19,7 @@ from moodtick.schemas import flat_schema
 from moodtick.session import new_work_dir
 from moodtick.sources import lake, tables
 from moodtick.sources.candles import CANDLE_COLUMNS
+from moodtick.sources.tables import settled
 
 # Batches a full load is split into; every batch is one incremental step.
 LOAD_BATCHES = 2
@@ -186,12 +187,6 @@ def rebuild_staging(spark: SparkSession, root: str) -> DataFrame:
     return lake.copied_rows(spark, f"{folder}/staging_tweets", REBUILT_SCHEMA)
 
 
-def settled(df: DataFrame, path: str) -> DataFrame:
-    """A table written and read back, for several later steps."""
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def copy_months(spark: SparkSession, landing: str, target: str, schema: StructType, columns: list[str] | None) -> None:
     """Copy landed files month by month: earlier months by folder, the latest by its list of files."""
     files = lake.list_files(spark, landing, ".csv").select("path", F.regexp_extract("path", r"year=(\d+)", 1).cast("int").alias("year"),

@@ -81,3 +81,9 @@ def test_correlation_matches_direct_formula(spark, medium_root):
         syy = sum((y - my) ** 2 for y in ys)
         want = sxy / math.sqrt(sxx * syy) if sxx > 0 and syy > 0 else None
         assert (got["price_correlation"] is None and want is None) or got["price_correlation"] == pytest.approx(want)
+
+
+@pytest.mark.parametrize("job", [dashboard.forecast_next_hour_return])
+def test_tweets_are_scored_once_for_steps_that_read_them_again(spark, small_root, job):
+    plan = job(spark, small_root)._jdf.queryExecution().optimizedPlan().toString()
+    assert "fetched_at" not in plan and "public_metrics" not in plan
