@@ -145,7 +145,9 @@ def price_reaction(spark: SparkSession, root: str) -> DataFrame:
     """Each mention of a coin in a tweet, with the coin's last price before it and its first price an hour or more later."""
     market, tags = wh.final_market(spark, root), wh.all_hashtags(spark, root)
     mentions = trends.symbol_mentions(wh.final_tweets(spark, root), tags, trends.hashtag_symbols(tags, market))
-    return price_moves(mentions, market)
+    # Both searches for a quote read the mentions twice, and the quotes too.
+    market = market.select("symbol", "last_updated", "price", "response_id", "cmc_rank", "name")
+    return price_moves(settled(mentions, new_work_dir(spark, "mentions")), settled(market, new_work_dir(spark, "quotes")))
 
 
 def price_moves(mentions: DataFrame, market: DataFrame) -> DataFrame:
