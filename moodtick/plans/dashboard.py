@@ -107,9 +107,9 @@ def forum_vs_twitter_sentiment(spark: SparkSession, root: str) -> DataFrame:
 def sentiment_price_correlation(spark: SparkSession, root: str, symbol: str = "BTC") -> DataFrame:
     """Pearson correlation of hourly mean compound with price, and with the next hour's price change."""
     v = views.price_vs_sentiment(wh.final_tweets(spark, root), wh.final_market(spark, root), symbol)
-    hours = v.select(
+    hours = settled(v.select(
         F.make_timestamp("year", "month", "day", "hour", F.lit(0), F.lit(0)).alias("h"),
-        "average_compound_score", "price")
+        "average_compound_score", "price"), new_work_dir(spark, "hours"))
     nxt = hours.select((F.col("h") - F.expr("INTERVAL 1 HOUR")).alias("h"), F.col("price").alias("next_price"))
     paired = hours.join(nxt, "h", "left").withColumn(
         "change", F.try_divide(F.col("next_price"), F.col("price")) - 1)

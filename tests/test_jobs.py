@@ -83,7 +83,7 @@ def test_correlation_matches_direct_formula(spark, medium_root):
         assert (got["price_correlation"] is None and want is None) or got["price_correlation"] == pytest.approx(want)
 
 
-@pytest.mark.parametrize("job", [dashboard.forecast_next_hour_return, dashboard.price_reaction])
+@pytest.mark.parametrize("job", [dashboard.forecast_next_hour_return, dashboard.price_reaction, dashboard.sentiment_price_correlation])
 def test_tweets_are_scored_once_for_steps_that_read_them_again(spark, small_root, job):
     plan = job(spark, small_root)._jdf.queryExecution().optimizedPlan().toString()
     assert "fetched_at" not in plan and "public_metrics" not in plan
