@@ -44,8 +44,14 @@ def run_folder(root: str, run_hour) -> str:
             f"/hour={run_hour.hour}")
 
 
-def _with_run_parts(df: DataFrame, run_ts: Column | str) -> DataFrame:
-    return df.select("*", *run_parts(run_ts))
+def _by_run(df: DataFrame, run_ts: Column | str) -> DataFrame:
+    """Rows with their folder keys, each run in one task.
+
+    Opening a run's file takes longer than writing its rows.  The number of tasks is
+    named, since adaptive execution would join small runs until one task opens all files.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.select("*", *run_parts(run_ts)).repartition(tasks, *RUN_PARTS)
 
 
 def _map_texts(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
@@ -68,14 +74,14 @@ def _restore_null_marks(df: DataFrame) -> DataFrame:
 
 def write_hourly_csv(df: DataFrame, root: str, run_ts: Column | str) -> None:
     r"""Land rows as CSV with a header, one folder per run hour of ``run_ts``. A text ``\N`` is written as ``\\N``."""
-    out = _with_run_parts(_guard_null_marks(df), run_ts).repartition(*RUN_PARTS)
+    out = _by_run(_guard_null_marks(df), run_ts)
     (out.write.mode("overwrite").partitionBy(*RUN_PARTS).options(**CSV_OPTIONS)
      .option("partitionOverwriteMode", "dynamic").csv(root))
 
 
 def write_hourly_json(df: DataFrame, root: str, run_ts: Column | str) -> None:
     """Land rows as JSON lines, one folder per run hour of ``run_ts``."""
-    out = _with_run_parts(df, run_ts).repartition(*RUN_PARTS)
+    out = _by_run(df, run_ts)
     (out.write.mode("overwrite").partitionBy(*RUN_PARTS).option("partitionOverwriteMode", "dynamic")
      .option("timestampFormat", CSV_OPTIONS["timestampFormat"]).json(root))
 

@@ -1,5 +1,6 @@
 import datetime as dt
 import json
+import pathlib
 import tempfile
 import time
 
@@ -218,6 +219,16 @@ def test_landed_csv_keeps_texts_that_look_like_null_marks(spark):
         assert [r["x"] for r in back.orderBy("i").collect()] == texts
 
 
+@pytest.mark.parametrize("write", [lake.write_hourly_csv, lake.write_hourly_json])
+def test_small_runs_land_from_several_tasks_with_one_file_each(spark, write):
+    df = spark.range(80).select("id", F.timestamp_seconds(F.col("id") % 40 * 3600).alias("at"))
+    folder = tempfile.mkdtemp(prefix="moodtick-test-", dir="/tmp")
+    write(df, folder, "at")
+    files = [f.name for f in pathlib.Path(folder).rglob("part-*")]
+    assert len(files) == 40
+    assert len({name.split("-")[1] for name in files}) > 4
+
+
 def test_a_row_with_text_goes_before_one_without_at_the_same_fetch(spark):
     rows = [("1", None, t(9), "7", "web", "en", metrics(1), None, *tags("none"), t(10)),
             ("1", "text", t(9), "7", "web", "en", metrics(1), None, *tags("some"), t(10))]
