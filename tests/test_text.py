@@ -1,6 +1,8 @@
+import time
+
 import pytest
 
-from moodtick.functions.text import clean_text, split_whitespace, strip_punctuation
+from moodtick.functions.text import clean_text, split_whitespace, strip_punctuation, strip_whitespace
 from moodtick.operators.sentiment import split_sentences
 
 
@@ -10,6 +12,8 @@ from moodtick.operators.sentiment import split_sentences
     ("@bob \U0001F680", ""),
     ("a\tb  c", "a b c"),
     ("", ""),
+    ("_http://a.b c@d éftp://e f", "c f"),
+    ("@a://b x:// y://z", "b x"),
 ])
 def test_clean_text(spark, text, expected):
     got = spark.createDataFrame([(text,)], "t string").select(clean_text("t").alias("c")).first()["c"]
@@ -20,6 +24,16 @@ def test_clean_text_keeps_null(spark):
     assert spark.createDataFrame([(None,)], "t string").select(clean_text("t")).first()[0] is None
 
 
+def test_long_words_and_gaps_take_time_by_their_length(spark):
+    # Made-up text: one long word, then two letters far apart.
+    word, gap = "a" * 200_000, "b" + " " * 200_000 + "c"
+    df = spark.createDataFrame([(word, f" {gap}\u3000")], "word string, gap string")
+    start = time.monotonic()
+    got = df.select(clean_text("word"), strip_whitespace("gap")).first()
+    assert time.monotonic() - start < 20
+    assert tuple(got) == (word, gap)
+
+
 def test_split_follows_python_white_space(spark):
     # A no-break space and an information separator split; a zero-width space does not.
     text = " a b\x1cc d​e\n"
