@@ -115,6 +115,15 @@ def _constant(table: dict[str, float]) -> Column:
     return F.from_json(F.lit(json.dumps(table)), "map<string,double>")
 
 
+def _look_up(table: dict[str, float], c: Column, *names: str) -> Column:
+    """The value of a word or phrase made of the tokens ``names`` of ``c``; null if it has none.
+
+    Few tokens begin an entry, so phrases are put together for those alone.
+    """
+    phrase = c[names[0]] if len(names) == 1 else F.concat_ws(" ", *[c[n] for n in names])
+    return F.when(c[names[0]].isin(sorted({k.split(" ")[0] for k in table})), F.element_at(_constant(table), phrase))
+
+
 def _is_negator(word: Column) -> Column:
     """``word`` (a lower-cased token) is a negation word or contains "n't"."""
     return word.isin(NEGATORS) | word.contains("n't")
@@ -155,14 +164,10 @@ def _replace_emoji(text: Column, pieces: Column, lex: Lexicons) -> Column:
 
 def _valence_rules() -> list[Callable[[Column, Column], Column]]:
     """The rules in their order. Each takes a token's surroundings and its valence so far, and gives the new one."""
-    boosters = _constant({k: v for k, v in BOOSTERS.items() if " " not in k})
-    phrase_boosters = _constant({k: v for k, v in BOOSTERS.items() if " " in k})
-    phrases = _constant(SPECIAL_PHRASES)
+    boosters = {k: v for k, v in BOOSTERS.items() if " " not in k}
+    phrase_boosters = {k: v for k, v in BOOSTERS.items() if " " in k}
     scalar, caps = F.lit(NEGATION_SCALAR), F.lit(CAPS_INCREMENT)
 
-    def joined(c: Column, *names: str) -> Column:
-        return F.concat_ws(" ", *[c[n] for n in names])
-
     def no_before(c: Column, v: Column) -> Column:
         # "no" before a lexicon word gives its own valence up; one or two words back, or three
         # back with "or"/"nor" in between, it negates.
@@ -177,7 +182,7 @@ def _valence_rules() -> list[Callable[[Column, Column], Column]]:
 
     def boosted(d: int) -> Callable[[Column, Column], Column]:
         def rule(c: Column, v: Column) -> Column:
-            step = F.element_at(boosters, c[f"w_{d}"])
+            step = _look_up(boosters, c, f"w_{d}")
             step = F.when(v < 0, -step).otherwise(step) + F.when(
                 c[f"up_{d}"] & c["cap_diff"], F.when(v > 0, caps).otherwise(-caps)).otherwise(0.0)
             return F.when(gate(c, d), v + F.coalesce(step * {1: 1.0, 2: 0.95, 3: 0.9}[d], F.lit(0.0))).otherwise(v)
@@ -197,12 +202,12 @@ def _valence_rules() -> list[Callable[[Column, Column], Column]]:
 
     def special_phrases(c: Column, v: Column) -> Column:
         spans = [("w0", "w1", "w2"), ("w0", "w1"), ("w_1", "w0"), ("w_2", "w_1", "w0"), ("w_2", "w_1"), ("w_3", "w_2", "w_1"), ("w_3", "w_2")]
-        found = [F.when(c[names[-1]].isNotNull(), F.element_at(phrases, joined(c, *names))) for names in spans]
+        found = [F.when(c[names[-1]].isNotNull(), _look_up(SPECIAL_PHRASES, c, *names)) for names in spans]
         return F.when(gate(c, 3), F.coalesce(*found, v)).otherwise(v)
 
     def booster_phrases(c: Column, v: Column) -> Column:
         for names in (("w_3", "w_2", "w_1"), ("w_3", "w_2"), ("w_2", "w_1")):
-            v = v + F.coalesce(F.element_at(phrase_boosters, joined(c, *names)), F.lit(0.0))
+            v = v + F.coalesce(_look_up(phrase_boosters, c, *names), F.lit(0.0))
         return v
 
     def least(c: Column, v: Column) -> Column:
