@@ -1,4 +1,4 @@
-"""Lexicon- and rule-based sentiment scoring as Spark column expressions.
+"""Lexicon- and rule-based sentiment scoring of text columns.
 
 The method is the published VADER rule set (Hutto and Gilbert, ICWSM 2014):
 a valence lexicon, booster and negation words within three tokens, capital
@@ -6,28 +6,29 @@ emphasis, a contrast rule for "but", punctuation emphasis and a normalised
 compound score.  Here each row's text is scored where the row is:
 
 1. single-code-point emoji are replaced by their descriptions;
-2. the text is split into an array of tokens, which are looked up in the lexicon;
+2. the text is split into tokens, which are looked up in the lexicon;
 3. the rules go over the tokens with a valence alone, each with the tokens ``-3 .. +2`` around it;
-4. valences are folded in token order and turned into the four scores.
+4. valences are added up in token order and turned into the four scores.
 
-So scoring needs no shuffle or sort, and its work is linear in the length of the texts.
+Batches of texts are scored together: what depends on a word alone is found once for each
+different word, and each rule goes over the arrays of all tokens with a valence.
+Scoring needs no shuffle or sort, and its work is linear in the length of the texts.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable
+import re
+import string
+from collections import defaultdict
+from dataclasses import dataclass
+from itertools import chain, count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtick.functions.text import (
-    WHITESPACE_CLASS,
-    count_char,
-    is_upper,
-    strip_punctuation,
-    strip_whitespace,
-)
+from moodtick.functions.text import WHITESPACE_CLASS, strip_whitespace
 from moodtick.sources.lexicons import Lexicons
 
 # Rule constants of the method: booster step up and down, capital emphasis,
@@ -111,31 +112,30 @@ SPECIAL_PHRASES = {
 SCORE_COLUMNS = ("neg", "neu", "pos", "compound")
 
 
-def _constant(table: dict[str, float]) -> Column:
-    return F.from_json(F.lit(json.dumps(table)), "map<string,double>")
+# Words that rules name, as numbers. Any other word is 0, and a place outside the text is 1.
+_NAMED = "no or nor never so this without doubt at very least but kind of".split()
+_NUMBERS = {"": 1} | {w: i for i, w in enumerate(dict.fromkeys([*_NAMED, *" ".join([*SPECIAL_PHRASES, *BOOSTERS]).split()]), 2)}
+OUTSIDE, NO, OR, NOR, NEVER, SO, THIS, WITHOUT, DOUBT, AT, VERY, LEAST, BUT, KIND, OF = (_NUMBERS[w] for w in ["", *_NAMED])
 
 
-def _look_up(table: dict[str, float], c: Column, *names: str) -> Column:
-    """The value of a word or phrase made of the tokens ``names`` of ``c``; null if it has none.
+def _span(first, second, third=OUTSIDE):
+    """One number for two or three words in a row, given by their numbers."""
+    return (first * 1000 + second) * 1000 + third
 
-    Few tokens begin an entry, so phrases are put together for those alone.
-    """
-    phrase = c[names[0]] if len(names) == 1 else F.concat_ws(" ", *[c[n] for n in names])
-    return F.when(c[names[0]].isin(sorted({k.split(" ")[0] for k in table})), F.element_at(_constant(table), phrase))
+
+def _phrases(values: dict[str, float]) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the phrases among ``values``, in order, and their values."""
+    found = sorted((_span(*[_NUMBERS[w] for w in k.split()]), float(v)) for k, v in values.items() if " " in k)
+    return np.array([k for k, _ in found]), np.array([v for _, v in found])
 
 
-def _is_negator(word: Column) -> Column:
-    """``word`` (a lower-cased token) is a negation word or contains "n't"."""
-    return word.isin(NEGATORS) | word.contains("n't")
+_IDIOMS, _BOOSTER_PHRASES = _phrases(SPECIAL_PHRASES), _phrases(BOOSTERS)
 
 
-def _punctuation_amplifier(text: Column) -> Column:
-    ep = F.least(count_char(text, "!"), F.lit(EXCLAMATION_CAP))
-    qm = count_char(text, "?")
-    ep_amp = ep * F.lit(EXCLAMATION_STEP)
-    qm_amp = F.when(qm > 1, F.when(qm <= 3, qm * F.lit(QUESTION_STEP)).otherwise(F.lit(QUESTION_FLAT))).otherwise(
-        F.lit(0.0))
-    return ep_amp + qm_amp
+def _phrase_values(spans: np.ndarray, phrases: tuple[np.ndarray, np.ndarray], default: np.ndarray | float) -> np.ndarray:
+    numbers, values = phrases
+    i = np.minimum(np.searchsorted(numbers, spans), len(numbers) - 1)
+    return np.where(numbers[i] == spans, values[i], default)
 
 
 def distinct_texts(df: DataFrame, text_col: str = "text") -> DataFrame:
@@ -143,129 +143,135 @@ def distinct_texts(df: DataFrame, text_col: str = "text") -> DataFrame:
     return df.select(F.col(text_col).alias("text")).where(F.col("text").isNotNull()).distinct()
 
 
-# A character that is not ASCII: emoji keys are non-ASCII code points.
-_NON_ASCII = r"[^\x00-\x7F]"
 # ASCII runs stay whole; every other code point is its own piece.
-_EMOJI_PIECES = r"(?s)[\x00-\x7F]+|."
+_EMOJI_PIECES = re.compile(r"[\x00-\x7F]+|.", re.DOTALL)
 
 
-def _replace_emoji(text: Column, pieces: Column, lex: Lexicons) -> Column:
-    """The text with each known emoji replaced by its description, without outer white space.
+def _replace_emoji(text: str, descriptions: dict[str, str]) -> str:
+    """The text with each known emoji replaced by its description.
 
     A space goes before a description unless the text starts there or the
     previous character is a space; none goes after it.
     """
-    def described(piece: Column, i: Column) -> Column:
-        after_space = (i == 0) | F.endswith(F.get(pieces, i - 1), F.lit(" "))
-        return F.coalesce(F.concat(F.when(after_space, "").otherwise(" "), lex.description(piece)), piece)
-
-    return strip_whitespace(F.when(pieces.isNull(), text).otherwise(F.array_join(F.transform(pieces, described), "")))
-
-
-def _valence_rules() -> list[Callable[[Column, Column], Column]]:
-    """The rules in their order. Each takes a token's surroundings and its valence so far, and gives the new one."""
-    boosters = {k: v for k, v in BOOSTERS.items() if " " not in k}
-    phrase_boosters = {k: v for k, v in BOOSTERS.items() if " " in k}
-    scalar, caps = F.lit(NEGATION_SCALAR), F.lit(CAPS_INCREMENT)
-
-    def no_before(c: Column, v: Column) -> Column:
-        # "no" before a lexicon word gives its own valence up; one or two words back, or three
-        # back with "or"/"nor" in between, it negates.
-        before = (c["w_1"] == "no") | (c["w_2"] == "no") | ((c["w_3"] == "no") & c["w_1"].isin("or", "nor"))
-        return F.when(before, v * scalar).when((c["w0"] == "no") & c["lex1"], 0.0).otherwise(v)
-
-    def capitals(c: Column, v: Column) -> Column:
-        return F.when(c["up0"] & c["cap_diff"], F.when(v > 0, v + caps).otherwise(v - caps)).otherwise(v)
-
-    def gate(c: Column, d: int) -> Column:
-        return c[f"w_{d}"].isNotNull() & ~c[f"lex_{d}"]
-
-    def boosted(d: int) -> Callable[[Column, Column], Column]:
-        def rule(c: Column, v: Column) -> Column:
-            step = _look_up(boosters, c, f"w_{d}")
-            step = F.when(v < 0, -step).otherwise(step) + F.when(
-                c[f"up_{d}"] & c["cap_diff"], F.when(v > 0, caps).otherwise(-caps)).otherwise(0.0)
-            return F.when(gate(c, d), v + F.coalesce(step * {1: 1.0, 2: 0.95, 3: 0.9}[d], F.lit(0.0))).otherwise(v)
-        return rule
-
-    def negated(d: int) -> Callable[[Column, Column], Column]:
-        def rule(c: Column, v: Column) -> Column:
-            w_1, w_2, w_3 = c["w_1"], c["w_2"], c["w_3"]
-            out = F.when(~gate(c, d), v)
-            if d == 2:
-                out = out.when((w_2 == "never") & w_1.isin("so", "this"), v * 1.25).when((w_2 == "without") & (w_1 == "doubt"), v)
-            elif d == 3:
-                out = out.when(((w_3 == "never") & w_2.isin("so", "this")) | w_1.isin("so", "this"), v * 1.25).when(
-                    (w_3 == "without") & ((w_2 == "doubt") | (w_1 == "doubt")), v)
-            return out.when(_is_negator(c[f"w_{d}"]), v * scalar).otherwise(v)
-        return rule
-
-    def special_phrases(c: Column, v: Column) -> Column:
-        spans = [("w0", "w1", "w2"), ("w0", "w1"), ("w_1", "w0"), ("w_2", "w_1", "w0"), ("w_2", "w_1"), ("w_3", "w_2", "w_1"), ("w_3", "w_2")]
-        found = [F.when(c[names[-1]].isNotNull(), _look_up(SPECIAL_PHRASES, c, *names)) for names in spans]
-        return F.when(gate(c, 3), F.coalesce(*found, v)).otherwise(v)
-
-    def booster_phrases(c: Column, v: Column) -> Column:
-        for names in (("w_3", "w_2", "w_1"), ("w_3", "w_2"), ("w_2", "w_1")):
-            v = v + F.coalesce(_look_up(phrase_boosters, c, *names), F.lit(0.0))
-        return v
-
-    def least(c: Column, v: Column) -> Column:
-        # "least" one back negates, unless it reads "at least" or "very least".
-        kept = F.coalesce(c["w_2"].isin("at", "very"), F.lit(False))
-        return F.when((c["w_1"] == "least") & ~c["lex_1"] & ~kept, v * scalar).otherwise(v)
-
-    def contrast(c: Column, v: Column) -> Column:
-        # Halve before the first "but", one and a half times after it.
-        return F.when(c["i"] < c["first_but"], v * 0.5).when(c["i"] > c["first_but"], v * 1.5).otherwise(v)
-
-    return [no_before, capitals, boosted(1), negated(1), boosted(2), negated(2), boosted(3), negated(3), special_phrases,
-            lambda c, v: F.when(gate(c, 3), booster_phrases(c, v)).otherwise(v), least, contrast]
-
-
-def _with_valences(df: DataFrame, text_col: str, lex: Lexicons) -> DataFrame:
-    """Add what scores are made of: ``_amp``, the text's punctuation emphasis; ``_tokens``; ``_at``, the position
-    of each token that has a valence and null for the others; and ``_hits``, the position ``i`` of each of
-    the former with ``v``, its valence in context.
-    """
-    text = F.col(text_col)
-    # Each step is a projection of its own, so that lambdas read arrays that are there already.
-    df = df.withColumn("_pieces", F.when(text.rlike(_NON_ASCII), F.regexp_extract_all(text, F.lit(_EMOJI_PIECES), F.lit(0))))
-    df = df.withColumn("_scored", _replace_emoji(text, F.col("_pieces"), lex)).drop("_pieces")
-    split = F.transform(F.split("_scored", WHITESPACE_CLASS + "+"), strip_punctuation)
-    df = df.withColumns({"_amp": _punctuation_amplifier(F.col("_scored")),
-                         "_tokens": F.when(F.col("_scored") == "", F.array().cast("array<string>")).otherwise(split)}).drop("_scored")
-    df = df.withColumn("_lower", F.transform("_tokens", F.lower))
-
-    def upper(token: Column, i: Column) -> Column:
-        lowered = F.get("_lower", i)
-        return (token != lowered) & is_upper(token, lowered)  # most tokens are told by the first test
-
-    df = df.withColumns({"_upper": F.transform("_tokens", upper), "_lex": F.transform("_lower", lex.valence)})
-    df = df.withColumns({"_cap_diff": F.exists("_upper", lambda u: u) & F.exists("_upper", lambda u: ~u),
-                         "_first_but": F.nullif(F.array_position("_lower", "but"), F.lit(0)) - 1})
-
-    def active(valence: Column, i: Column) -> Column:
-        word = F.get("_lower", i)
-        kind_of = (word == "kind") & F.coalesce(F.get("_lower", i + 1) == "of", F.lit(False))
-        return F.when(valence.isNotNull() & ~word.isin([b for b in BOOSTERS if " " not in b]) & ~kind_of, i)
-
-    def surroundings(i: Column) -> Column:
-        fields = {"i": i, "up0": F.get("_upper", i), "lex1": F.get("_lex", i + 1).isNotNull(), "cap_diff": F.col("_cap_diff"),
-                  "first_but": F.col("_first_but"), "w0": F.get("_lower", i), "w1": F.get("_lower", i + 1), "w2": F.get("_lower", i + 2)}
-        for d in (1, 2, 3):
-            fields |= {f"w_{d}": F.get("_lower", i - d), f"up_{d}": F.get("_upper", i - d), f"lex_{d}": F.get("_lex", i - d).isNotNull()}
-        return F.struct(*[v.alias(k) for k, v in fields.items()], F.get("_lex", i).alias("lex"))
-
-    def in_context(c: Column) -> Column:
-        v = F.array(c["lex"])
-        for rule in _valence_rules():
-            v = F.transform(v, lambda value: rule(c, value))
-        return F.struct(c["i"].alias("i"), F.get(v, 0).alias("v"))
-
-    df = df.withColumn("_at", F.transform("_lex", active))
-    hits = F.transform(F.transform(F.filter("_at", lambda i: i.isNotNull()), surroundings), in_context)
-    return df.withColumn("_hits", hits).drop("_lower", "_upper", "_lex", "_cap_diff", "_first_but")
+    if text.isascii() or descriptions.keys().isdisjoint(text):
+        return text
+    out, before = [], " "
+    for piece in _EMOJI_PIECES.findall(text):
+        known = descriptions.get(piece)
+        out.append(piece if known is None else known if before.endswith(" ") else " " + known)
+        before = piece
+    return "".join(out)
+
+
+def _punctuation_emphasis(text: str) -> float:
+    questions = text.count("?")
+    flat = 0.0 if questions < 2 else questions * QUESTION_STEP if questions <= 3 else QUESTION_FLAT
+    return min(text.count("!"), EXCLAMATION_CAP) * EXCLAMATION_STEP + flat
+
+
+def _strip_punctuation(token: str) -> str:
+    """Strip outer ASCII punctuation unless two characters or fewer would remain."""
+    stripped = token.strip(string.punctuation)
+    return stripped if len(stripped) > 2 else token
+
+
+@dataclass(frozen=True)
+class _Tokens:
+    """The tokens of a batch of texts one after the other, with three empty places around each text."""
+
+    sizes: np.ndarray  # number of tokens of each text
+    places: np.ndarray  # where each token is
+    text: np.ndarray  # the text that each place belongs to; empty places have the number of texts
+    distinct: list[str]  # the different tokens, after the empty one
+    codes: np.ndarray  # which of them is at each place
+
+
+def _tokenize(texts: list[str]) -> _Tokens:
+    split = [t.split() for t in texts]
+    sizes = np.fromiter(map(len, split), np.int64, len(split))
+    numbers = defaultdict(count(1).__next__)
+    found = np.fromiter(map(numbers.__getitem__, chain.from_iterable(split)), np.int64)
+    text_of = np.repeat(np.arange(len(split)), sizes)
+    places = np.arange(len(found)) + 3 * (text_of + 1)
+    codes = np.zeros(len(found) + 3 * (len(split) + 1), np.int64)
+    text = np.full(len(codes), len(split))
+    codes[places], text[places] = found, text_of
+    return _Tokens(sizes, places, text, ["", *map(_strip_punctuation, numbers)], codes)
+
+
+def _rate(tokens: _Tokens, lexicon: dict[str, float]) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the tokens that have a valence, in order, and their valences after all rules."""
+    words = [t.lower() for t in tokens.distinct]
+    own = [lexicon.get(w) for w in words]
+
+    def placed(values: list) -> np.ndarray:
+        return np.array(values)[tokens.codes]
+
+    word = placed([_NUMBERS.get(w, 0) for w in words])
+    rated = placed([v is not None for v in own])
+    steps = placed([BOOSTERS.get(w, 0.0) for w in words])
+    negates = placed([w in NEGATORS or "n't" in w for w in words])
+    upper = placed([t != w and t == t.upper() for t, w in zip(tokens.distinct, words)])
+    # Capitals count in texts where some tokens have them and others do not.
+    mixed = np.bincount(tokens.text[upper], minlength=len(tokens.sizes)) < tokens.sizes
+    loud = upper & np.append(mixed, False)[tokens.text]
+
+    at = np.flatnonzero(rated & (steps == 0) & ~((word == KIND) & (np.roll(word, -1) == OF)))
+    v = placed([x or 0.0 for x in own])[at]
+    w, w1, w2, w_1, w_2, w_3 = (word[at + d] for d in (0, 1, 2, -1, -2, -3))
+
+    # "no" before a lexicon word gives its own valence up; one or two words back, or three
+    # back with "or"/"nor" in between, it negates.
+    before = (w_1 == NO) | (w_2 == NO) | ((w_3 == NO) & ((w_1 == OR) | (w_1 == NOR)))
+    v = np.where(before, v * NEGATION_SCALAR, np.where((w == NO) & rated[at + 1], 0.0, v))
+    v = np.where(loud[at], v + np.where(v > 0, CAPS_INCREMENT, -CAPS_INCREMENT), v)
+
+    so_1, so_2 = (w_1 == SO) | (w_1 == THIS), (w_2 == SO) | (w_2 == THIS)
+    never = {1: False, 2: (w_2 == NEVER) & so_1, 3: ((w_3 == NEVER) & so_2) | so_1}
+    no_doubt = {1: False, 2: (w_2 == WITHOUT) & (w_1 == DOUBT), 3: (w_3 == WITHOUT) & ((w_2 == DOUBT) | (w_1 == DOUBT))}
+    for d, weight in {1: 1.0, 2: 0.95, 3: 0.9}.items():
+        plain = (word[at - d] != OUTSIDE) & ~rated[at - d]
+        step = steps[at - d]
+        caps = np.where(loud[at - d] & (step != 0), np.where(v > 0, CAPS_INCREMENT, -CAPS_INCREMENT), 0.0)
+        v = np.where(plain, v + (np.where(v < 0, -step, step) + caps) * weight, v)
+        v = np.where(plain & never[d], v * 1.25, np.where(plain & negates[at - d] & ~np.asarray(no_doubt[d]), v * NEGATION_SCALAR, v))
+
+    # Idioms and booster phrases count from the fourth token on, after a word without a valence; the first idiom in this order wins.
+    back = [_span(w_3, w_2, w_1), _span(w_3, w_2), _span(w_2, w_1)]
+    said = v
+    for span in reversed([_span(w, w1, w2), _span(w, w1), _span(w_1, w), _span(w_2, w_1, w), back[2], back[0], back[1]]):
+        said = _phrase_values(span, _IDIOMS, said)
+    for span in back:
+        said = said + _phrase_values(span, _BOOSTER_PHRASES, 0.0)
+    v = np.where(plain, said, v)
+
+    # "least" one back negates, unless it reads "at least" or "very least".
+    v = np.where((w_1 == LEAST) & ~rated[at - 1] & (w_2 != AT) & (w_2 != VERY), v * NEGATION_SCALAR, v)
+    # Halve before the first "but", one and a half times after it.
+    buts = np.flatnonzero(word == BUT)[::-1]
+    first_but = np.full(len(tokens.sizes) + 1, -1)
+    first_but[tokens.text[buts]] = buts
+    but = first_but[tokens.text[at]]
+    return at, np.where((but < 0) | (at == but), v, v * np.where(at < but, 0.5, 1.5))
+
+
+def _described(texts: pa.Array, descriptions: dict[str, str]) -> list[str]:
+    """Texts with emoji described and without outer white space; a null is empty."""
+    return [_replace_emoji(t or "", descriptions).strip() for t in texts.to_pylist()]
+
+
+def _sums(texts: pa.Array, valences: dict[str, float], descriptions: dict[str, str]) -> pa.Array:
+    """What scores are made of: a text's emphasis, its number of tokens, and its valences added up in token order."""
+    cleaned = _described(texts, descriptions)
+    tokens = _tokenize(cleaned)
+    at, v = _rate(tokens, valences)
+
+    def total(values: np.ndarray) -> np.ndarray:
+        return np.bincount(tokens.text[at], values, len(cleaned))
+
+    columns = {"amp": np.array([_punctuation_emphasis(t) for t in cleaned], float), "n": tokens.sizes, "s": total(v),
+               "p": total(np.where(v > 0, v + 1, 0.0)), "q": total(np.where(v < 0, v - 1, 0.0)), "z": tokens.sizes - total(v != 0)}
+    return pa.StructArray.from_arrays([pa.array(c, pa.float64()) for c in columns.values()], list(columns), mask=texts.is_null())
 
 
 def with_scores(df: DataFrame, text_col: str, lex: Lexicons, names: dict[str, str] | None = None) -> DataFrame:
@@ -274,20 +280,18 @@ def with_scores(df: DataFrame, text_col: str, lex: Lexicons, names: dict[str, st
     ``names`` renames the score columns, e.g. ``{"neu": "neutral_score"}``.
     """
     names = names or {}
-    zero = F.struct(F.lit(0.0).alias("s"), F.lit(0.0).alias("p"), F.lit(0.0).alias("q"), F.lit(0).alias("k"))
+    valences, descriptions = lex.valences, lex.descriptions
 
-    def add(sums: Column, hit: Column) -> Column:
-        v = hit["v"]
-        return F.struct((sums["s"] + v).alias("s"), F.when(v > 0, sums["p"] + (v + 1)).otherwise(sums["p"]).alias("p"),
-                        F.when(v < 0, sums["q"] + (v - 1)).otherwise(sums["q"]).alias("q"), (sums["k"] + (v != 0).cast("int")).alias("k"))
+    @F.arrow_udf("amp double, n double, s double, p double, q double, z double")
+    def sums(texts: pa.Array) -> pa.Array:
+        return _sums(texts, valences, descriptions)
 
-    t = _with_valences(df, text_col, lex).select(*df.columns, "_amp", F.size("_tokens").alias("_n"), F.aggregate("_hits", zero, add).alias("_sums"))
-    amp, s, p, q = F.col("_amp"), F.col("_sums.s"), F.col("_sums.p"), F.col("_sums.q")
-    z = F.col("_n") - F.col("_sums.k")
-    t = t.select(*df.columns, "_n", z.alias("_z"), F.when(s > 0, s + amp).when(s < 0, s - amp).otherwise(s).alias("_s"),
+    t = df.select("*", sums(F.make_valid_utf8(text_col)).alias("_sums"))
+    amp, n, s, p, q, z = (F.col(f"_sums.{c}") for c in ("amp", "n", "s", "p", "q", "z"))
+    t = t.select(*df.columns, n.alias("_n"), z.alias("_z"), F.when(s > 0, s + amp).when(s < 0, s - amp).otherwise(s).alias("_s"),
                  F.when(p > F.abs(q), p + amp).otherwise(p).alias("_p"), F.when(p < F.abs(q), q - amp).otherwise(q).alias("_q"))
     s, p, q, z = F.col("_s"), F.col("_p"), F.col("_q"), F.col("_z")
-    total = p + F.abs(q) + z.cast("double")
+    total = p + F.abs(q) + z
     compound = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), s / F.sqrt(s * s + F.lit(NORMALIZATION_ALPHA))))
     values = {"neg": F.round(F.abs(q / total), 3), "neu": F.round(F.abs(z / total), 3), "pos": F.round(F.abs(p / total), 3),
               "compound": F.round(compound, 4)}
@@ -303,13 +307,22 @@ def score_texts(df: DataFrame, lex: Lexicons, text_col: str = "text") -> DataFra
 
 def token_valences(df: DataFrame, lex: Lexicons, text_col: str = "text") -> DataFrame:
     """``text, position, token, valence``: every token of each distinct text with its valence in context (1-based positions)."""
-    t = _with_valences(distinct_texts(df, text_col), "text", lex)
-    def row(i: Column, valence: Column) -> Column:
-        return F.struct((i + 1).cast("int").alias("position"), F.get("_tokens", i).alias("token"), valence.alias("valence"))
-
-    rated = F.transform("_hits", lambda h: row(h["i"], h["v"]))
-    others = F.filter(F.transform("_at", lambda at, i: F.when(at.isNull(), i)), lambda i: i.isNotNull())
-    return t.select("text", F.inline(F.concat(rated, F.transform(others, lambda i: row(i, F.lit(0.0))))))
+    valences, descriptions = lex.valences, lex.descriptions
+
+    @F.arrow_udf("array<struct<position: int, token: string, valence: double>>")
+    def rows(texts: pa.Array) -> pa.Array:
+        tokens = _tokenize(_described(texts, descriptions))
+        at, v = _rate(tokens, valences)
+        values = np.zeros(len(tokens.codes))
+        values[at] = v
+        ends = np.append(0, np.cumsum(tokens.sizes))
+        positions = np.arange(1, ends[-1] + 1) - np.repeat(ends[:-1], tokens.sizes)
+        found = pa.array(tokens.distinct, pa.string()).take(pa.array(tokens.codes[tokens.places]))
+        table = [pa.array(positions, pa.int32()), found, pa.array(values[tokens.places])]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(table, ["position", "token", "valence"]))
+
+    texts = distinct_texts(df, text_col)
+    return texts.select("text", rows(F.make_valid_utf8("text")).alias("rows")).select("text", F.inline("rows"))
 
 
 # A sentence ends after a run of ".", "!" or "?" followed by white space or

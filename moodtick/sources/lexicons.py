@@ -7,11 +7,10 @@ line wins, as it would when the file is loaded into a dictionary in order.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtick.functions.text import strip_whitespace
@@ -73,22 +72,6 @@ def _small_cached(df: DataFrame) -> DataFrame:
     return df.cache() if is_small(df) else df
 
 
-def _dictionary(df: DataFrame, type_name: str) -> Column:
-    """A two-column table of unique keys as a constant: maps of a few keys each, dealt by the hash of the key.
-
-    A dictionary is as large as a vocabulary, whatever the size of the texts, so each task can hold it.
-    """
-    rows = df.toDF("key", "value").select("key", "value", F.xxhash64("key").alias("hash")).collect()
-    maps = [{} for _ in range(max(1, len(rows)))]
-    for r in rows:
-        maps[r["hash"] % len(maps)][r["key"]] = r["value"]
-    return F.from_json(F.lit(json.dumps(maps)), f"array<map<string,{type_name}>>")
-
-
-def _look_up(dictionary: Column, key: Column) -> Column:
-    return F.element_at(F.get(dictionary, F.pmod(F.xxhash64(key), F.size(dictionary)).cast("int")), key)
-
-
 @dataclass(frozen=True)
 class Lexicons:
     """The two tables the scorer looks tokens and emoji up in.
@@ -100,21 +83,16 @@ class Lexicons:
     words: DataFrame
     emoji: DataFrame
 
+    # A dictionary is as large as a vocabulary, whatever the size of the texts, so each task can hold it.
     @cached_property
-    def _valences(self) -> Column:
-        return _dictionary(self.words, "double")
+    def valences(self) -> dict[str, float]:
+        """The valence of each word that has one."""
+        return dict(map(tuple, self.words.collect()))
 
     @cached_property
-    def _descriptions(self) -> Column:
-        return _dictionary(self.emoji, "string")
-
-    def valence(self, word: Column) -> Column:
-        """The valence of a word; null if it has none."""
-        return _look_up(self._valences, word)
-
-    def description(self, character: Column) -> Column:
-        """The description of an emoji; null for other texts."""
-        return _look_up(self._descriptions, character)
+    def descriptions(self) -> dict[str, str]:
+        """The description of each emoji."""
+        return dict(map(tuple, self.emoji.collect()))
 
     @staticmethod
     def from_tables(words: DataFrame, emoji: DataFrame) -> "Lexicons":

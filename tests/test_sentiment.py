@@ -87,3 +87,14 @@ def test_scoring_moves_no_rows(spark, small_root, lex):
     rows = spark.read.parquet(f"{small_root}/tweets.parquet")
     plan = sentiment.with_scores(rows, "text", lex)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Window" not in plan
+
+
+def test_rules_run_on_batches_not_as_expressions_for_each_token(texts, lex):
+    plan = sentiment.with_scores(texts, "text", lex)._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambda" not in plan
+
+
+def test_texts_of_a_batch_do_not_affect_each_other(spark, lex):
+    df = spark.createDataFrame([("not",), ("good",), ("no",), ("good",), ("",), ("kind",), ("of",)], "text string").coalesce(1)
+    got = [r["compound"] for r in sentiment.with_scores(df, "text", lex).where("text in ('good', 'kind')").collect()]
+    assert got == [0.4588] * 3
