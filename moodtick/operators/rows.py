@@ -14,7 +14,9 @@ def first_by(df: DataFrame, keys: list[str] | str, order: list[Column]) -> DataF
     """
     keys = [keys] if isinstance(keys, str) else keys
     row = F.struct(*[F.col(c) for c in df.columns])
-    return df.groupBy(*keys).agg(F.min_by(row, F.struct(*order)).alias("__row")).select("__row.*")
+    found = df.groupBy(*keys).agg(F.min_by(row, F.struct(*order)).alias("__row"))
+    # Keys come from the grouping, so that later joins and groupings by them need no shuffle of their own.
+    return found.select(*[F.col(f"`{c}`" if c in keys else f"__row.`{c}`").alias(c) for c in df.columns])
 
 
 def _col(c: Column | str) -> Column:

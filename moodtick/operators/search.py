@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,14 +17,25 @@ def _part(term: str) -> Column:
     return F.pmod(F.xxhash64(term), F.lit(PARTS)).cast("int")
 
 
-def term_postings(documents: DataFrame, keys: list[str], text: str) -> DataFrame:
-    """``term, keys, occurrences, document_terms, documents``: a row for each term and document that holds it."""
+def term_counts(documents: DataFrame, keys: list[str], text: str) -> DataFrame:
+    """``term, keys, document_terms, occurrences``: a row for each term and document that holds it.
+
+    Documents that are already dealt out by a key are counted where they are.
+    """
     found = documents.select(*keys, F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)).alias("terms"))
     terms = found.select(*keys, F.size("terms").cast("bigint").alias("document_terms"), F.explode("terms").alias("term"))
-    postings = terms.groupBy("term", *keys, "document_terms").agg(F.count("*").alias("occurrences"))
+    return terms.groupBy("term", *keys, "document_terms").agg(F.count("*").alias("occurrences"))
+
+
+def term_postings(documents: DataFrame, keys: list[str], text: str, *more: DataFrame) -> DataFrame:
+    """``term, keys, occurrences, document_terms, documents``: a row for each term and document that holds it.
+
+    ``more`` tables of other documents go into the same index; none may hold a document of another.
+    """
+    counts = reduce(DataFrame.union, [term_counts(d, keys, text) for d in (documents, *more)])
     # Counts are combined before their shuffle; adaptive execution splits the postings of a very common term.
-    holding = postings.groupBy("term").agg(F.count("*").alias("documents"))
-    return postings.join(holding, "term").select("term", *keys, "occurrences", "document_terms", "documents")
+    holding = counts.groupBy("term").agg(F.count("*").alias("documents"))
+    return counts.join(holding, "term").select("term", *keys, "occurrences", "document_terms", "documents")
 
 
 def write_index(postings: DataFrame, path: str) -> None:

@@ -167,5 +167,5 @@ def search_index(spark: SparkSession, root: str) -> DataFrame:
         F.lit("twitter").alias("network"), F.col("id").alias("post_id"), clean_text("text").alias("title"))
     p = social.first_landed_posts(tables.forum_posts(spark, root)).select(F.lit("forum").alias("network"), F.col("id").alias("post_id"), "title")
     path = new_work_dir(spark, "search")
-    search.write_index(search.term_postings(t.union(p), ["network", "post_id"], "title"), path)
+    search.write_index(search.term_postings(t, ["network", "post_id"], "title", p), path)
     return spark.read.parquet(path).drop("part")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from moodtick.operators import engagement, search, views
 from moodtick.operators.forecast import forecast_hours
+from moodtick.operators.rows import first_by
 from moodtick.plans import ingest, loads, refresh, social
 from moodtick.schemas import flat_schema
 from moodtick.session import new_work_dir
@@ -89,6 +90,13 @@ def test_index_looks_up_terms_in_few_files(spark):
     assert one.count() == 1 and sum(f.startswith(folder) for f in files) < len(files) / 10
 
 
+def test_terms_are_counted_where_their_documents_are(spark):
+    texts = spark.createDataFrame([("b a b", "1", 2), ("a", "1", 1), (None, "2", 1)], "title string, id string, at int")
+    counts = search.term_counts(first_by(texts, "id", [-F.col("at")]), ["id"], "title")
+    assert counts._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {tuple(r) for r in counts.collect()} == {("b", "1", 3, 2), ("a", "1", 3, 1)}
+
+
 def test_forecasts_equal_a_fit_on_the_past(spark):
     rng, rows = random.Random(1), []
     for h in range(120):
