@@ -105,11 +105,9 @@ def first_landed_tweets(raw: DataFrame, columns: tuple[str, ...] = FINAL_SOURCE_
     Only ``columns`` (plus the id) are carried through the aggregate.
     """
     valid = raw.where(valid_tweet(raw))
-    order = [F.col("fetched_at"), F.col("text"), F.col("public_metrics.retweet_count")]
     keep = list(dict.fromkeys(["id", *columns]))
-    slim = valid.select(*keep, *[o.alias(f"__order{k}") for k, o in enumerate(order)])
-    first = first_by(slim, "id", [F.col(f"__order{k}") for k in range(len(order))])
-    return first.select(*keep)
+    slim = valid.select(*dict.fromkeys([*keep, "fetched_at", "text"]), F.col("public_metrics.retweet_count").alias("__retweets"))
+    return first_by(slim, "id", ["fetched_at", "text", "__retweets"]).select(*keep)
 
 
 def final_tweets_from_rows(rows: DataFrame, lex: Lexicons) -> DataFrame:
@@ -128,7 +126,7 @@ def final_tweets(raw: DataFrame, lex: Lexicons) -> DataFrame:
 def first_landed_any(raw: DataFrame) -> DataFrame:
     """Each id's first-landed row among all landed rows (valid or not)."""
     slim = raw.select("id", "fetched_at", "text", "entities")
-    return first_by(slim, "id", [F.col("fetched_at"), F.col("text").isNull(), F.col("text")])
+    return first_by(slim, "id", ["fetched_at", F.col("text").isNull(), "text"])
 
 
 def tweet_hashtags(raw: DataFrame, all_tags: bool = False) -> DataFrame:
@@ -182,7 +180,7 @@ def valid_post(df: DataFrame) -> Column:
 
 def first_landed_posts(raw: DataFrame) -> DataFrame:
     valid = raw.where(valid_post(raw))
-    return first_by(valid, "id", [F.col("fetched_at"), F.col("title"), F.col("score")])
+    return first_by(valid, "id", ["fetched_at", "title", "score"])
 
 
 def final_posts_from_rows(rows: DataFrame, lex: Lexicons) -> DataFrame:

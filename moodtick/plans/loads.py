@@ -179,14 +179,14 @@ def _promote(spark: SparkSession, wh: Warehouse, table: str, batch: Batch, stagi
     current = read_final(spark, wh, table)
     later = committed(spark, wh, source).where(F.unix_seconds("run_hour") >= batch.runs[0])
     if later.isEmpty():
-        first = first_by(new, keys, [F.col(c) for c in order])
+        first = first_by(new, keys, order)
         _write_partition(shape(first).join(current.select(*keys), keys, "left_anti"), wh, table, batch)
         return
     known = _of_runs_in_force(spark, wh, staging, source)
     old = candidates(known.where(F.col("run").isin(batch.runs)))
     kept = candidates(known.where(~F.col("run").isin(batch.runs)))
     touched = new.select(*keys).union(old.select(*keys)).distinct()
-    first = first_by(kept.join(touched, keys, "left_semi").select(*new.columns).union(new), keys, [F.col(c) for c in order])
+    first = first_by(kept.join(touched, keys, "left_semi").select(*new.columns).union(new), keys, order)
     decided = shape(first)
     same = [F.xxhash64(*decided.columns).alias("same"), *keys]
     current = current.join(touched, keys, "left_semi")

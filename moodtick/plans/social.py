@@ -62,7 +62,7 @@ def tweet_hashtags_all(spark: SparkSession, root: str) -> DataFrame:
 def latest_tweets(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
     """The ``n`` newest distinct tweets (ties by numeric id, descending)."""
     raw = tables.tweets(spark, root).select("id", "fetched_at", "text", "created_at")
-    first = first_by(raw, "id", [F.col("fetched_at"), F.col("text").isNull(), F.col("text")])
+    first = first_by(raw, "id", ["fetched_at", F.col("text").isNull(), "text"])
     return first.orderBy(F.col("created_at").desc(), F.col("id").cast("decimal(20,0)").desc()).limit(n).select(
         F.col("id").alias("tweet_id"), "created_at", "text")
 

@@ -27,3 +27,13 @@ def test_hot_key_first_row(spark):
     df = spark.createDataFrame(rows, "id string, fetched_at timestamp, n long").repartition(16)
     first = {r["id"]: r["n"] for r in first_by(df, "id", [F.col("fetched_at")]).collect()}
     assert first["hot"] == 1 and len(first) == 101
+
+
+def test_rows_that_tie_are_told_apart_by_their_other_columns(spark):
+    at = dt.datetime(2024, 1, 1)
+    rows = [("a", at, "x", 2), ("a", at, "x", 1), ("a", at, "y", 0), ("b", at, None, 5), ("b", at, "x", 4)]
+    for some in (rows, rows[::-1]):
+        df = spark.createDataFrame(some, "id string, fetched_at timestamp, text string, n long").coalesce(1)
+        found = first_by(df, "id", ["fetched_at", F.col("text").isNull(), "text"])
+        assert found.columns == df.columns
+        assert sorted(map(tuple, found.collect())) == [("a", at, "x", 1), ("b", at, "x", 4)]
