@@ -7,6 +7,8 @@ tables, so the result does not depend on in-memory lineage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -202,8 +204,9 @@ def copy_months(spark: SparkSession, landing: str, target: str, schema: StructTy
 def cluster_tweet_facts(spark: SparkSession, root: str) -> DataFrame:
     """Write final tweets partitioned by creation date, time-sorted inside files; summarise the read-back."""
     folder = new_work_dir(spark, "clustered-tweets")
-    final = wh_tables.final_tweets(spark, root)
-    write_clustered(final, folder, "created_at")
+    lex = wh_tables.lexicons(spark, root)
+    first = social.first_landed_tweets(tables.tweets(spark, root))
+    write_clustered(first, folder, "created_at", lambda rows: social.final_tweets_from_rows(rows, lex))
     back = spark.read.parquet(folder)
     return back.groupBy("created_date").agg(
         F.count(F.lit(1)).alias("tweets"),
@@ -212,14 +215,17 @@ def cluster_tweet_facts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def write_clustered(df: DataFrame, path: str, ts: str) -> None:
+def write_clustered(df: DataFrame, path: str, ts: str, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
     """Write ``df`` partitioned by the UTC date of ``ts``, rows ordered by ``ts`` inside every file.
 
     A range repartition on ``(date, ts)`` gives each task a contiguous time
     slice, so each date folder holds few files whose min/max statistics do
     not overlap, which lets readers skip files by time.  Adaptive execution
     joins small slices, so the number of files follows the data.
+
+    Finding the ranges reads ``df`` once more.  Costly columns are therefore
+    left to ``finish``, which completes the rows of each slice and keeps ``ts``.
     """
-    dated = df.withColumn("created_date", F.to_date(F.col(ts)))
-    laid = dated.repartitionByRange("created_date", ts).sortWithinPartitions("created_date", ts)
+    laid = finish(df.repartitionByRange(F.to_date(ts), ts))
+    laid = laid.withColumn("created_date", F.to_date(ts)).sortWithinPartitions("created_date", ts)
     laid.write.mode("overwrite").partitionBy("created_date").parquet(path)
