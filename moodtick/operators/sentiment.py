@@ -322,7 +322,9 @@ def token_valences(df: DataFrame, lex: Lexicons, text_col: str = "text") -> Data
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(table, ["position", "token", "valence"]))
 
     texts = distinct_texts(df, text_col)
-    return texts.select("text", rows(F.make_valid_utf8("text")).alias("rows")).select("text", F.inline("rows"))
+    found = texts.select("text", rows(F.make_valid_utf8("text")).alias("rows"))
+    # A plain generator filters out empty lists before it, for which all texts would be rated once more.
+    return found.select("text", F.inline_outer("rows")).where("position is not null")
 
 
 # A sentence ends after a run of ".", "!" or "?" followed by white space or

@@ -98,3 +98,8 @@ def test_texts_of_a_batch_do_not_affect_each_other(spark, lex):
     df = spark.createDataFrame([("not",), ("good",), ("no",), ("good",), ("",), ("kind",), ("of",)], "text string").coalesce(1)
     got = [r["compound"] for r in sentiment.with_scores(df, "text", lex).where("text in ('good', 'kind')").collect()]
     assert got == [0.4588] * 3
+
+
+def test_tokens_are_rated_once(texts, lex):
+    plan = sentiment.token_valences(texts, lex)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
