@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from moodtick.functions.text import clean_text
 from moodtick.functions.time import hour_start
-from moodtick.operators import forecast, social, trends, views
+from moodtick.operators import forecast, social, views
 from moodtick.operators.nearest import join_nearest
 from moodtick.operators.rows import descending_long, first_by
 from moodtick.operators.search import TERM
@@ -143,11 +143,9 @@ def forecast_next_hour_return(spark: SparkSession, root: str, pair: str = "BTCUS
 
 def price_reaction(spark: SparkSession, root: str) -> DataFrame:
     """Each mention of a coin in a tweet, with the coin's last price before it and its first price an hour or more later."""
-    market, tags = wh.final_market(spark, root), wh.all_hashtags(spark, root)
-    mentions = trends.symbol_mentions(wh.final_tweets(spark, root), tags, trends.hashtag_symbols(tags, market))
-    # Both searches for a quote read the mentions twice, and the quotes too.
-    market = market.select("symbol", "last_updated", "price", "response_id", "cmc_rank", "name")
-    return price_moves(settled(mentions, new_work_dir(spark, "mentions")), settled(market, new_work_dir(spark, "quotes")))
+    mentions, quotes = wh.coin_mentions(spark, root)
+    # Both searches for a quote read the mentions twice.
+    return price_moves(settled(mentions, new_work_dir(spark, "mentions")), quotes)
 
 
 def price_moves(mentions: DataFrame, market: DataFrame) -> DataFrame:

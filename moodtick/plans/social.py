@@ -118,19 +118,13 @@ def top_hashtags_per_day(spark: SparkSession, root: str, k: int = 10) -> DataFra
 
 def top_coins_by_mentions_daily(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """The ``k`` coin symbols mentioned by the most loaded tweets each UTC day."""
-    tweets = wh.final_tweets(spark, root)
-    symbols = trends.hashtag_symbols(wh.all_hashtags(spark, root), wh.final_market(spark, root))
-    mentions = trends.symbol_mentions(tweets, wh.all_hashtags(spark, root), symbols)
+    mentions, _ = wh.coin_mentions(spark, root)
     return trends.top_symbols_per_day(mentions, k)
 
 
 def symbol_mention_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Per coin and hour: tweets whose hashtags name the coin, their mean compound and the coin's mean price."""
-    tweets = wh.final_tweets(spark, root)
-    market = wh.final_market(spark, root)
-    symbols = trends.hashtag_symbols(wh.all_hashtags(spark, root), market)
-    mentions = trends.symbol_mentions(tweets, wh.all_hashtags(spark, root), symbols)
-    return trends.symbol_hour_sentiment(mentions, market)
+    return trends.symbol_hour_sentiment(*wh.coin_mentions(spark, root))
 
 
 def sentiment_facts(spark: SparkSession, root: str) -> DataFrame:

@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from moodtick.operators import market as market_ops
-from moodtick.operators import social
+from moodtick.operators import social, trends
+from moodtick.session import new_work_dir
 from moodtick.sources import candles as candle_source
 from moodtick.sources import listings as listing_source
 from moodtick.sources import tables
 from moodtick.sources.lexicons import Lexicons
+from moodtick.sources.tables import settled
 
 
 def lexicons(spark: SparkSession, root: str) -> Lexicons:
@@ -56,3 +58,14 @@ def first_hashtags(spark: SparkSession, root: str) -> DataFrame:
 
 def all_hashtags(spark: SparkSession, root: str) -> DataFrame:
     return social.tweet_hashtags(tables.tweets(spark, root), all_tags=True)
+
+
+def coin_mentions(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Each mention of a coin in a loaded tweet, and the quotes of all coins.
+
+    Quotes and hashtags are needed several times, so they are stored rather than parsed each time.
+    """
+    quotes = final_market(spark, root).select("symbol", "last_updated", "price", "response_id", "cmc_rank", "name")
+    quotes = settled(quotes, new_work_dir(spark, "quotes"))
+    tags = settled(all_hashtags(spark, root), new_work_dir(spark, "hashtags"))
+    return trends.symbol_mentions(final_tweets(spark, root), tags, trends.hashtag_symbols(tags, quotes)), quotes

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodtick.operators import trends
 from moodtick.operators.sentiment import document_sentiment, tag_sentiment
-from moodtick.plans import dashboard, ingest
+from moodtick.plans import dashboard, ingest, social
 from moodtick.plans import warehouse as wh
 from moodtick.sources.lexicons import Lexicons
 
@@ -87,3 +87,8 @@ def test_correlation_matches_direct_formula(spark, medium_root):
 def test_tweets_are_scored_once_for_steps_that_read_them_again(spark, small_root, job):
     plan = job(spark, small_root)._jdf.queryExecution().optimizedPlan().toString()
     assert "public_metrics" not in plan
+
+
+def test_coin_mentions_parse_listings_before_their_plan(spark, small_root):
+    found = social.symbol_mention_sentiment(spark, small_root)
+    assert "listing_responses" not in "".join(found.inputFiles())
