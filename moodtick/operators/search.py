Count the terms of each text in its own row (search_index)

Symptom: building the index spilled to disk once a task held the terms of many texts.
Evidence: over 642,000 tweets and 152,000 posts with a 1.5 GB heap and 8 cores, 1,509 MB spilled, 1,405 MB of it in three passes that grouped terms by document. The largest task took 230 MB of execution memory.
Fix: a document is one row, so its terms are counted there without grouping. Postings meet the document counts of their terms in a hash join, which needs no sort of the postings.
Effect: at 1 GB of input CPU 1828 -> 1182 s, shuffle 4.94 -> 5.15 GB, spill 8.25 -> 0.00 GB, read 1.98 -> 1.98 GB, longest task 62 -> 40 s, peak JVM execution memory of a task 1863 -> 503 MB; at 6 GB of input CPU 9851 -> 6020 s, shuffle 29.85 -> 31.02 GB, spill 46.09 -> 0.00 GB, read 11.99 -> 11.96 GB, longest task 60 -> 37 s, peak JVM execution memory of a task 2181 -> 570 MB; with hot keys, at 1 GB of input CPU 1800 -> 1110 s, shuffle 4.95 -> 5.15 GB, spill 7.96 -> 0.00 GB, read 1.98 -> 1.98 GB, longest task 72 -> 28 s, peak JVM execution memory of a task 1863 -> 503 MB.

@@ -20,11 +20,15 @@ def _part(term: str) -> Column:
 def term_counts(documents: DataFrame, keys: list[str], text: str) -> DataFrame:
     """``term, keys, document_terms, occurrences``: a row for each term and document that holds it.
 
-    Documents that are already dealt out by a key are counted where they are.
+    Each document is one row, so its terms are counted in that row: no task has to hold
+    the terms of many documents at once.  Meant for short texts such as tweets and titles,
+    as every different term of a text is looked for in all of its terms.
     """
     found = documents.select(*keys, F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)).alias("terms"))
-    terms = found.select(*keys, F.size("terms").cast("bigint").alias("document_terms"), F.explode("terms").alias("term"))
-    return terms.groupBy("term", *keys, "document_terms").agg(F.count("*").alias("occurrences"))
+    held = found.select(*keys, "terms", F.explode(F.array_distinct("terms")).alias("term"))
+    others = F.size(F.array_remove("terms", F.col("term")))
+    return held.select("term", *keys, F.size("terms").cast("bigint").alias("document_terms"),
+                       (F.size("terms") - others).cast("bigint").alias("occurrences"))
 
 
 def term_postings(documents: DataFrame, keys: list[str], text: str, *more: DataFrame) -> DataFrame:
@@ -34,8 +38,9 @@ def term_postings(documents: DataFrame, keys: list[str], text: str, *more: DataF
     """
     counts = reduce(DataFrame.union, [term_counts(d, keys, text) for d in (documents, *more)])
     # Counts are combined before their shuffle; adaptive execution splits the postings of a very common term.
+    # There are far fewer terms than postings, so a task hashes its terms rather than sort its postings.
     holding = counts.groupBy("term").agg(F.count("*").alias("documents"))
-    return counts.join(holding, "term").select("term", *keys, "occurrences", "document_terms", "documents")
+    return counts.join(holding.hint("shuffle_hash"), "term").select("term", *keys, "occurrences", "document_terms", "documents")
 
 
 def write_index(postings: DataFrame, path: str) -> None:

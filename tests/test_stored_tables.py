@@ -97,6 +97,28 @@ def test_terms_are_counted_where_their_documents_are(spark):
     assert {tuple(r) for r in counts.collect()} == {("b", "1", 3, 2), ("a", "1", 3, 1)}
 
 
+def test_terms_are_counted_without_holding_other_documents(spark):
+    texts = [("b a b", "1"), ("A a, a!", "2"), (None, "3"), ("", "4"), ("?!", "5"), ("c", None)]
+    counts = search.term_counts(spark.createDataFrame(texts, "title string, id string"), ["id"], "title")
+    assert "Aggregate" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, counts.where("id is not null").collect())) == [("a", "1", 3, 1), ("a", "2", 3, 3), ("b", "1", 3, 2)]
+    assert [tuple(r) for r in counts.where("id is null").collect()] == [("c", None, 1, 1)]
+
+
+def test_index_holds_rows_that_come_twice_once(spark):
+    root = new_work_dir(spark, "test")
+    for name, rows, schema in (("tweets", ROWS, TWEET_SCHEMA), ("forum_posts", POSTS, POST_SCHEMA)):
+        spark.createDataFrame(rows * 2, schema).write.parquet(f"{root}/{name}.parquet")
+    found = social.search_index(spark, root)
+    assert found.count() == found.select("term", "network", "post_id").distinct().count() > 0
+    sums = found.groupBy("network", "post_id").agg((F.sum("occurrences") == F.max("document_terms")).alias("whole"))
+    assert sums.where("not whole").isEmpty()
+    assert {(r.term, r.post_id, r.occurrences, r.document_terms) for r in found.where("network = 'forum'").collect()} == {
+        ("good", "a", 1, 2), ("news", "a", 1, 2), ("bad", "b", 1, 1)}
+    wrong = found.join(found.groupBy("term").agg(F.count("*").alias("n")), "term").where("documents <> n")
+    assert wrong.isEmpty()
+
+
 def test_forecasts_equal_a_fit_on_the_past(spark):
     rng, rows = random.Random(1), []
     for h in range(120):
