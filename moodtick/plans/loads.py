@@ -144,27 +144,29 @@ def all_batches(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return _log(spark, wh, None).select("load_batch").distinct()
 
 
-def changes(spark: SparkSession, wh: Warehouse, table: str, seen: DataFrame) -> DataFrame:
-    """Rows that came to a final table (``change`` 1) or left it (-1) since the batches in ``seen``."""
+def changes(spark: SparkSession, wh: Warehouse, table: str, seen: DataFrame, new: list[int]) -> DataFrame:
+    """Rows that came to a final table (``change`` 1) or left it (-1) with the batches ``new``, after those in ``seen``.
+
+    The numbers of batches are named, so that only the partitions of these are read.
+    """
     source, keys = TABLES[table]
     came, went = F.lit(1).alias("change"), F.lit(-1).alias("change")
     seen = F.broadcast(seen.select("load_batch"))
     if keys:
-        now = read_final(spark, wh, table)
-        added = now.join(seen, "load_batch", "left_anti")
-        path = wh.path(f"{table}_replaced")
-        gone = lake.read_table_or_empty(spark, path, ", ".join(f"{k} string" for k in keys) + ", replaced bigint, load_batch bigint")
-        gone = gone.join(F.broadcast(all_batches(spark, wh)), "load_batch", "left_semi").join(seen, "load_batch", "left_anti")
-        gone = gone.select(*keys, F.col("replaced").alias("load_batch")).join(seen, "load_batch", "left_semi")
-        rows = lake.read_table_or_empty(spark, wh.path(table), ", ".join(f"{k} string" for k in keys) + ", load_batch bigint")
+        added = read_final(spark, wh, table).where(F.col("load_batch").isin(new))
+        types = ", ".join(f"{k} string" for k in keys)
+        gone = lake.read_table_or_empty(spark, wh.path(f"{table}_replaced"), f"{types}, replaced bigint, load_batch bigint")
+        gone = gone.where(F.col("load_batch").isin(new)).select(*keys, F.col("replaced").alias("load_batch")).join(seen, "load_batch", "left_semi")
+        left = [r[0] for r in gone.select("load_batch").distinct().collect()]
+        rows = lake.read_table_or_empty(spark, wh.path(table), f"{types}, load_batch bigint").where(F.col("load_batch").isin(left))
         return added.select("*", came).unionByName(rows.join(gone, [*keys, "load_batch"], "left_semi").select("*", went))
     log = _log(spark, wh, source).select("load_batch", F.unix_seconds("run_hour").alias("run"))
     now = first_by(log, "run", [descending_long("load_batch")])
     then = first_by(log.join(seen, "load_batch", "left_semi"), "run", [descending_long("load_batch")])
     rows = lake.read_table_or_empty(spark, wh.path(table), "fetched_at timestamp, load_batch bigint").withColumn("run", run_of("fetched_at"))
-    pick = lambda a, b: F.broadcast(a.join(b, ["run", "load_batch"], "left_anti"))
-    return rows.join(pick(now, then), ["run", "load_batch"], "left_semi").select("*", came).union(
-        rows.join(pick(then, now), ["run", "load_batch"], "left_semi").select("*", went))
+    moved = now.join(then, ["run", "load_batch"], "left_anti").select("*", came).union(
+        then.join(now, ["run", "load_batch"], "left_anti").select("*", went))
+    return rows.join(F.broadcast(moved), ["run", "load_batch"])
 
 
 def _promote(spark: SparkSession, wh: Warehouse, table: str, batch: Batch, staging: str, candidates: Callable[[DataFrame], DataFrame],
@@ -408,9 +410,13 @@ SOURCES = {
 }
 
 
-def _pending(spark: SparkSession, wh: Warehouse, source: str, raw: DataFrame, runs: list[int] | None = None,
+def _pending(spark: SparkSession, wh: Warehouse, source: str, raw: DataFrame, runs: list[int] | dict[int, str] | None = None,
              since: int | None = None) -> dict[int, str]:
     """Checksum of each run to load, in time order. The driver holds two values for each changed hour, never rows."""
+    if isinstance(runs, dict):
+        live = {r["run"]: r["checksum"] for r in committed(spark, wh, source).where(F.unix_seconds("run_hour").isin(list(runs))).select(
+            F.unix_seconds("run_hour").alias("run"), "checksum").collect()}
+        return {run: runs[run] for run in sorted(runs) if live.get(run) != runs[run]}
     wanted = None if runs is None else set(runs)
     seen = raw.where("fetched_at is not null")
     if since is not None:
@@ -422,19 +428,21 @@ def _pending(spark: SparkSession, wh: Warehouse, source: str, raw: DataFrame, ru
     return {r["run"]: r["checksum"] for r in changed if wanted is None or r["run"] in wanted}
 
 
-def pending_runs(spark: SparkSession, wh: Warehouse, source: str, raw: DataFrame) -> list[int]:
-    """Runs to load, in time order: new, late and corrected ones."""
-    return list(_pending(spark, wh, source, raw))
+def pending_runs(spark: SparkSession, wh: Warehouse, source: str, raw: DataFrame, checksums: bool = False) -> list[int] | dict[int, str]:
+    """Runs to load, in time order: new, late and corrected ones. With ``checksums``, those of their rows by run."""
+    found = _pending(spark, wh, source, raw)
+    return found if checksums else list(found)
 
 
-def load_runs(spark: SparkSession, wh: Warehouse, source: str, raw: DataFrame, runs: list[int] | None = None,
+def load_runs(spark: SparkSession, wh: Warehouse, source: str, raw: DataFrame, runs: list[int] | dict[int, str] | None = None,
               batches: int = 1, lex: Lexicons | None = None, interrupt_batch: int | None = None,
               interrupt: str | None = None, since: int | None = None) -> int:
     """Load the given (or all) new and changed runs of one source in ``batches`` consecutive batches.
 
     ``raw`` holds all rows of each run it has; runs it no longer has stay as they
     are.  Rows without a fetch time
-    belong to no run.  A scheduled load names the epoch second ``since`` which
+    belong to no run.  Runs that come with the checksums of ``pending_runs`` are
+    not summed up again.  A scheduled load names the epoch second ``since`` which
     runs may have changed, so that older rows are not read.  Returns the number
     of batches run.  ``interrupt_batch``/``interrupt`` stop the given batch
     part-way, as a crash would.

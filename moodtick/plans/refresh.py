@@ -44,24 +44,31 @@ def _committed(spark: SparkSession, wh: loads.Warehouse, table: str, schema: str
     return lake.read_table_or_empty(spark, wh.path("views", table), schema).join(done, "refresh", "left_semi")
 
 
-def _hour_sums(changes: DataFrame, side: str, ts: str, columns: tuple[str, ...]) -> DataFrame:
-    """Change of each hour's sum and count, for the rows themselves and for each column."""
+def _hour_sums(changes: DataFrame, ts: str, sides: dict[str, tuple[str, ...]], held: dict[str, Column]) -> DataFrame:
+    """Change of each hour's sum and count, for the rows themselves and for each column of every side.
+
+    A side named in ``held`` has only the rows for which that is true.
+    """
     change = F.col("change")
-    measures = F.array(F.struct(F.lit("rows").alias("measure"), F.lit(1.0).alias("value")),
-                       *[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in columns])
-    rows = changes.where(F.col(ts).isNotNull()).select(hour_start(ts).alias("hour_start"), "change", F.inline(measures))
-    return rows.groupBy(F.lit(side).alias("side"), "hour_start", "measure").agg(
+    measures = [F.struct(F.when(held.get(side, F.lit(True)), F.lit(side)).alias("side"), F.lit(name).alias("measure"), value.alias("value"))
+                for side, columns in sides.items()
+                for name, value in (("rows", F.lit(1.0)), *((c, F.col(c).cast("double")) for c in columns))]
+    rows = changes.where(F.col(ts).isNotNull()).select(hour_start(ts).alias("hour_start"), "change", F.inline(F.array(*measures)))
+    return rows.where("side is not null").groupBy("side", "hour_start", "measure").agg(
         F.sum(F.col("value") * change).alias("total"), F.sum(F.when(F.col("value").isNotNull(), change)).alias("n"))
 
 
-def _hourly_views(sums: DataFrame) -> dict[str, DataFrame]:
-    """The hourly views from sums and counts, with ``present`` false for hours that no longer have a row."""
+def _hour_totals(sums: DataFrame) -> DataFrame:
+    """All sums and counts of an hour in one row."""
     def of(side: str, measure: str, what: str) -> Column:
         return F.coalesce(F.sum(F.when((F.col("side") == side) & (F.col("measure") == measure), F.col(what))), F.lit(0))
 
     names = {f"{side}_{m}": (side, m) for side, (_, _, columns) in SIDES.items() for m in ("rows", *columns)}
-    hours = sums.groupBy("hour_start").agg(*[of(*k, w).alias(f"{name}_{w}") for name, k in names.items() for w in ("total", "n")])
+    return sums.groupBy("hour_start").agg(*[of(*k, w).alias(f"{name}_{w}") for name, k in names.items() for w in ("total", "n")])
+
 
+def _hourly_views(hours: DataFrame) -> dict[str, DataFrame]:
+    """The hourly views from the totals of hours, with ``present`` false for hours that no longer have a row."""
     def mean(name: str) -> Column:
         return F.try_divide(f"{name}_total", f"{name}_n")
 
@@ -93,17 +100,19 @@ def refresh(spark: SparkSession, wh: loads.Warehouse, symbol: str = "BTC") -> bo
         return False
     number = time.time_ns() // 1000
     sums = None
-    for side, (table, ts, columns) in SIDES.items():
-        changes = loads.changes(spark, wh, table, seen)
-        if side == "coin":
-            changes = changes.where(F.col("symbol") == symbol)
-        own = _hour_sums(changes, side, ts, columns) if ts in changes.columns else None
-        sums = own if sums is None else sums if own is None else sums.union(own)
+    for table, ts in dict.fromkeys((table, ts) for table, ts, _ in SIDES.values()):
+        changes = loads.changes(spark, wh, table, seen, new)
+        if ts in changes.columns:
+            sides = {side: columns for side, (of, _, columns) in SIDES.items() if of == table}
+            own = _hour_sums(changes, ts, sides, {"coin": F.col("symbol") == symbol} if "coin" in sides else {})
+            sums = own if sums is None else sums.union(own)
     _write(sums, wh, "hour_sums", number)
     changed = spark.read.parquet(wh.path("views", "hour_sums")).where(F.col("refresh") == number)
     earlier = _committed(spark, wh, "hour_sums", SUMS).join(F.broadcast(changed.select("hour_start").distinct()), "hour_start", "left_semi")
-    for name, rows in _hourly_views(earlier.unionByName(changed)).items():
+    hours = _hour_totals(earlier.unionByName(changed)).persist()  # a row for each changed hour, which four views need
+    for name, rows in _hourly_views(hours).items():
         _write(rows, wh, name, number)
+    hours.unpersist()
     tweets, tags = (loads.final_table(spark, wh, t) for t in ("final_tweets", "final_hashtags"))
     newest = tweets.agg(F.max("created_at")).scalar()
     _write(views.hashtags_last_hour(tweets, tags, newest), wh, "hashtags_last_hour", number)
@@ -135,12 +144,12 @@ def refresh_dashboard(spark: SparkSession, root: str, refreshes: int = 2) -> Dat
     wh = loads.Warehouse(new_work_dir(spark, "dashboard"))
     lex = wh_tables.lexicons(spark, root)
     sources = {s: tables.read_table(spark, root, s) for s in ("tweets", "forum_posts", "listing_responses")}
-    runs = {s: loads.pending_runs(spark, wh, s, raw) for s, raw in sources.items()}
+    runs = {s: loads.pending_runs(spark, wh, s, raw, checksums=True) for s, raw in sources.items()}
     hours = sorted(set().union(*runs.values()))
     for k in range(refreshes):
         group = set(hours[len(hours) * k // refreshes:len(hours) * (k + 1) // refreshes])
         for source, raw in sources.items():
-            if own := [r for r in runs[source] if r in group]:
+            if own := {r: checksum for r, checksum in runs[source].items() if r in group}:
                 loads.load_runs(spark, wh, source, raw, runs=own, lex=lex)
         refresh(spark, wh)
     out = []

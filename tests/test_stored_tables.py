@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import random
+import re
 
 import numpy as np
 import pytest
@@ -63,6 +64,24 @@ def test_stored_views_equal_a_full_computation(spark):
             assert a == pytest.approx(b) if not isinstance(a[0], dt.datetime) else a == b
 
 
+def test_a_later_refresh_reads_new_batches_only(spark):
+    lex = Lexicons.from_pairs(spark, {"good": 2.0}, {})
+    raw = spark.createDataFrame(ROWS, TWEET_SCHEMA)
+    wh = loads.Warehouse(new_work_dir(spark, "test"))
+    sums = loads.pending_runs(spark, wh, "tweets", raw, checksums=True)
+    assert list(sums) == loads.pending_runs(spark, wh, "tweets", raw)
+    first, *later = sums
+    loads.load_runs(spark, wh, "tweets", raw, runs={first: sums[first]}, lex=lex)
+    seen = [r[0] for r in loads.all_batches(spark, wh).collect()]
+    # Known checksums need no look at the rows.
+    assert loads.load_runs(spark, wh, "tweets", None, runs={first: sums[first]}, lex=lex) == 0
+    loads.load_runs(spark, wh, "tweets", raw, runs={r: sums[r] for r in later}, lex=lex)
+    new = [r[0] for r in loads.all_batches(spark, wh).collect() if r[0] not in seen]
+    changes = loads.changes(spark, wh, "final_tweets", spark.createDataFrame([(b,) for b in seen], "load_batch bigint"), new)
+    assert sorted((r.tweet_id, r.change) for r in changes.collect()) == [("3", 1), ("4", 1)]
+    assert re.search(r"PartitionFilters: \[[^\]]*load_batch#\d+L? = ", changes._jdf.queryExecution().executedPlan().toString())
+
+
 def test_engagement_is_that_of_the_latest_fetch_in_any_order(spark):
     posts = engagement.post_fetches(spark.createDataFrame(POSTS, POST_SCHEMA))
     tweets = engagement.tweet_fetches(spark.createDataFrame(ROWS, TWEET_SCHEMA))
