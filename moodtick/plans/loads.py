@@ -5,7 +5,8 @@ second.  Runs are loaded in time order, a batch of consecutive runs at a time,
 and every batch goes through the same steps:
 
 1. **land** the run's rows as files filed by run hour (re-landing a run
-   replaces its folder);
+   replaces its folder); tweets of all batches land together, so that their
+   table is read and scored in one pass;
 2. **stage** by reading the landed files back with a fixed schema;
 3. **gate**: count staged rows per run; runs without rows are not promoted;
 4. **quarantine** rows breaking the not-null rules;
@@ -134,7 +135,9 @@ def read_final(spark: SparkSession, wh: Warehouse, table: str) -> DataFrame:
     types = ", ".join(f"{k} {'timestamp' if k == 'open_time' else 'string'}" for k in keys)
     done = F.broadcast(_log(spark, wh, source).select("load_batch").distinct())  # a row for each load
     rows = lake.read_table_or_empty(spark, wh.path(table), f"{types}, load_batch bigint").join(done, "load_batch", "left_semi")
-    gone = lake.read_table_or_empty(spark, wh.path(f"{table}_replaced"), f"{types}, replaced bigint, load_batch bigint")
+    gone = lake.read_table_or_none(spark, wh.path(f"{table}_replaced"))
+    if gone is None:  # the table is whole as it is, without a join that would move all of it
+        return rows.select(*keys, "load_batch", *[c for c in rows.columns if c not in (*keys, "load_batch")])
     gone = gone.join(done, "load_batch", "left_semi").select(*keys, F.col("replaced").alias("load_batch"))
     return rows.join(gone, [*keys, "load_batch"], "left_anti")
 
@@ -271,15 +274,17 @@ def _broken(staged: DataFrame, rules: dict[str, str]) -> DataFrame:
 
 # ---------------------------------------------------------------- tweets ---
 
-def _tweet_batch(spark: SparkSession, wh: Warehouse, raw: DataFrame, batch: Batch, lex: Lexicons,
-                 interrupt: str | None) -> None:
-    rows = _batch_rows(raw, batch)
-    landing = wh.path("landing", "tweets")
+def _land_tweets(wh: Warehouse, rows: DataFrame, lex: Lexicons, batches: int) -> None:
     # Null metrics break a rule, null fields in metrics do not, so the files say which it is.
     rows = rows.withColumn("id", F.struct("id", F.col("public_metrics").isNotNull().alias("measured")))
     staged = social.stage_tweets(rows, lex).select("tweet_id.id", "tweet_id.measured", "*")
     lake.write_hourly_csv(staged.drop("tweet_id").withColumnRenamed("id", "tweet_id").select(*LANDED_TWEET_SCHEMA.fieldNames()),
-                          landing, "fetched_at")
+                          wh.path("landing", "tweets"), "fetched_at", batches)
+
+
+def _tweet_batch(spark: SparkSession, wh: Warehouse, raw: DataFrame, batch: Batch, lex: Lexicons,
+                 interrupt: str | None) -> None:
+    landing = wh.path("landing", "tweets")
     staged = _to_staging(spark, wh, "staging_tweets", batch,
                          _read_run_folders(spark, landing, batch.runs, LANDED_TWEET_SCHEMA))
     failed = _gate(staged, batch)
@@ -400,10 +405,11 @@ class Source:
     name: str
     needs_lexicons: bool
     load_batch: Callable
+    land: Callable | None = None  #: lands the rows of all batches, for a source whose batches don't land their own
 
 
 SOURCES = {
-    "tweets": Source("tweets", True, _tweet_batch),
+    "tweets": Source("tweets", True, _tweet_batch, _land_tweets),
     "forum_posts": Source("forum_posts", True, _post_batch),
     "listing_responses": Source("listing_responses", False, _listing_batch),
     "candle_responses": Source("candle_responses", False, _candle_batch),
@@ -457,6 +463,8 @@ def load_runs(spark: SparkSession, wh: Warehouse, source: str, raw: DataFrame, r
     chunks = [list(todo)[i:i + size] for i in range(0, len(todo), size)]
     log = lake.read_table_or_empty(spark, wh.path(COMMIT_LOG), COMMIT_SCHEMA)
     number = max(time.time_ns() // 1000, (log.agg(F.max("load_batch")).first()[0] or 0) + 1)
+    if src.land:
+        src.land(wh, _batch_rows(raw, Batch(source, todo, number)), lex, len(chunks))
     for k, chunk in enumerate(chunks):
         batch = Batch(source, {run: todo[run] for run in chunk}, number + k)
         src.load_batch(spark, wh, raw, batch, lex, interrupt if k == interrupt_batch else None)

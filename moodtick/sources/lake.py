@@ -44,13 +44,14 @@ def run_folder(root: str, run_hour) -> str:
             f"/hour={run_hour.hour}")
 
 
-def _by_run(df: DataFrame, run_ts: Column | str) -> DataFrame:
+def _by_run(df: DataFrame, run_ts: Column | str, shares: int = 1) -> DataFrame:
     """Rows with their folder keys, each run in one task.
 
     Opening a run's file takes longer than writing its rows.  The number of tasks is
     named, since adaptive execution would join small runs until one task opens all files.
+    There are as many as a shuffle has for each of ``shares``.
     """
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) * shares
     return df.select("*", *run_parts(run_ts)).repartition(tasks, *RUN_PARTS)
 
 
@@ -72,9 +73,12 @@ def _restore_null_marks(df: DataFrame) -> DataFrame:
     return _map_texts(df, r"^\\(\\+N)$", "$1")
 
 
-def write_hourly_csv(df: DataFrame, root: str, run_ts: Column | str) -> None:
-    r"""Land rows as CSV with a header, one folder per run hour of ``run_ts``. A text ``\N`` is written as ``\\N``."""
-    out = _by_run(_guard_null_marks(df), run_ts)
+def write_hourly_csv(df: DataFrame, root: str, run_ts: Column | str, shares: int = 1) -> None:
+    r"""Land rows as CSV with a header, one folder per run hour of ``run_ts``. A text ``\N`` is written as ``\\N``.
+
+    Rows that later steps take in several ``shares`` are written by that many times the tasks, so that none holds more.
+    """
+    out = _by_run(_guard_null_marks(df), run_ts, shares)
     (out.write.mode("overwrite").partitionBy(*RUN_PARTS).options(**CSV_OPTIONS)
      .option("partitionOverwriteMode", "dynamic").csv(root))
 
@@ -121,15 +125,21 @@ def list_files(spark: SparkSession, paths: str | list[str], suffix: str) -> Data
                           F.xxhash64("modificationTime", "length").alias("mark"))
 
 
-def read_table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A parquet table, or an empty frame of ``schema`` when nothing was written yet. Other faults are raised."""
+def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """A parquet table, or None when nothing was written yet. Other faults are raised."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
         # A folder without rows has no files to take a schema from.
         if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
-        return spark.createDataFrame([], schema)
+        return None
+
+
+def read_table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A parquet table, or an empty frame of ``schema`` when nothing was written yet."""
+    found = read_table_or_none(spark, path)
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 MANIFEST_SCHEMA = "path string, folder string, mark bigint, copied boolean, copy bigint"

@@ -210,6 +210,17 @@ def test_runs_follow_utc_whatever_the_local_time_zone(spark, monkeypatch):
         time.tzset()
 
 
+def test_tweets_of_all_batches_are_scored_in_one_pass(spark, raw, lex, monkeypatch):
+    passes, stage = [], loads.social.stage_tweets
+    monkeypatch.setattr(loads.social, "stage_tweets", lambda rows, lex: passes.append(rows) or stage(rows, lex))
+    wh = _load(spark, raw, lex, batches=3)
+    assert len(passes) == 1
+    found = loads.final_table(spark, wh, "final_tweets")
+    assert sorted(r.tweet_id for r in found.collect()) == ["1", "2", "3", "4"]
+    # No row was replaced, so none has to move to be looked up among those that were.
+    assert "Exchange hashpartitioning(tweet_id" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_landed_csv_keeps_texts_that_look_like_null_marks(spark):
     texts = [None, "", "\\N", "\\\\N", "N", "\\", "a\\N", "\\Nb"]
     df = spark.createDataFrame([(i, x, t(10)) for i, x in enumerate(texts)], "i int, x string, at timestamp")
